@@ -15,10 +15,14 @@ from wardledger.functions.text import ColumnOrName
 EXPIRY_GAP = 2
 
 
+def month_rows(dated: DataFrame) -> DataFrame:
+    """The row of the month dimension for each ``month_start``."""
+    return dated.select("month_start", *month_attributes("month_start"))
+
+
 def absent_months(dim_date: DataFrame, dated: DataFrame) -> DataFrame:
     """A row of the month dimension for each ``month_start`` of ``dated`` that it lacks. Gaps are not filled."""
-    absent = dated.select("month_start").dropna().distinct().join(dim_date, "month_start", "left_anti")
-    return absent.select("month_start", *month_attributes("month_start"))
+    return month_rows(dated.select("month_start").dropna().distinct().join(dim_date, "month_start", "left_anti"))
 
 
 def list_months(dated: DataFrame) -> list[date]:
@@ -70,7 +74,7 @@ class LoadCalendar:
             raise ValueError("The expiry gap must be at least one month.")
 
     def month_of(self, load_no: ColumnOrName) -> Column:
-        return F.try_element_at(date_array(self.months), load_no)
+        return F.try_element_at(date_array(self.months), F.nullifzero(load_no))
 
     def expiring_load(self, last_seen: ColumnOrName) -> Column:
         """The first load that expires a code absent since ``last_seen``; null if no load is late enough."""

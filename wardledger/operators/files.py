@@ -15,6 +15,7 @@ def number_files(rows: DataFrame) -> DataFrame:
     numbered = (
         rows.select("file_name")
         .distinct()
+        .coalesce(1)
         .select(
             "file_name",
             F.row_number().over(in_order).alias("file_no"),

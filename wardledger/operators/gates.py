@@ -52,6 +52,10 @@ class Batch:
     def ok(self) -> bool:
         return self.verdict == OK
 
+    @property
+    def label(self) -> str | None:
+        return self.month and f"{self.month:%Y-%m}"
+
 
 def profile_files(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per file, the figures that the staging checks need, from one scan.

@@ -17,13 +17,16 @@ So any number of loads is merged with one shuffle by code: each sighting of a co
 one before it, the stored current version being the first.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardledger.functions.text import Comparison, differs, first_match, folded
 from wardledger.operators.calendar import EXPIRY_GAP, LoadCalendar
@@ -37,17 +40,6 @@ NEW_PROVIDER = "New provider"
 ATTRIBUTE_CHANGE = "Attribute change"
 REAPPEARED = "Reappeared"
 
-# The seven counts reported for a load. A change is found, closed and reopened, so the first three agree.
-MOVES = (
-    "changed_found",
-    "changed_closed",
-    "changed_opened",
-    "new_inserted",
-    "reappeared",
-    "expired",
-    "last_seen_updated",
-)
-
 # The stored dimension takes part as two loads before the first.
 _CLOSED_BEFORE, _CURRENT_BEFORE = -1, 0
 
@@ -63,6 +55,22 @@ class MergeRules:
 DEFAULT_RULES = MergeRules()
 
 
+class Moves(NamedTuple):
+    """The rows that one load affected. A change is found, closed and reopened, so the first three agree."""
+
+    changed_found: int
+    changed_closed: int
+    changed_opened: int
+    new_inserted: int
+    reappeared: int
+    expired: int
+    last_seen_updated: int
+
+    @property
+    def versions_opened(self) -> int:
+        return self.changed_opened + self.new_inserted + self.reappeared
+
+
 def current_versions(dimension: DataFrame) -> DataFrame:
     """The live version of each provider."""
     return dimension.filter("is_current")
@@ -105,18 +113,10 @@ class ProviderMerge:
         dimension: DataFrame | None = None,
         rules: MergeRules = DEFAULT_RULES,
     ):
-        spark = rows.sparkSession
-        self.accepted = accepted = [batch for batch in batches if batch.ok]
-        self._by = by
-        self._compare = rules.compare
-        self._rows = rows.filter(F.col(by).isin([batch.source for batch in accepted]))
-        self._dimension = local_table(spark, [], DIM_PROVIDER) if dimension is None else dimension
-        self._calendar = LoadCalendar([batch.month for batch in accepted], rules.expiry_gap)
-        self.loads = local_table(
-            spark,
-            [(no, batch.source, batch.month, batch.row_count) for no, batch in enumerate(accepted, 1)],
-            f"load_no INT, {by} {rows.schema[by].dataType.simpleString()}, month_start DATE, row_count BIGINT",
-        )
+        self.accepted = [batch for batch in batches if batch.ok]
+        self._rows, self._by, self._compare = rows, by, rules.compare
+        self._dimension = local_table(rows.sparkSession, [], DIM_PROVIDER) if dimension is None else dimension
+        self._calendar = LoadCalendar([batch.month for batch in self.accepted], rules.expiry_gap)
 
     def live_versions(self, highest_key: int = 0, loaded_at: datetime | None = None) -> DataFrame:
         """The versions that were current, as the batches leave them, and those that the batches open."""
@@ -165,33 +165,31 @@ class ProviderMerge:
         """The stored versions that stay current and get another ``last_seen_month``."""
         return self.spans().filter("provider_key IS NOT NULL AND is_current AND is_seen_again")
 
-    def move_counts(self) -> DataFrame:
-        """One row per accepted batch, with its month and the rows affected by each move."""
+    def move_counts(self) -> list[Moves]:
+        """The rows affected by each move, for each accepted batch."""
         effects = self._events.selectExpr(
             "stack(2, load_no, coalesce(opens_as, 'resent'), expiring_load, 'expired') AS (load_no, effect)"
         )
-        counts = (
-            effects.filter("load_no > 0")
-            .groupBy("load_no")
-            .agg(
-                *(F.expr(f"count_if(effect = '{ATTRIBUTE_CHANGE}') AS {move}") for move in MOVES[:3]),
-                F.expr(f"count_if(effect = '{NEW_PROVIDER}') AS new_inserted"),
-                F.expr(f"count_if(effect = '{REAPPEARED}') AS reappeared"),
-                F.expr("count_if(effect = 'expired') AS expired"),
-                F.expr("count_if(effect != 'expired') AS not_updated"),
-            )
-        )
-        return (
-            self.loads.join(counts, "load_no", "left")
-            .fillna(0)
-            .withColumn("last_seen_updated", F.expr("row_count - not_updated"))
-            .select(self._by, "month_start", *MOVES)
-        )
+        tallies = effects.filter("load_no > 0").groupBy("load_no", "effect").count().collect()
+        count = Counter({(load_no, effect): rows for load_no, effect, rows in tallies})
+
+        def moves(load_no: int, batch: Batch) -> Moves:
+            changed, new, back = (count[load_no, reason] for reason in (ATTRIBUTE_CHANGE, NEW_PROVIDER, REAPPEARED))
+            confirmed = batch.row_count - changed - new - back - count[load_no, "resent"]
+            return Moves(changed, changed, changed, new, back, count[load_no, "expired"], confirmed)
+
+        return [moves(load_no, batch) for load_no, batch in enumerate(self.accepted, 1)]
 
     def _sightings(self) -> DataFrame:
         """One row per code and load that holds it. Of the closed versions, only the codes are read."""
         code_key = self._compare("org_code").alias("code_key")
-        loaded = self._rows.select(self._by, *PROVIDER_COLUMNS).join(self.loads, self._by)
+        sources = [batch.source for batch in self.accepted]
+        listed = F.lit(sources).cast(ArrayType(self._rows.schema[self._by].dataType))
+        loaded = (
+            self._rows.filter(F.col(self._by).isin(sources))
+            .select(code_key, F.array_position(listed, F.col(self._by)).cast("int").alias("load_no"), *PROVIDER_COLUMNS)
+            .withColumn("month_start", self._calendar.month_of("load_no"))
+        )
         current = current_versions(self._dimension).select(
             code_key,
             F.lit(_CURRENT_BEFORE).alias("load_no"),
@@ -200,11 +198,8 @@ class ProviderMerge:
             F.struct("provider_key", "valid_from", "valid_to", "reason_status", "load_timestamp").alias("stored"),
         )
         retired = closed_versions(self._dimension).select(code_key, F.lit(_CLOSED_BEFORE).alias("load_no"))
-        return (
-            loaded.select(code_key, "load_no", "month_start", *PROVIDER_COLUMNS)
-            .unionByName(current, allowMissingColumns=True)
-            .unionByName(retired.distinct(), allowMissingColumns=True)
-        )
+        stored = current.unionByName(retired.distinct(), allowMissingColumns=True)
+        return loaded.unionByName(stored, allowMissingColumns=True)
 
     def _classified_sightings(self) -> DataFrame:
         """Each sighting with ``opens_as``, and ``is_resent`` if it only repeats a month already seen."""

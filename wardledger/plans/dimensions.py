@@ -12,14 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.calendar import absent_months, list_months
+from wardledger.operators.calendar import absent_months, list_months, month_rows
 from wardledger.operators.gates import Batch, admit, batch_verdicts, list_batches, load_verdicts
 from wardledger.operators.returns import drop_totals
-from wardledger.operators.scd2 import ProviderMerge
+from wardledger.operators.scd2 import Moves, ProviderMerge
 from wardledger.operators.versions import undo_month
 from wardledger.plans.staging import Delivery
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Progress, Warehouse
 from wardledger.schema import PROVIDER_COLUMNS
+from wardledger.session import local_table, run_together
 from wardledger.sources.csv_files import list_csv_files
 from wardledger.sources.store import Draft
 
@@ -34,22 +35,33 @@ def prepare_merge(
     """Merge a run of checked batches into the draft in one pass, and return their final verdicts."""
     progress = Progress(draft)
     batches = admit(batches, progress.latest_month, progress.has_conflicts)
-
-    moves = {}
-    if any(batch.ok for batch in batches):
-        merge = ProviderMerge(rows, by, batches, draft.read(DIM_PROVIDER), warehouse.rules)
-        draft.replace_partitions(DIM_PROVIDER, merge.live_versions(progress.highest_key), "is_current", ["true"])
-        months = draft.read(DIM_DATE)
-        draft.replace(DIM_DATE, months.unionByName(absent_months(months, merge.loads)).coalesce(1))
-        moves = {counts[by]: counts for counts in merge.move_counts().collect()}
+    merge = ProviderMerge(rows, by, batches, draft.read(DIM_PROVIDER), warehouse.rules)
+    moves = iter(_write_merge(draft, merge) if merge.accepted else [])
     for batch in batches:
         if batch.ok:
-            progress.record_merge(batch, moves[batch.source])
+            progress.record_merge(batch, next(moves))
         else:
             progress.record_refusal(batch)
     return batches
 
 
+def _write_merge(draft: Draft, merge: ProviderMerge) -> list[Moves]:
+    progress = Progress(draft)
+    versions = merge.live_versions(progress.highest_key)
+    # No accepted month is before the latest, so that is the only one the month dimension can have already.
+    new_months = {batch.month for batch in merge.accepted} - {progress.latest_month}
+    months = month_rows(local_table(draft.spark, zip(new_months), "month_start DATE"))
+    *_, moves = run_together(
+        draft.spark,
+        [
+            lambda: draft.replace_partitions(DIM_PROVIDER, versions, "is_current", ["true"]),
+            lambda: draft.replace(DIM_DATE, draft.read(DIM_DATE).unionByName(months).coalesce(1)),
+            merge.move_counts,
+        ],
+    )
+    return moves
+
+
 def _not_yet_applied(draft: Draft, batches: Sequence[Batch]) -> list[Batch]:
     applied = Progress(draft).applied_sources()
     return [batch for batch in batches if str(batch.source) not in applied]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger import schema
 from wardledger.operators.calendar import list_months
 from wardledger.operators.gates import OK, Batch
-from wardledger.operators.scd2 import DEFAULT_RULES, MOVES, MergeRules
+from wardledger.operators.scd2 import DEFAULT_RULES, MergeRules, Moves
 from wardledger.session import local_table
 from wardledger.sources.catalog import quoted_name, register_tables
 from wardledger.sources.store import Draft, Snapshot, Store
@@ -28,7 +28,7 @@ _LOG_COLUMNS = {
     "report_month": "STRING",
     "verdict": "STRING",
     "row_count": "BIGINT",
-    **dict.fromkeys([*MOVES, "first_key", "last_key"], "BIGINT"),
+    **dict.fromkeys([*Moves._fields, "first_key", "last_key"], "BIGINT"),
 }
 
 
@@ -66,13 +66,15 @@ class Progress:
         if (entry := self._entry(batch)) not in self.entries:
             self._state["loads"] = [*self.entries, entry]
 
-    def record_merge(self, batch: Batch, moves: Mapping[str, int]) -> None:
+    def record_merge(self, batch: Batch, moves: Moves) -> None:
         """Log a merged batch with its moves and the keys that it used."""
-        log.info("Merged %s: %s", batch.source, ", ".join(f"{move} {moves[move]}" for move in MOVES))
-        last_key = self.highest_key + moves["changed_opened"] + moves["new_inserted"] + moves["reappeared"]
-        entry = self._entry(batch) | {move: moves[move] for move in MOVES}
-        entry |= {"first_key": self.highest_key + 1, "last_key": last_key}
-        self._state.update(loads=[*self.entries, entry], highest_key=last_key, latest_month=batch.month.isoformat())
+        log.info("Merged %s: %s", batch.source, moves)
+        keys = {"first_key": self.highest_key + 1, "last_key": self.highest_key + moves.versions_opened}
+        self._state.update(
+            loads=[*self.entries, self._entry(batch) | moves._asdict() | keys],
+            highest_key=keys["last_key"],
+            latest_month=batch.month.isoformat(),
+        )
 
     def record_rollback(self, month: date) -> None:
         """Mark the loads of a month as undone, so that their sources can be offered again."""
@@ -93,7 +95,7 @@ class Progress:
     def _entry(batch: Batch) -> dict:
         return {
             "source": str(batch.source),
-            "report_month": batch.month and f"{batch.month:%Y-%m}",
+            "report_month": batch.label,
             "verdict": batch.verdict,
             "row_count": batch.row_count,
         }
@@ -137,8 +139,7 @@ class Warehouse(Store):
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace whole tables, unchecked, as when moving over from another warehouse."""
         draft = self.draft()
-        for name, rows in tables.items():
-            draft.replace(name, rows)
+        draft.replace_all(tables)
         if DIM_PROVIDER in tables:
             self.inspect_providers(draft)
         if DIM_DATE in tables:

@@ -4,11 +4,11 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
-from wardledger.functions.months import month_label
 from wardledger.operators.files import with_delivery_time
 from wardledger.operators.gates import admit, batch_verdicts, list_batches, load_verdicts
 from wardledger.operators.returns import drop_totals
-from wardledger.operators.scd2 import MOVES, ProviderMerge, history_differences
+from wardledger.operators.scd2 import Moves, ProviderMerge, history_differences
+from wardledger.session import local_table
 
 
 def history_of_files(rows: DataFrame) -> ProviderMerge:
@@ -19,8 +19,12 @@ def history_of_files(rows: DataFrame) -> ProviderMerge:
 def moves_of_batches(batches: DataFrame) -> DataFrame:
     """The seven move counts of each numbered load that an empty warehouse would accept."""
     admitted = admit(list_batches(batch_verdicts(batches, "batch_id"), "batch_id"))
-    counts = ProviderMerge(batches, "batch_id", admitted).move_counts()
-    return counts.select("batch_id", month_label("month_start").alias("report_month"), *MOVES)
+    merge = ProviderMerge(batches, "batch_id", admitted)
+    counts = [
+        (batch.source, batch.label, *moves) for batch, moves in zip(merge.accepted, merge.move_counts(), strict=True)
+    ]
+    columns = ["batch_id BIGINT", "report_month STRING", *(f"{move} BIGINT" for move in Moves._fields)]
+    return local_table(batches.sparkSession, counts, ", ".join(columns))
 
 
 def late_month_differences(rows: DataFrame, listing: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""The Spark session, its shared scratch space, and the two ways to hold on to an intermediate result."""
+"""The Spark session, its shared scratch space, and ways to hold on to an intermediate result."""
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,9 +67,16 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
     A larger table comes back unmarked, so joins against it shuffle.
     """
-    rows = checkpointed(rows)
-    size = rows.selectExpr("sum(octet_length(CAST(struct(*) AS STRING)))").first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    size = Observation()
+    rows = checkpointed(rows.observe(size, F.expr("sum(octet_length(CAST(struct(*) AS STRING))) AS bytes")))
+    return F.broadcast(rows) if (size.get["bytes"] or 0) <= limit_bytes else rows
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, so that small ones fill the gaps that large ones leave."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -7,13 +7,14 @@ adds the next manifest in one step. A job that stops earlier leaves only folders
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.session import local_table
+from wardledger.session import local_table, run_together
 from wardledger.sources.filesystem import Folder
 
 LOAD_ID = "load_id"
@@ -88,6 +89,10 @@ class Draft(Snapshot):
         """Make ``rows`` the whole of the table, which is created if absent."""
         self.point(table, self._write(table, rows, partition_by))
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        run_together(self.spark, (partial(self.replace, table, rows) for table, rows in tables.items()))
+
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to the table, which is created if absent."""
         self.replace_partitions(table, rows, partition_by, values=())

@@ -6,6 +6,7 @@ combines with its rows in one shuffle.
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wardledger.operators.calendar import LoadCalendar
 from wardledger.operators.returns import coded_month_rows, return_months
 from wardledger.reports.activity import parent_month_totals
 from wardledger.schema import ATTENDANCE_COLUMNS, BREACH_COLUMNS
-from wardledger.session import checkpointed, local_table
+from wardledger.session import checkpointed, local_table, run_together
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table
 
@@ -129,9 +130,8 @@ def audit_arrivals(rows: DataFrame) -> StreamJob:
             local_table(draft.spark, zip(names), "file_name STRING"),
             since,
         )
-        for table, events in audit.report_tables().items():
-            draft.append(table, events)
-        draft.replace(OPEN_AUDIT_ROWS.name, audit.open_rows())
+        writes = [partial(draft.append, table, events) for table, events in audit.report_tables().items()]
+        run_together(draft.spark, [*writes, partial(draft.replace, OPEN_AUDIT_ROWS.name, audit.open_rows())])
         draft.state["audited_files"] = names
 
     return StreamJob("audit_arrivals", rows.select(*AUDITED_COLUMNS), apply, [OPEN_AUDIT_ROWS])
