@@ -51,11 +51,11 @@ def split_fields(record: ColumnOrName) -> Column:
     return F.when(has_quotes, F.transform(raw_fields, _unquoted)).otherwise(F.split(record, ","))
 
 
-def field_value(fields: str, place: str, absent: str | None = None) -> Column:
-    """The field at a place counted from 1, or ``absent`` without a place.
+def field_value(fields: str, index: str, absent: str | None = None) -> Column:
+    """The field at an index counted from 0, or ``absent`` if the index is null.
 
-    A null token and a place beyond the end of a short record give null.
+    A null token and an index beyond the end of a short record give null.
     """
-    field = f"get(`{fields}`, `{place}` - 1)"
+    field = f"get(`{fields}`, `{index}`)"
     value = F.expr(f"IF({field} IN ({', '.join(map(repr, NULL_TOKENS))}), NULL, {field})")
-    return value if absent is None else F.nvl2(place, value, F.lit(absent))
+    return value if absent is None else F.nvl2(index, value, F.lit(absent))

@@ -14,18 +14,24 @@ def file_stem(file_name: ColumnOrName) -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "")
 
 
-def _leading_month(text: ColumnOrName, pattern: str) -> Column:
-    return F.when(F.rlike(text, F.lit(pattern)), F.substring(text, 1, 7).try_cast("date"))
+def leading_month(text: ColumnOrName) -> Column:
+    """The month of a text that is known to begin with a month label."""
+    return F.substring(text, 1, 7).try_cast("date")
 
 
 def label_month(label: ColumnOrName) -> Column:
     """The month of a label that is exactly ``YYYY-MM``, in the years 1900 to 2999; otherwise null."""
-    return _leading_month(label, rf"\A{_LABEL}\z")
+    return F.when(F.rlike(label, F.lit(rf"\A{_LABEL}\z")), leading_month(label))
+
+
+def is_month_file(file_name: ColumnOrName) -> Column:
+    """Whether the file is named exactly ``YYYY-MM.csv``."""
+    return F.rlike(file_name, F.lit(rf"\A{_LABEL}\.csv\z"))
 
 
 def file_month(file_name: ColumnOrName) -> Column:
-    """The month of a file named exactly ``YYYY-MM.csv``; otherwise null."""
-    return _leading_month(file_name, rf"\A{_LABEL}\.csv\z")
+    """The month that the file is named for; null if it is not named for one."""
+    return F.when(is_month_file(file_name), leading_month(file_name))
 
 
 def period_month(period: ColumnOrName) -> Column:
@@ -39,7 +45,9 @@ def period_month(period: ColumnOrName) -> Column:
 
 def is_totals_period(period: ColumnOrName = "period") -> Column:
     """Whether the period marks its row as the file's totals row; never null."""
-    return F.equal_null(F.upper(stripped(period)), F.lit("TOTAL"))
+    # A provider row's period has a hyphen, which settles nearly every row before any text is converted.
+    is_total = F.equal_null(F.upper(stripped(period)), F.lit("TOTAL"))
+    return ~F.contains(period, F.lit("-")) & is_total
 
 
 def month_label(month: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ _FEATURES = {
     "same_name": "names_known AND old_name = new_name",
     "name_likeness": "IF(names_known, 1 - name_edits / longer_name, 0)",
     "is_typo": "names_known AND name_edits <= 2",
-    "shared_words": "IF(names_known, size(array_intersect(old_words, new_words)) / size(array_union(old_words, new_words)), 0)",
+    "shared_words": "IF(names_known, words_in_both / words_in_either, 0)",
     "same_place": "names_known AND old_place = new_place",
     "name_missing": "NOT names_known",
     "same_parent": "old_parent != '' AND old_parent = new_parent",
@@ -34,13 +34,14 @@ def _pair_features(pairs: DataFrame) -> DataFrame:
     compared = (
         pairs.withColumns({name: normalized(name) for name in texts})
         .withColumns({"old_place": _place_name("old_name"), "new_place": _place_name("new_name")})
+        .withColumns({"old_words": F.split("old_name", "[ ,]+"), "new_words": F.split("new_name", "[ ,]+")})
         .selectExpr(
             "*",
             "old_name != '' AND new_name != '' AS names_known",
             "levenshtein(old_name, new_name) AS name_edits",
             "greatest(length(old_name), length(new_name)) AS longer_name",
-            "split(old_name, '[ ,]+') AS old_words",
-            "split(new_name, '[ ,]+') AS new_words",
+            "size(array_intersect(old_words, new_words)) AS words_in_both",
+            "size(array_union(old_words, new_words)) AS words_in_either",
             "abs(ln(new_attendances) - ln(old_attendances)) AS size_gap",
         )
     )

@@ -105,10 +105,18 @@ class KeyAudit:
     def movements(self) -> DataFrame:
         """The rows whose code is in only one file of a pair. ``pair_no`` is the later file's number."""
         gone = self._changes.filter("goes").selectExpr(
-            "*", "true AS is_gone", "file_no + 1 AS pair_no", "file_name AS previous_month", "next_file AS current_month"
+            "*",
+            "true AS is_gone",
+            "file_no + 1 AS pair_no",
+            "file_name AS previous_month",
+            "next_file AS current_month",
         )
         arrived = self._changes.filter("has_arrived").selectExpr(
-            "*", "false AS is_gone", "file_no AS pair_no", "previous_file AS previous_month", "file_name AS current_month"
+            "*",
+            "false AS is_gone",
+            "file_no AS pair_no",
+            "previous_file AS previous_month",
+            "file_name AS current_month",
         )
         return with_identity(gone.unionByName(arrived))
 
@@ -214,9 +222,11 @@ class KeyAudit:
         )
 
     def added(self) -> DataFrame:
+        """Codes that came, and not as a recode."""
         return self.added_and_removed().filter(F.col("status") == ADDED)
 
     def removed(self) -> DataFrame:
+        """Codes that went, and not as a recode."""
         return self.added_and_removed().filter(F.col("status") == REMOVED)
 
     def reappeared(self) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.measures import filled_measures, typed_measures
+from wardledger.functions.measures import filled_measures, performance, typed_measures
 from wardledger.functions.text import Comparison, folded
-from wardledger.schema import MEASURES
+from wardledger.schema import ATTENDANCE_COLUMNS, BREACH_COLUMNS, MEASURES
 
 
 def fact_rows(dated: DataFrame, versions: DataFrame, by_span: bool, compare: Comparison = folded) -> DataFrame:
@@ -49,3 +49,26 @@ def with_version(facts: DataFrame, providers: DataFrame, attribute: str) -> Data
     """The facts with the start date and one more attribute of their provider version."""
     versions = providers.select("provider_key", F.col("valid_from").alias("version_from"), attribute)
     return facts.join(versions, "provider_key").select("month_start", "org_code", *versions.columns, *MEASURES)
+
+
+def quarterly_performance(facts: DataFrame, providers: DataFrame, months: DataFrame) -> DataFrame:
+    """Activity and four-hour performance by quarter, under the parent that each fact's version had.
+
+    The facts are summed per month and parent before they meet the month dimension.
+    """
+    figures = facts.selectExpr(
+        "provider_key",
+        "month_start",
+        f"{' + '.join(f'zeroifnull({name})' for name in ATTENDANCE_COLUMNS)} AS attendances",
+        f"{' + '.join(f'zeroifnull({name})' for name in BREACH_COLUMNS)} AS breaches",
+    )
+    sums = [F.sum("attendances").alias("attendances"), F.sum("breaches").alias("breaches")]
+    return (
+        figures.join(providers.select("provider_key", folded("parent_org").alias("parent_key")), "provider_key")
+        .groupBy("month_start", "parent_key")
+        .agg(F.count("*").alias("fact_count"), *sums)
+        .join(months, "month_start")
+        .groupBy("calendar_year", F.quarter("month_start").alias("quarter"), "parent_key")
+        .agg(F.count("*").alias("months_reported"), F.sum("fact_count").alias("fact_count"), *sums)
+        .withColumn("performance", performance())
+    )

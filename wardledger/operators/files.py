@@ -59,4 +59,5 @@ def manifest(listing: DataFrame) -> DataFrame:
 
 def with_delivery_time(files: DataFrame, listing: DataFrame) -> DataFrame:
     """Add each file's ``delivered_at`` from the listing of its folder; null if it is not listed."""
-    return files.join(listing.select("file_name", "delivered_at"), "file_name", "left")
+    first_deliveries = listing.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
+    return files.join(first_deliveries, "file_name", "left")

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.months import file_month, is_totals_period, month_label, period_month
+from wardledger.functions.months import (
+    file_month,
+    is_month_file,
+    is_totals_period,
+    leading_month,
+    month_label,
+    period_month,
+)
 from wardledger.operators.calendar import list_months
 from wardledger.operators.groups import lowest_id_in_group
 from wardledger.schema import PROVIDER_COLUMNS
@@ -28,8 +35,8 @@ def provider_columns(staged: DataFrame) -> DataFrame:
 
 def coded_month_rows(rows: DataFrame) -> DataFrame:
     """The provider rows that have a code and lie in a file named for a month, with its ``month_start``."""
-    dated = drop_totals(rows).withColumn("month_start", file_month("file_name"))
-    return dated.filter("org_code IS NOT NULL AND month_start IS NOT NULL")
+    coded = drop_totals(rows).filter(F.isnotnull("org_code") & is_month_file("file_name"))
+    return coded.withColumn("month_start", leading_month("file_name"))
 
 
 def provider_returns(rows: DataFrame, *columns: str, **derived: Column) -> DataFrame:

@@ -24,7 +24,7 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -120,9 +120,22 @@ class ProviderMerge:
 
     def live_versions(self, highest_key: int = 0, loaded_at: datetime | None = None) -> DataFrame:
         """The versions that were current, as the batches leave them, and those that the batches open."""
-        spans = self.spans()
-        opened = assign_surrogate_keys(spans.filter("provider_key IS NULL"), highest_key, loaded_at)
-        return spans.filter("provider_key IS NOT NULL").unionByName(opened).select(DIM_PROVIDER.names)
+        return self._keyed_spans(highest_key, loaded_at).select(DIM_PROVIDER.names)
+
+    def live_versions_by_load(self, highest_key: int = 0, loaded_at: datetime | None = None) -> DataFrame:
+        """For each accepted batch, numbered in ``after_load``, the versions it closes and those it leaves current."""
+        last_load = F.coalesce("closing_load", F.lit(len(self.accepted)))
+        loads = F.explode(F.sequence(F.greatest("load_no", F.lit(1)), last_load, F.lit(1)))
+        stays_open = F.expr("after_load IS DISTINCT FROM closing_load")
+        last_sighting = F.expr("array_max(filter(seen_in, load -> load <= after_load))")
+        last_seen = F.coalesce(self._calendar.month_of(last_sighting), "first_seen_month")
+        at_the_time = {
+            "valid_to": F.when(stays_open, F.col("open_until")).otherwise(F.col("valid_to")),
+            "is_current": stays_open,
+            "last_seen_month": F.when(stays_open, last_seen).otherwise(F.col("last_seen_month")),
+        }
+        states = self._keyed_spans(highest_key, loaded_at).filter(last_load > 0).withColumn("after_load", loads)
+        return states.withColumns(at_the_time).select("after_load", *DIM_PROVIDER.names)
 
     def dimension(self, loaded_at: datetime | None = None) -> DataFrame:
         """The whole dimension after the last batch."""
@@ -130,23 +143,24 @@ class ProviderMerge:
         return self.live_versions(highest_key, loaded_at).unionByName(closed_versions(self._dimension))
 
     def spans(self) -> DataFrame:
-        """The live versions before the new ones get their keys, with ``code_key`` and the opening load."""
-        stays_open = F.isnull("closing_load")
+        """The live versions before the new ones get their keys, with the loads that open, see and close each."""
+        open_until = F.coalesce("stored.valid_to", F.lit(OPEN_END))
         return self._events.filter("NOT is_resent").select(
             "code_key",
-            "load_no",
             "stored.provider_key",
             *PROVIDER_COLUMNS,
             F.coalesce("stored.valid_from", "month_start").alias("valid_from"),
-            F.when(stays_open, F.coalesce("stored.valid_to", F.lit(OPEN_END)))
-            .otherwise(self._calendar.month_of("closing_load"))
-            .alias("valid_to"),
-            stays_open.alias("is_current"),
+            F.coalesce(self._calendar.month_of("closing_load"), open_until).alias("valid_to"),
+            F.isnull("closing_load").alias("is_current"),
             F.coalesce("stored.reason_status", "opens_as").alias("reason_status"),
             "stored.load_timestamp",
             "last_seen_month",
+            "load_no",
+            "closing_load",
+            "seen_in",
+            open_until.alias("open_until"),
+            F.col("month_start").alias("first_seen_month"),
             F.isnotnull("expiring_load").alias("is_expired"),
-            F.expr("last_seen_month != month_start AS is_seen_again"),
         )
 
     def opened(self, reason: str) -> DataFrame:
@@ -163,7 +177,7 @@ class ProviderMerge:
 
     def confirmed(self) -> DataFrame:
         """The stored versions that stay current and get another ``last_seen_month``."""
-        return self.spans().filter("provider_key IS NOT NULL AND is_current AND is_seen_again")
+        return self.spans().filter("provider_key IS NOT NULL AND is_current AND last_seen_month != first_seen_month")
 
     def move_counts(self) -> list[Moves]:
         """The rows affected by each move, for each accepted batch."""
@@ -180,14 +194,20 @@ class ProviderMerge:
 
         return [moves(load_no, batch) for load_no, batch in enumerate(self.accepted, 1)]
 
+    def _keyed_spans(self, highest_key: int, loaded_at: datetime | None) -> DataFrame:
+        spans = self.spans()
+        opened = assign_surrogate_keys(spans.filter("provider_key IS NULL"), highest_key, loaded_at)
+        return spans.filter("provider_key IS NOT NULL").unionByName(opened)
+
     def _sightings(self) -> DataFrame:
         """One row per code and load that holds it. Of the closed versions, only the codes are read."""
         code_key = self._compare("org_code").alias("code_key")
         sources = [batch.source for batch in self.accepted]
         listed = F.lit(sources).cast(ArrayType(self._rows.schema[self._by].dataType))
+        load_no = F.array_position(listed, F.col(self._by)).cast("int").alias("load_no")
         loaded = (
             self._rows.filter(F.col(self._by).isin(sources))
-            .select(code_key, F.array_position(listed, F.col(self._by)).cast("int").alias("load_no"), *PROVIDER_COLUMNS)
+            .select(code_key, load_no, *PROVIDER_COLUMNS)
             .withColumn("month_start", self._calendar.month_of("load_no"))
         )
         current = current_versions(self._dimension).select(
@@ -212,6 +232,7 @@ class ProviderMerge:
             F.lag("org_name").over(in_order).alias("previous_name"),
             F.lag("parent_org").over(in_order).alias("previous_parent"),
             F.last("month_start").over(whole_code).alias("final_month"),
+            F.collect_list(F.expr("IF(load_no > 0, load_no, NULL)")).over(whole_code).alias("seen_in"),
         )
         has_expired = self._calendar.expiring_load("previous_month") < F.col("load_no")
         reason = first_match(
@@ -249,6 +270,7 @@ class ProviderMerge:
                 "stored",
                 "opens_as",
                 "is_resent",
+                "seen_in",
                 "last_seen_month",
                 "least(next_load, due_load) AS closing_load",
                 "IF(is_resent OR next_load <= due_load, NULL, due_load) AS expiring_load",

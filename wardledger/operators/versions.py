@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.months import month_gap
-from wardledger.functions.text import differs, first_match, folded
+from wardledger.functions.text import Comparison, differs, first_match, folded
 from wardledger.operators.calendar import date_array
 from wardledger.operators.groups import first_in_group, salt, with_group_totals, with_previous
 from wardledger.schema import OPEN_END, PROVIDER_COLUMNS
@@ -98,6 +98,39 @@ def span_problems(dimension: DataFrame) -> DataFrame:
     return own.unionByName(listed(_overlapping(dimension), F.lit("overlap")))
 
 
+def repair_spans(dimension: DataFrame, compare: Comparison = folded) -> DataFrame:
+    """The dimension without reversed spans, overlaps or wrong flags. Every version stays, so facts keep theirs.
+
+    A span ends no later than the next of its code begins. Of the spans that begin on one day the highest key is
+    kept; the others, and reversed spans, become empty. Sound histories come back unchanged.
+    """
+    spans = dimension.withColumns({"code_key": compare("org_code"), "salt": salt(dimension, "provider_key")})
+    cell = ["code_key", "valid_from", "salt"]
+    latest_first = Window.partitionBy("code_key").orderBy(F.unix_date("valid_from").desc())
+    cells = (
+        spans.filter("valid_from < valid_to")
+        .groupBy(cell)
+        .agg(F.max("provider_key").alias("highest_key"))
+        .select(
+            *cell,
+            F.max("highest_key").over(latest_first.rangeBetween(0, 0)).alias("kept_key"),
+            F.min("valid_from").over(latest_first.rangeBetween(Window.unboundedPreceding, -1)).alias("next_start"),
+        )
+    )
+    return (
+        spans.join(cells, cell, "left")
+        .withColumn("valid_to", F.expr("IF(provider_key = kept_key, least(valid_to, next_start), valid_from)"))
+        .withColumn("is_current", F.col("valid_to") == F.lit(OPEN_END))
+        .select(dimension.columns)
+    )
+
+
+def months_named(dimension: DataFrame) -> DataFrame:
+    """A ``month_start`` for each time that a version opened, closed or was last seen."""
+    days = F.array("valid_from", F.nullif("valid_to", F.lit(OPEN_END)), "last_seen_month")
+    return dimension.select(F.explode(days).alias("day")).select(F.trunc("day", "month").alias("month_start"))
+
+
 def spans_by_code(dimension: DataFrame, *attributes: str) -> DataFrame:
     """One row per ``code_key`` with ``spans``: its distinct spans, each as its highest version has it."""
     span = ["provider_key", "valid_from", "valid_to", *attributes]

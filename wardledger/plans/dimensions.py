@@ -4,64 +4,28 @@ All of them check first, write both dimensions into a draft, and publish the dra
 entries. A refused batch changes no dimension. A job that stops halfway can simply be run again.
 """
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
+from itertools import chain
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.calendar import absent_months, list_months, month_rows
+from wardledger.operators.calendar import absent_months, list_months
 from wardledger.operators.gates import Batch, admit, batch_verdicts, list_batches, load_verdicts
 from wardledger.operators.returns import drop_totals
-from wardledger.operators.scd2 import Moves, ProviderMerge
-from wardledger.operators.versions import undo_month
+from wardledger.plans.merging import prepare_each, prepare_merge
+from wardledger.plans.progress import Progress
 from wardledger.plans.staging import Delivery
-from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Progress, Warehouse
+from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
 from wardledger.schema import PROVIDER_COLUMNS
-from wardledger.session import local_table, run_together
-from wardledger.sources.csv_files import list_csv_files
+from wardledger.sources.csv_files import CSV_SUFFIX, list_csv_files
 from wardledger.sources.store import Draft
 
-log = logging.getLogger(__name__)
-
 EMPTY_STAGING = "empty_staging"
 
 
-def prepare_merge(
-    warehouse: Warehouse, draft: Draft, rows: DataFrame, by: str, batches: Sequence[Batch]
-) -> list[Batch]:
-    """Merge a run of checked batches into the draft in one pass, and return their final verdicts."""
-    progress = Progress(draft)
-    batches = admit(batches, progress.latest_month, progress.has_conflicts)
-    merge = ProviderMerge(rows, by, batches, draft.read(DIM_PROVIDER), warehouse.rules)
-    moves = iter(_write_merge(draft, merge) if merge.accepted else [])
-    for batch in batches:
-        if batch.ok:
-            progress.record_merge(batch, next(moves))
-        else:
-            progress.record_refusal(batch)
-    return batches
-
-
-def _write_merge(draft: Draft, merge: ProviderMerge) -> list[Moves]:
-    progress = Progress(draft)
-    versions = merge.live_versions(progress.highest_key)
-    # No accepted month is before the latest, so that is the only one the month dimension can have already.
-    new_months = {batch.month for batch in merge.accepted} - {progress.latest_month}
-    months = month_rows(local_table(draft.spark, zip(new_months), "month_start DATE"))
-    *_, moves = run_together(
-        draft.spark,
-        [
-            lambda: draft.replace_partitions(DIM_PROVIDER, versions, "is_current", ["true"]),
-            lambda: draft.replace(DIM_DATE, draft.read(DIM_DATE).unionByName(months).coalesce(1)),
-            merge.move_counts,
-        ],
-    )
-    return moves
-
-
 def _not_yet_applied(draft: Draft, batches: Sequence[Batch]) -> list[Batch]:
     applied = Progress(draft).applied_sources()
     return [batch for batch in batches if str(batch.source) not in applied]
@@ -92,24 +56,25 @@ def merge_staged(warehouse: Warehouse) -> Batch:
 def load_folder(warehouse: Warehouse, folder: str) -> list[Batch]:
     """Take a folder's CSV files through staging into the dimensions, publishing month by month.
 
-    Files merged by an earlier run are not read again. The others are checked and written in one go, so
-    each month costs only its own merge.
+    Files merged by an earlier run are not read again. Raises FileNotFoundError if the folder has no CSV file.
     """
     draft = warehouse.draft()
     pending = set(list_csv_files(warehouse.spark, folder)) - Progress(draft).applied_sources()
     delivery = Delivery(warehouse.spark, folder, pending)
     written = draft.write_aside(STAGING, delivery.staged_rows(delivery.passed), by="report_month")
-    verdicts = batch_verdicts(draft.read(STAGING, written.values()), "report_month", warehouse.rules.compare)
-    staged = {batch.month: batch for batch in list_batches(verdicts, "report_month")}
+    staged = draft.read(STAGING, chain.from_iterable(written.values()))
+    staged = staged.withColumn("file_name", F.concat("report_month", F.lit(CSV_SUFFIX)))
+    checked = list_batches(batch_verdicts(staged, "file_name", warehouse.rules.compare), "file_name")
+    files = sorted([*checked, *delivery.refused], key=attrgetter("source"))
 
     outcomes = []
-    for file in delivery.batches:
-        if file.ok:
-            draft.point(STAGING, [written[staged[file.month].source]])
-            file = replace(staged[file.month], source=file.source)
-        rows = draft.read(STAGING).withColumn("file_name", F.lit(file.source))
-        outcomes += prepare_merge(warehouse, draft, rows, "file_name", [file])
+    for file in prepare_each(warehouse, draft, staged, "file_name", files):
+        folders = written.get(file.source.removesuffix(CSV_SUFFIX))
+        # A rerun offers the refused files again; those of past months must not take staging back.
+        if folders and file.month >= (Progress(draft).latest_month or date.min):
+            draft.point(STAGING, folders)
         warehouse.publish(draft)
+        outcomes.append(file)
     return outcomes
 
 
@@ -120,15 +85,15 @@ def pending_batches(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:
     return admit(_not_yet_applied(draft, checked), Progress(draft).latest_month)
 
 
-def apply_batches(warehouse: Warehouse, rows: DataFrame, batches: Sequence[Batch] | None = None) -> None:
-    """Apply numbered loads, by default all that are pending, and publish each on its own.
+def apply_batches(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:
+    """Apply the numbered loads that are pending, and publish each on its own.
 
     The latest month may come again: unchanged it does nothing, corrected it opens further versions.
     """
-    for batch in pending_batches(warehouse, rows) if batches is None else batches:
-        draft = warehouse.draft()
-        prepare_merge(warehouse, draft, rows, "batch_id", [batch])
+    draft, batches = warehouse.draft(), pending_batches(warehouse, rows)
+    for _ in prepare_each(warehouse, draft, rows, "batch_id", batches):
         warehouse.publish(draft)
+    return batches
 
 
 def add_months(warehouse: Warehouse, dated: DataFrame) -> None:
@@ -172,22 +137,3 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:
     outcomes = prepare_rebuild(warehouse, draft, rows)
     warehouse.publish(draft)
     return outcomes
-
-
-def roll_back(warehouse: Warehouse) -> date | None:
-    """Undo the latest month in both dimensions and the facts. Returns that month, or None if there is none."""
-    draft = warehouse.draft()
-    months = list_months(draft.read(DIM_DATE))
-    if not months:
-        return None
-    *earlier, month = months
-    draft.replace(DIM_PROVIDER, undo_month(draft.read(DIM_PROVIDER), month, earlier[-1] if earlier else None))
-    draft.replace(DIM_DATE, draft.read(DIM_DATE).filter(F.col("month_start") != F.lit(month)))
-    if FACTS in draft.tables:
-        draft.drop_partitions(FACTS, [month.isoformat()])
-    warehouse.inspect_providers(draft)
-    Progress(draft).record_months(earlier)
-    Progress(draft).record_rollback(month)
-    warehouse.publish(draft)
-    log.info("Rolled back %s", f"{month:%Y-%m}")
-    return month

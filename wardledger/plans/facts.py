@@ -1,8 +1,8 @@
 """The jobs that load the fact table and apply late corrections to the stored figures."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardledger import schema
 from wardledger.functions.months import file_month
 from wardledger.operators.facts import fact_checks, fact_rows
+from wardledger.operators.gates import Batch
 from wardledger.operators.returns import drop_totals
 from wardledger.operators.revisions import RETURN_KEY, figure_updates, is_usable, original_figures
 from wardledger.operators.scd2 import current_versions
@@ -30,22 +31,22 @@ class OrphanFactsError(RuntimeError):
 
 @dataclass(frozen=True)
 class FactLoad:
-    """What a load wrote; it has no months if everything on offer was refused."""
+    """The verdicts on what a load was offered, and what it wrote for the batches that passed."""
 
-    months: tuple[date, ...] = ()
+    batches: Sequence[Batch]
     facts: int = 0
     untyped_values: int = 0
 
 
-def _write_facts(draft: Draft, facts: DataFrame, months: list[date]) -> FactLoad:
+def _write_facts(draft: Draft, facts: DataFrame, batches: Sequence[Batch]) -> FactLoad:
     """Replace the months' facts in the draft, and check what was written against its dimensions."""
     draft.replace_partitions(FACTS, facts, "month_start")
-    written = draft.read(FACTS).filter(F.col("month_start").isin(months))
+    written = draft.read(FACTS).filter(F.col("month_start").isin([batch.month for batch in batches if batch.ok]))
     found = fact_checks(written, draft.read(DIM_PROVIDER), draft.read(DIM_DATE)).first()
     if found.orphans:
         raise OrphanFactsError(f"{found.orphans} facts find no provider version or month; nothing was published.")
     log.info("Loaded %d facts; %d values could not be typed", found.facts, found.untyped_values)
-    return FactLoad(tuple(months), found.facts, found.untyped_values)
+    return FactLoad(batches, found.facts, found.untyped_values)
 
 
 def load_staged_facts(warehouse: Warehouse) -> FactLoad:
@@ -53,12 +54,12 @@ def load_staged_facts(warehouse: Warehouse) -> FactLoad:
     draft = warehouse.draft()
     draft.create(FACTS, schema.FACTS, "month_start")
     batch = prepare_staged_merge(warehouse, draft)
-    loaded = FactLoad()
+    loaded = FactLoad([batch])
     if batch.ok:
         dated = draft.read(STAGING).withColumn("month_start", F.lit(batch.month))
         versions = current_versions(draft.read(DIM_PROVIDER))
         facts = fact_rows(dated, versions, by_span=False, compare=warehouse.rules.compare)
-        loaded = _write_facts(draft, facts, [batch.month])
+        loaded = _write_facts(draft, facts, [batch])
     warehouse.publish(draft)
     return loaded
 
@@ -66,11 +67,11 @@ def load_staged_facts(warehouse: Warehouse) -> FactLoad:
 def backfill_facts(warehouse: Warehouse, rows: DataFrame) -> FactLoad:
     """Rebuild both dimensions and all facts from the monthly files, in one publish."""
     draft = warehouse.draft()
-    files = [batch for batch in prepare_rebuild(warehouse, draft, rows) if batch.ok]
-    providers = drop_totals(rows).filter(F.col("file_name").isin([file.source for file in files]))
+    files = prepare_rebuild(warehouse, draft, rows)
+    providers = drop_totals(rows).filter(F.col("file_name").isin([file.source for file in files if file.ok]))
     dated = providers.withColumn("month_start", file_month("file_name"))
     facts = fact_rows(dated, draft.read(DIM_PROVIDER), by_span=True, compare=warehouse.rules.compare)
-    loaded = _write_facts(draft, clustered(facts, "month_start"), [file.month for file in files])
+    loaded = _write_facts(draft, clustered(facts, "month_start"), files)
     warehouse.publish(draft)
     return loaded
 

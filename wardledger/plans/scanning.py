@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.operators.audit import IDENTITY, keep_first, with_identity
 from wardledger.operators.files import number_files, number_lines
 from wardledger.operators.headers import auditable_files, conformed_rows
-from wardledger.schema import FILE_COLUMNS
+from wardledger.schema import FILE_COLUMNS, FILE_ROWS
 from wardledger.sources.csv_files import file_rows, read_headers, read_lines
 
 
@@ -17,6 +17,12 @@ def scan_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("file_name", "row_no", *FILE_COLUMNS, "has_surplus")
 
 
+def read_file_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's rows in the layout that the reports and backfills take. ``row_id`` rises within each file."""
+    lines = read_lines(spark, folder)
+    return file_rows(lines, read_headers(lines)).select(FILE_ROWS.names)
+
+
 def scan_series(spark: SparkSession, folder: str) -> DataFrame:
     """The files as the audit sees them: numbered, with one row per code and its comparison keys."""
     lines = read_lines(spark, folder)

@@ -11,7 +11,8 @@ from wardledger import schema
 from wardledger.functions.months import file_stem
 from wardledger.operators.gates import Batch, file_verdicts, list_batches
 from wardledger.operators.returns import drop_totals
-from wardledger.plans.warehouse import STAGING, Progress, Warehouse
+from wardledger.plans.progress import Progress
+from wardledger.plans.warehouse import STAGING, Warehouse
 from wardledger.sources.csv_files import file_rows, read_headers, read_lines
 
 log = logging.getLogger(__name__)

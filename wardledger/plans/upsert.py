@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.groups import join_null_safe
-from wardledger.session import checkpointed
+from wardledger.session import BROADCAST_LIMIT_BYTES, checkpointed, text_bytes
 from wardledger.sources.store import Draft
 
 
@@ -15,15 +15,27 @@ def clustered(rows: DataFrame, by: str) -> DataFrame:
     return rows.hint("rebalance", by)
 
 
-def upsert(draft: Draft, table: str, updates: DataFrame, keys: Sequence[str], day: str) -> None:
-    """Replace or insert one row per key in a table divided by the date ``day``, which is one of the keys.
+def upsert(
+    draft: Draft,
+    table: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> None:
+    """Replace or insert one row per key in a table divided by the date ``day``, which the keys determine.
 
-    Only the partitions that the updates touch are read and rewritten.
+    Only the partitions that the updates touch are read and rewritten. The updated keys are broadcast if they
+    are within ``limit_bytes``, and shuffled otherwise.
     """
     updates = checkpointed(updates)
     draft.create(table, updates.schema, partition_by=day)
-    touched = [row[day] for row in updates.select(day).distinct().collect()]
-    if touched:
-        stored = draft.read(table).filter(F.col(day).isin(touched))
-        kept = join_null_safe(stored, updates.select(*keys), keys, "left_anti")
-        draft.replace_partitions(table, clustered(kept.unionByName(updates), day), day)
+    key_bytes = dict(updates.groupBy(day).agg(text_bytes(keys)).collect())
+    if not key_bytes:
+        return
+    updated_keys = updates.select(*keys)
+    if sum(key_bytes.values()) <= limit_bytes:
+        updated_keys = F.broadcast(updated_keys)
+    stored = draft.read(table).filter(F.col(day).isin(list(key_bytes)))
+    kept = join_null_safe(stored, updated_keys, keys, "left_anti")
+    draft.replace_partitions(table, clustered(kept.unionByName(updates), day), day)

@@ -1,21 +1,17 @@
 """The warehouse: a staging table, both dimensions, the facts, and a log of what was offered to it."""
 
-import logging
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import schema
 from wardledger.operators.calendar import list_months
-from wardledger.operators.gates import OK, Batch
-from wardledger.operators.scd2 import DEFAULT_RULES, MergeRules, Moves
-from wardledger.session import local_table
+from wardledger.operators.scd2 import DEFAULT_RULES, MergeRules
+from wardledger.plans.progress import Progress
+from wardledger.session import run_together
 from wardledger.sources.catalog import quoted_name, register_tables
-from wardledger.sources.store import Draft, Snapshot, Store
-
-log = logging.getLogger(__name__)
+from wardledger.sources.store import Draft, Store
 
 STAGING = "staging"
 DIM_PROVIDER = "dim_provider"
@@ -23,83 +19,6 @@ DIM_DATE = "dim_date"
 FACTS = "fact_monthly"
 PROVIDER_VIEW = "staging_provider"
 
-_LOG_COLUMNS = {
-    "source": "STRING",
-    "report_month": "STRING",
-    "verdict": "STRING",
-    "row_count": "BIGINT",
-    **dict.fromkeys([*Moves._fields, "first_key", "last_key"], "BIGINT"),
-}
-
-
-class Progress:
-    """What loads need to know about the dimensions, kept in the published state so that none has to scan them."""
-
-    def __init__(self, snapshot: Snapshot):
-        self._state = snapshot.state
-
-    @property
-    def highest_key(self) -> int:
-        """The last surrogate key handed out. It never falls, so a rollback frees no key for reuse."""
-        return self._state.get("highest_key", 0)
-
-    @property
-    def latest_month(self) -> date | None:
-        month = self._state.get("latest_month")
-        return month and date.fromisoformat(month)
-
-    @property
-    def has_conflicts(self) -> bool:
-        """Whether some code has several current versions. No load can be merged until that is repaired."""
-        return self._state.get("has_conflicts", False)
-
-    @property
-    def entries(self) -> list[dict]:
-        return self._state.get("loads", [])
-
-    def applied_sources(self) -> set[str]:
-        return {entry["source"] for entry in self.entries if entry["verdict"] == OK}
-
-    def record_refusal(self, batch: Batch) -> None:
-        """Log a refused batch, unless a rerun only refuses it again for the same reason."""
-        log.warning("Refused %s: %s", batch.source, batch.verdict)
-        if (entry := self._entry(batch)) not in self.entries:
-            self._state["loads"] = [*self.entries, entry]
-
-    def record_merge(self, batch: Batch, moves: Moves) -> None:
-        """Log a merged batch with its moves and the keys that it used."""
-        log.info("Merged %s: %s", batch.source, moves)
-        keys = {"first_key": self.highest_key + 1, "last_key": self.highest_key + moves.versions_opened}
-        self._state.update(
-            loads=[*self.entries, self._entry(batch) | moves._asdict() | keys],
-            highest_key=keys["last_key"],
-            latest_month=batch.month.isoformat(),
-        )
-
-    def record_rollback(self, month: date) -> None:
-        """Mark the loads of a month as undone, so that their sources can be offered again."""
-        for entry in self.entries:
-            if entry["verdict"] == OK and entry["report_month"] == f"{month:%Y-%m}":
-                entry["verdict"] = "rolled_back"
-
-    def record_providers(self, highest_key: int | None, has_conflicts: bool) -> None:
-        self._state.update(highest_key=max(self.highest_key, highest_key or 0), has_conflicts=has_conflicts)
-
-    def record_months(self, months: Iterable[date]) -> None:
-        self._state["latest_month"] = max(map(date.isoformat, months), default=None)
-
-    def start_over(self) -> None:
-        self._state.update(loads=[], latest_month=None, has_conflicts=False)
-
-    @staticmethod
-    def _entry(batch: Batch) -> dict:
-        return {
-            "source": str(batch.source),
-            "report_month": batch.label,
-            "verdict": batch.verdict,
-            "row_count": batch.row_count,
-        }
-
 
 class Warehouse(Store):
     """The warehouse in a folder. With a ``database`` name, SQL users see it there after every publish."""
@@ -140,25 +59,26 @@ class Warehouse(Store):
         """Replace whole tables, unchecked, as when moving over from another warehouse."""
         draft = self.draft()
         draft.replace_all(tables)
-        if DIM_PROVIDER in tables:
-            self.inspect_providers(draft)
-        if DIM_DATE in tables:
-            Progress(draft).record_months(list_months(draft.read(DIM_DATE)))
+        if DIM_PROVIDER in tables or DIM_DATE in tables:
+            self.inspect_dimensions(draft)
         self.publish(draft)
 
-    def inspect_providers(self, draft: Draft) -> None:
-        """Bring the draft's progress in line with a provider dimension changed other than by a merge."""
-        codes = (
+    def inspect_dimensions(self, draft: Draft) -> None:
+        """Bring the draft's progress in line with dimensions that were changed other than by a merge."""
+        keys = (
             draft.read(DIM_PROVIDER)
             .groupBy(self.rules.compare("org_code"))
             .agg(F.max("provider_key").alias("highest_key"), F.count_if("is_current").alias("current"))
+            .selectExpr("max(highest_key) AS highest_key", "count_if(current > 1) > 0 AS has_conflicts")
         )
-        Progress(draft).record_providers(*codes.selectExpr("max(highest_key)", "count_if(current > 1) > 0").first())
+        found, months = run_together(self.spark, [keys.first, lambda: list_months(draft.read(DIM_DATE))])
+        progress = Progress(draft)
+        progress.record_providers(found.highest_key, found.has_conflicts)
+        progress.record_months(months)
 
     def load_log(self) -> DataFrame:
         """Every batch offered so far: its verdict and, if it was merged, its moves and its range of keys."""
-        rows = [[entry.get(name) for name in _LOG_COLUMNS] for entry in Progress(self.snapshot()).entries]
-        return local_table(self.spark, rows, ", ".join(f"{name} {kind}" for name, kind in _LOG_COLUMNS.items()))
+        return Progress(self.snapshot()).as_table(self.spark)
 
     def versions_with_source(self) -> DataFrame:
         """The provider dimension with ``source``, the logged batch that opened each version."""

@@ -21,6 +21,11 @@ def department_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.by_department_type(monthly_rows(spark, data_dir))
 
 
+def admission_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergency admissions by route, and long waits for a bed, by month and parent."""
+    return activity.admission_waits(monthly_rows(spark, data_dir))
+
+
 def provider_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's monthly rank within its parent on four-hour performance."""
     return activity.league_table(monthly_rows(spark, data_dir))

@@ -117,6 +117,11 @@ def presence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.presence(monthly_rows(spark, data_dir))
 
 
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that differ only in case or trailing spaces, and where each spelling occurs."""
+    return keys.code_spellings(monthly_rows(spark, data_dir))
+
+
 def business_key_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unique and how lasting three candidate keys are."""
     return keys.key_stability(monthly_rows(spark, data_dir))

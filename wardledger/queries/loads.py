@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.months import label_month
-from wardledger.operators.facts import with_version
+from wardledger.operators.facts import quarterly_performance, with_version
 from wardledger.operators.returns import provider_columns
-from wardledger.plans import dimensions, facts, staging
+from wardledger.plans import dimensions, facts, staging, upkeep
+from wardledger.plans.merging import prepare_each
 from wardledger.plans.publishing import DATABASE_STAGING, export_staging
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, PROVIDER_VIEW, STAGING, Warehouse
 from wardledger.queries.inputs import (
@@ -97,11 +98,12 @@ def load_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_table(spark, data_dir, "staged_batches")
     interrupted = new_warehouse(spark)
     pending = dimensions.pending_batches(interrupted, batches)
-    merged = [place for place, batch in enumerate(pending) if batch.ok]
-    if merged:
-        stop = merged[len(merged) // 2]
-        dimensions.apply_batches(interrupted, batches, pending[:stop])
-        dimensions.prepare_merge(interrupted, interrupted.draft(), batches, "batch_id", [pending[stop]])
+    if sound := [batch for batch in pending if batch.ok]:
+        last = sound[len(sound) // 2]
+        draft = interrupted.draft()
+        for batch in prepare_each(interrupted, draft, batches, "batch_id", pending[: pending.index(last) + 1]):
+            if batch != last:
+                interrupted.publish(draft)
 
     restarted = Warehouse(spark, interrupted.path)
     dimensions.apply_batches(restarted, batches)
@@ -109,6 +111,13 @@ def load_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.withColumn("opened_batch_id", F.col("source").cast("long")).drop("source", "load_timestamp")
 
 
+def warehouse_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's record of the staging loads: each one's verdict, moves and range of new keys."""
+    warehouse = new_warehouse(spark)
+    dimensions.apply_batches(warehouse, read_table(spark, data_dir, "staged_batches"))
+    return warehouse.load_log()
+
+
 def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month dimension after adding the months of the staged rows and the revisions."""
     warehouse = filled_warehouse(spark, data_dir, DIM_DATE)
@@ -123,10 +132,24 @@ def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider dimension after undoing the load of its latest month."""
     warehouse = filled_warehouse(spark, data_dir, DIM_PROVIDER, DIM_DATE)
-    undone = dimensions.roll_back(warehouse)
+    undone = upkeep.roll_back(warehouse)
     return published_versions(warehouse).filter(F.lit(undone is not None))
 
 
+def dimension_span_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider dimension after mending its reversed and overlapping spans and its wrong flags."""
+    warehouse = filled_warehouse(spark, data_dir, DIM_PROVIDER, DIM_DATE)
+    upkeep.repair_providers(warehouse)
+    return published_versions(warehouse)
+
+
+def provider_import_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import another warehouse's provider dimension; list each version with the ``reason`` it was rejected for."""
+    warehouse = new_warehouse(spark)
+    upkeep.import_providers(warehouse, read_table(spark, data_dir, "provider_import"))
+    return warehouse.read(upkeep.REJECTED_VERSIONS).unionByName(warehouse.read(DIM_PROVIDER), allowMissingColumns=True)
+
+
 def fact_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the staged month, each with the provider version that the merge left current."""
     warehouse = filled_warehouse(spark, data_dir)
@@ -141,6 +164,14 @@ def fact_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_version(warehouse.read(FACTS), warehouse.read(DIM_PROVIDER), "org_name")
 
 
+def fact_quarterly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-hour performance by quarter and parent, read from the stored facts and both dimensions."""
+    warehouse = new_warehouse(spark)
+    facts.backfill_facts(warehouse, monthly_rows(spark, data_dir))
+    stored = warehouse.snapshot()
+    return quarterly_performance(stored.read(FACTS), stored.read(DIM_PROVIDER), stored.read(DIM_DATE))
+
+
 def fact_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly figures after upserting the late corrections."""
     store = new_store(spark)

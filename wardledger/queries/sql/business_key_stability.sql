@@ -14,6 +14,7 @@ lost AS (SELECT file_no, candidate, count(*) AS n FROM (FROM carried EXCEPT FROM
 gained AS (SELECT file_no, candidate, count(*) AS n FROM (FROM here EXCEPT FROM carried) GROUP BY ALL)
 SELECT file_name, candidate, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS distinct_values,
     count(*) FILTER (copies > 1) AS shared_values,
-    IF(file_no > 1, coalesce(lost.n, 0), NULL) AS lost_values, IF(file_no > 1, coalesce(gained.n, 0), NULL) AS new_values
+    IF(file_no > 1, coalesce(lost.n, 0), NULL) AS lost_values,
+    IF(file_no > 1, coalesce(gained.n, 0), NULL) AS new_values
 FROM held LEFT JOIN lost USING (file_no, candidate) LEFT JOIN gained USING (file_no, candidate)
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH reported AS (SELECT month_start, folded_parent AS parent_key, sum(attendanc
 restated AS (
     SELECT month_start, latest AS parent_key, sum(attendances) AS total
     FROM returns
-    JOIN (SELECT org_code, arg_max_null(folded_parent, month_start) AS latest FROM returns GROUP BY ALL) USING (org_code)
+    JOIN (SELECT org_code, arg_max_null(folded_parent, month_start) AS latest FROM returns GROUP BY ALL)
+        USING (org_code)
     GROUP BY ALL
 )
 SELECT month_start, coalesce(a.parent_key, b.parent_key) AS parent_key,

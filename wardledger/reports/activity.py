@@ -82,6 +82,22 @@ def by_department_type(rows: DataFrame) -> DataFrame:
     )
 
 
+def admission_waits(rows: DataFrame) -> DataFrame:
+    """Per month and parent, emergency admissions by route, and how many admitted patients waited long for a bed."""
+    measures = {
+        "admissions": admissions(),
+        "direct_admissions": count_sum(["direct_admissions"]),
+        "waits_4_12h": count_sum(["wait_4_12h"]),
+        "waits_12h_plus": count_sum(["wait_12h_plus"]),
+    }
+    return (
+        provider_returns(rows, parent_key=folded("parent_org"), **measures)
+        .groupBy("month_start", "parent_key")
+        .agg(*_sums(*measures))
+        .withColumn("delayed_share", F.expr("try_divide(waits_4_12h + waits_12h_plus, admissions)"))
+    )
+
+
 def league_table(rows: DataFrame) -> DataFrame:
     """Each active provider's rank on performance within its parent and month, and its rank a month before."""
     returns = provider_returns(rows, parent_key=folded("parent_org"), attendances=attendances(), breaches=breaches())
@@ -114,7 +130,13 @@ def longest_waits(rows: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.sum("long_waits").alias("all_waits"))
     )
     return leaders.join(totals, "month_start").selectExpr(
-        "month_start", "place", "org_code", "org_name", "parent_org", "long_waits", "long_waits / all_waits AS month_share"
+        "month_start",
+        "place",
+        "org_code",
+        "org_name",
+        "parent_org",
+        "long_waits",
+        "long_waits / all_waits AS month_share",
     )
 
 

@@ -10,6 +10,7 @@ from wardledger.operators.files import number_files
 from wardledger.operators.groups import with_group_totals
 from wardledger.operators.returns import drop_totals
 from wardledger.operators.scd2 import ATTRIBUTE_CHANGE, NEW_PROVIDER, REAPPEARED, ProviderMerge
+from wardledger.session import checkpointed
 from wardledger.sources.csv_files import CSV_SUFFIX
 
 EXPIRED = "Expired"
@@ -63,6 +64,28 @@ def presence(rows: DataFrame) -> DataFrame:
     )
 
 
+def code_spellings(rows: DataFrame) -> DataFrame:
+    """Each spelling of the codes that the files spell in several ways, with where and how often it occurs.
+
+    The warehouse takes them for one provider, while the audit and the activity reports take them for several.
+    """
+    spellings = (
+        drop_totals(rows)
+        .filter("org_code IS NOT NULL")
+        .groupBy("org_code")
+        .agg(F.count("*").alias("row_count"), F.collect_set("file_name").alias("files"))
+        .select(
+            folded("org_code").alias("code_key"),
+            "org_code",
+            "row_count",
+            F.array_min("files").alias("first_file"),
+            F.array_max("files").alias("last_file"),
+        )
+    )
+    sized = with_group_totals(checkpointed(spellings), ["code_key"], "org_code", spelling_count=(F.sum, F.lit(1)))
+    return sized.filter("spelling_count > 1")
+
+
 def key_stability(rows: DataFrame) -> DataFrame:
     """Per file, how unique and how lasting the code, the name, and the name with the parent are as keys."""
     providers = drop_totals(rows)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.measures import all_counts, attendances, count_value
+from wardledger.functions.measures import COUNT_DIGITS, all_counts, attendances, count_value
 from wardledger.functions.months import file_month, is_totals_period, month_label, period_month
 from wardledger.operators.calendar import following_month
 from wardledger.operators.returns import drop_totals, provider_returns, return_months
@@ -41,10 +41,8 @@ def reconcile_totals(rows: DataFrame) -> DataFrame:
     """Per file and measure, the first totals row against the sum of the provider rows."""
     # All provider rows of a file share a null totals_id, so one aggregation yields both sides.
     marked = rows.withColumn("totals_id", F.when(is_totals_period(), F.col("row_id")))
-    typed = marked.select(
-        "file_name",
-        "totals_id",
-        *(F.nvl2("totals_id", count_value(name, TOTAL_DIGITS), count_value(name)).alias(name) for name in MEASURES),
+    typed = marked.withColumn("digits", F.nvl2("totals_id", F.lit(TOTAL_DIGITS), F.lit(COUNT_DIGITS))).select(
+        "file_name", "totals_id", *(count_value(name, "digits").alias(name) for name in MEASURES)
     )
     sums = typed.groupBy("file_name", "totals_id").agg(
         F.count("*").alias("row_count"),

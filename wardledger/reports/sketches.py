@@ -36,9 +36,8 @@ def distinct_providers(sketches: DataFrame) -> DataFrame:
         .agg(*merged)
         .cube("calendar_year", "parent_key")
         .agg(grain_label("year", "parent"), *merged)
-        .select(
-            "grain", "calendar_year", "parent_key", "row_count", F.hll_sketch_estimate("codes").alias("provider_estimate")
-        )
+        .withColumn("provider_estimate", F.hll_sketch_estimate("codes"))
+        .select("grain", "calendar_year", "parent_key", "row_count", "provider_estimate")
     )
 
 
@@ -91,5 +90,6 @@ def file_overlaps(rows: DataFrame) -> DataFrame:
         pairs.join(sketches.toDF("earlier_file", "earlier_codes"), "earlier_file")
         .join(sketches.toDF("later_file", "later_codes"), "later_file")
         .withColumn("union_estimate", union)
-        .select("earlier_file", "later_file", "union_estimate", F.least(shared, "union_estimate").alias("shared_estimate"))
+        .withColumn("shared_estimate", F.least(shared, "union_estimate"))
+        .select("earlier_file", "later_file", "union_estimate", "shared_estimate")
     )

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,13 +62,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def text_bytes(columns: Iterable[str]) -> Column:
+    """An aggregate that measures the columns as text, for comparison with ``BROADCAST_LIMIT_BYTES``."""
+    return F.sum(F.octet_length(F.struct(*columns).cast("string")))
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a lookup table once, measure it, and mark it for broadcast only if it is within the limit.
 
     A larger table comes back unmarked, so joins against it shuffle.
     """
     size = Observation()
-    rows = checkpointed(rows.observe(size, F.expr("sum(octet_length(CAST(struct(*) AS STRING))) AS bytes")))
+    rows = checkpointed(rows.observe(size, text_bytes(rows.columns).alias("bytes")))
     return F.broadcast(rows) if (size.get["bytes"] or 0) <= limit_bytes else rows
 
 

@@ -115,7 +115,7 @@ def bind_columns(
         "file_name",
         "header_id",
         F.size("header").alias("width"),
-        *(place.alias(f"{name}_place") for name, place in places.items()),
+        *((place - 1).alias(f"{name}_index") for name, place in places.items()),
     )
     records = lines.filter("line != ''").withColumn("fields", split_fields("line"))
     return (
@@ -124,7 +124,7 @@ def bind_columns(
         .select(
             F.col("line_id").alias("row_id"),
             *(name for name in lines.columns if name not in ("line_id", "line")),
-            *(field_value("fields", f"{name}_place", absent).alias(name) for name in places),
+            *(field_value("fields", f"{name}_index", absent).alias(name) for name in places),
             F.expr("size(fields) > width").alias("has_surplus"),
         )
     )

@@ -6,8 +6,10 @@ adds the next manifest in one step. A job that stops earlier leaves only folders
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping
+from copy import deepcopy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 from wardledger.session import local_table, run_together
 from wardledger.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 LOAD_ID = "load_id"
 _MANIFESTS = "_manifests"
 
@@ -25,21 +29,27 @@ def _new_load_id() -> str:
     return f"w{uuid.uuid4().hex}"
 
 
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
 class Snapshot:
-    """The tables as they were last published. Later changes to the store do not show here.
+    """The tables as of one publish, by default the last. Later changes to the store do not show here.
 
     ``state`` is a small JSON object in which jobs note their progress; it is published with the tables.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder):
+    def __init__(self, spark: SparkSession, root: Folder, version: int | None = None):
         self.spark = spark
         self._root = root
-        manifests = root.entries(_MANIFESTS)
-        self._published = root.read_text(f"{_MANIFESTS}/{manifests[-1].name}") if manifests else "{}"
+        latest = max((int(entry.name.removesuffix(".json")) for entry in root.entries(_MANIFESTS)), default=0)
+        if version is not None and not 1 <= version <= latest:
+            raise LookupError(f"{root.path} has no version {version}; its latest is {latest}.")
+        self._published = root.read_text(_manifest_name(version or latest)) if latest else "{}"
         manifest = json.loads(self._published)
         self.version: int = manifest.get("version", 0)
         self.state: dict = manifest.get("state", {})
@@ -64,6 +74,8 @@ class Snapshot:
 
     def read(self, table: str, folders: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those in the given folders. Filters on its partition column skip folders."""
+        if table not in self._tables:
+            raise LookupError(f"{self._root.path} has no table {table}; it has: {', '.join(self._tables) or 'none'}.")
         schema, location = self.schema(table), self.location(table)
         paths = [f"{location}/{name}" for name in (self.folders(table) if folders is None else folders)]
         if not paths:
@@ -85,6 +97,10 @@ class Draft(Snapshot):
         """Take a table out of the store. Its files stay, for readers of earlier snapshots."""
         self._tables.pop(table, None)
 
+    def revert_tables(self, earlier: Snapshot) -> None:
+        """Give the store the tables of one of its earlier snapshots."""
+        self._tables = deepcopy(earlier._tables)
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole of the table, which is created if absent."""
         self.point(table, self._write(table, rows, partition_by))
@@ -103,48 +119,59 @@ class Draft(Snapshot):
         """Add ``rows`` and retire the partitions named in ``values``: by default, those that ``rows`` has."""
         written = self._write(table, rows, partition_by)
         self.drop_partitions(table, set(map(_partition_value, written)) if values is None else values)
-        self.point(table, self.folders(table) + written)
+        self.attach(table, written)
 
     def drop_partitions(self, table: str, values: Collection[str]) -> None:
         """Take the partitions with the given values, as folder names spell them, out of the table."""
         self.point(table, [folder for folder in self.folders(table) if _partition_value(folder) not in values])
 
-    def write_aside(self, table: str, rows: DataFrame, by: str) -> dict[str, str]:
-        """Write one folder per value of a column in a single pass, and return the folder of each value.
+    def write_aside(self, table: str, rows: DataFrame, by: str) -> dict[str, list[str]]:
+        """Write the rows of each value of a column apart, in a single pass, and return each value's folders.
 
         The table does not change; this or a later draft can ``point`` it at any of the folders.
         """
-        load_id = f"{_new_load_id()}-"
-        tagged = rows.to(self.schema(table)).withColumn(LOAD_ID, F.concat(F.lit(load_id), by))
-        tagged.write.parquet(self.location(table), mode="append", partitionBy=LOAD_ID)
+        load_id, schema, partition_by = f"{_new_load_id()}-", self.schema(table), self.partition_column(table)
+        tagged = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in schema),
+            F.concat(F.lit(load_id), by).alias(LOAD_ID),
+        )
+        levels = [LOAD_ID, partition_by] if partition_by else [LOAD_ID]
+        tagged.write.parquet(self.location(table), mode="append", partitionBy=levels)
         prefix = f"{LOAD_ID}={load_id}"
-        names = (entry.name for entry in self._root.entries(table))
-        return {name.removeprefix(prefix): name for name in names if name.startswith(prefix)}
+        written = (entry.name for entry in self._root.entries(table) if entry.name.startswith(prefix))
+        return {folder.removeprefix(prefix): self._leaf_folders(table, folder) for folder in written}
 
     def point(self, table: str, folders: Iterable[str]) -> None:
         """Make the given folders, already written, the whole of the table."""
         self._tables[table]["folders"] = list(folders)
 
+    def attach(self, table: str, folders: Iterable[str]) -> None:
+        """Add the given folders, already written, to the table."""
+        self.point(table, [*self.folders(table), *folders])
+
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         self.create(table, rows.schema, partition_by)
-        partition_by = self.partition_column(table)
-        folder = f"{LOAD_ID}={_new_load_id()}"
-        rows.select(self.schema(table).names).to(self.schema(table)).write.parquet(
-            f"{self.location(table)}/{folder}", partitionBy=partition_by
-        )
-        if partition_by is None:
+        schema, folder = self.schema(table), f"{LOAD_ID}={_new_load_id()}"
+        writer = rows.select(schema.names).to(schema).write
+        writer.parquet(f"{self.location(table)}/{folder}", partitionBy=self.partition_column(table))
+        return self._leaf_folders(table, folder)
+
+    def _leaf_folders(self, table: str, folder: str) -> list[str]:
+        if self.partition_column(table) is None:
             return [folder]
         return [f"{folder}/{entry.name}" for entry in self._root.entries(f"{table}/{folder}")]
 
     def _manifest(self, version: int) -> str:
         return json.dumps({"version": version, "state": self.state, "tables": self._tables})
 
-    def _save(self) -> None:
+    def save(self) -> None:
+        """Write the next manifest, unless nothing has changed. Jobs call ``Store.publish``."""
         if self._manifest(self.version) != self._published:
             manifest = self._manifest(self.version + 1)
             self._root.make(_MANIFESTS)
-            self._root.create_text(f"{_MANIFESTS}/{self.version + 1:010d}.json", manifest)
+            self._root.create_text(_manifest_name(self.version + 1), manifest)
             self.version, self._published = self.version + 1, manifest
+            log.info("Published version %d of %s", self.version, self._root.path)
 
 
 class Store:
@@ -155,14 +182,16 @@ class Store:
         self._root = Folder(spark, path)
         self.path = self._root.path
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._root)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as last published, or as the publish with that number left them."""
+        return Snapshot(self.spark, self._root, version)
 
     def read(self, table: str) -> DataFrame:
         """One published table. To read several as of the same moment, take a ``snapshot``."""
         return self.snapshot().read(table)
 
     def draft(self) -> Draft:
+        """Begin a change from the last published state."""
         return Draft(self.spark, self._root)
 
     def publish(self, draft: Draft) -> None:
@@ -170,4 +199,4 @@ class Store:
 
         Raises FileExistsError if another writer has published since the draft was begun.
         """
-        draft._save()
+        draft.save()

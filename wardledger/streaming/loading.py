@@ -6,9 +6,10 @@ from wardledger import schema
 from wardledger.operators.files import with_delivery_time
 from wardledger.operators.gates import list_batches, load_verdicts
 from wardledger.operators.returns import drop_totals
-from wardledger.plans.dimensions import prepare_merge
+from wardledger.plans.merging import prepare_merge
+from wardledger.plans.progress import Progress
 from wardledger.plans.staging import Delivery
-from wardledger.plans.warehouse import Progress, Warehouse
+from wardledger.plans.warehouse import Warehouse
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table, watch_csv_names
 
@@ -28,16 +29,19 @@ def stage_arrivals(spark: SparkSession, folder: str) -> StreamJob:
     return StreamJob("stage_arrivals", watch_csv_names(spark, folder), apply, [history])
 
 
-def merge_arrivals(rows: DataFrame, listing: DataFrame, warehouse: Warehouse) -> StreamJob:
+def merge_arrivals(rows: DataFrame, warehouse: Warehouse, listing: DataFrame | None = None) -> StreamJob:
     """Merge a stream of whole monthly files into both dimensions.
 
-    Files that arrive together are taken in the order that ``listing`` says they were delivered. A file
-    that comes after a later month is refused and logged, and is not tried again.
+    Files that arrive together are taken in the order that ``listing`` says they were delivered, or else by
+    name. A file that comes after a later month is refused and logged, and is not tried again.
     """
 
     def apply(draft: Draft, files: DataFrame) -> None:
-        verdicts = with_delivery_time(load_verdicts(files, compare=warehouse.rules.compare), listing)
-        batches = list_batches(verdicts, "file_name", "delivered_at")
+        verdicts = load_verdicts(files, compare=warehouse.rules.compare)
+        if listing is None:
+            batches = list_batches(verdicts, "file_name")
+        else:
+            batches = list_batches(with_delivery_time(verdicts, listing), "file_name", "delivered_at")
         prepare_merge(warehouse, draft, drop_totals(files), "file_name", batches)
 
     return StreamJob("merge_arrivals", rows, apply)

@@ -59,14 +59,14 @@ def track_keys(rows: DataFrame) -> StreamJob:
             .groupBy("org_code")
             .agg(
                 F.expr("max(struct(last_file, org_name, parent_org)) AS latest"),
-                F.expr("sort_array(flatten(collect_list(history))) AS history"),
+                F.expr("sort_array(array_distinct(flatten(collect_list(history)))) AS history"),
             )
             .selectExpr(
                 "org_code",
                 "latest.*",
                 "history",
                 "size(history) AS file_count",
-                "size(filter(history, (seen, i) -> seen.identity != get(history, i - 1).identity)) AS identity_changes",
+                "size(filter(history, (now, i) -> now.identity != get(history, i - 1).identity)) AS identity_changes",
             )
         )
         draft.replace(KEY_RECORDS.name, records)
@@ -110,7 +110,9 @@ def total_by_parent(rows: DataFrame) -> StreamJob:
     def apply(draft: Draft, files: DataFrame) -> None:
         draft.replace_partitions(PARENT_TOTALS.name, parent_month_totals(files), PARENT_TOTALS.partition_by)
 
-    needed = rows.select("row_id", "file_name", "period", "org_code", "parent_org", *ATTENDANCE_COLUMNS, *BREACH_COLUMNS)
+    needed = rows.select(
+        "row_id", "file_name", "period", "org_code", "parent_org", *ATTENDANCE_COLUMNS, *BREACH_COLUMNS
+    )
     return StreamJob("total_by_parent", needed, apply, [PARENT_TOTALS])
 
 

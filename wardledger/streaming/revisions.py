@@ -41,7 +41,12 @@ def _upserting(name: str, changed_groups: DataFrame, table: Table, keys: Sequenc
 def keep_latest_revisions(revisions: DataFrame) -> StreamJob:
     """Keep the winning revision of each month and code, and how many revisions it has had."""
     messages = usable_revisions(revisions).select(
-        *RETURN_KEY, "revised_at", "revision_id", "org_name", attendances().alias("attendances"), breaches().alias("breaches")
+        *RETURN_KEY,
+        "revised_at",
+        "revision_id",
+        "org_name",
+        attendances().alias("attendances"),
+        breaches().alias("breaches"),
     )
     winners = (
         messages.dropDuplicates(["revision_id"])
