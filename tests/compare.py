@@ -1,11 +1,17 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
+from wardledger.queries.statements import complete_statement
 from wardledger.sources.tables import TABLE_SCHEMAS
 
 
@@ -23,6 +29,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows, as often each, in any order."""
     got, wanted = (
@@ -44,6 +57,12 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def exact_figures(query: str, data_dir: str) -> pd.DataFrame:
+    """The result of a DuckDB query that may read ``monthly``, the rows of the files, and ``returns``."""
+    columns, rows = run_sql(complete_statement(f"-- uses: returns\n{query}"), data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result equals the statement's. A statement may leave out ``provider_key``, which SQL cannot know."""
     columns, expected = run_sql(statement, data_dir)
@@ -51,3 +70,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         result = result.drop("provider_key")
     assert result.columns == columns
     assert_rows(result, expected)
+
+
+@contextmanager
+def started(check: Callable[..., None], request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
+    """Start ``check`` for the parameters of every selected test that uses the requesting fixture.
+
+    On small tables a query mostly waits for its planning, so running several at once saves minutes.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [tuple(test.callspec.params.values()) for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(check, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -65,5 +65,6 @@ def peer_groups(rows: DataFrame, groups: int = 6, seed: int = 1) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*profiles.columns[1:])))
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=5e-3, predictionCol="peer_group").fit(points)
+    # The default solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=50, tol=5e-3, solver="row", predictionCol="peer_group").fit(points)
     return model.transform(points).drop("features")

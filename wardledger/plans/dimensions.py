@@ -91,6 +91,8 @@ def apply_batches(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:
     The latest month may come again: unchanged it does nothing, corrected it opens further versions.
     """
     draft, batches = warehouse.draft(), pending_batches(warehouse, rows)
+    # A new warehouse gets its empty tables even if there is nothing to apply.
+    warehouse.publish(draft)
     for _ in prepare_each(warehouse, draft, rows, "batch_id", batches):
         warehouse.publish(draft)
     return batches

@@ -11,20 +11,19 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 _USES = re.compile(r"\A-- uses: (.*)\n")
 
 
-def _body(path: Path, shared: dict[str, str]) -> str:
-    """The file's text, after adding what it uses to ``shared`` in an order that defines before use."""
-    text = path.read_text(encoding="utf-8")
+def _body(text: str, shared: dict[str, str]) -> str:
+    """The text itself, after adding what it uses to ``shared`` in an order that defines before use."""
     uses = _USES.match(text)
     for name in uses[1].split(", ") if uses else []:
         if name not in shared:
-            shared[name] = _body(SQL_FOLDER / "shared" / f"{name}.sql", shared)
+            shared[name] = _body((SQL_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8"), shared)
     return _USES.sub("", text).strip()
 
 
-def read_statement(path: Path) -> str:
-    """One complete statement from a SQL file."""
+def complete_statement(text: str) -> str:
+    """The statement with the shared expressions that it uses written out."""
     shared: dict[str, str] = {}
-    body = _body(path, shared)
+    body = _body(text, shared)
     if not shared:
         return body
     return "WITH RECURSIVE\n" + ",\n".join(shared.values()) + f"\nSELECT * FROM (\n{body}\n)"
@@ -32,4 +31,4 @@ def read_statement(path: Path) -> str:
 
 def read_statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """The statements of a folder, by the name of their query."""
-    return {path.stem: read_statement(path) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: complete_statement(path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.sql"))}
