@@ -7,19 +7,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.builders import settings
+from tests.compare import assert_rows, plan_of, rows_of
 from wardledger.operators import graph, groups, similarity
 from wardledger.session import local_table
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def skewed(spark):
-    """Rows of which one group holds a third and the null group another."""
-    return spark.range(-3000, 3000).selectExpr(
-        "id * 37 AS id",
-        "CASE pmod(id, 3) WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE CAST(pmod(id, 101) AS STRING) END AS team",
-        "nullifzero(pmod(hash(id), 50)) AS score",
-    )
+    """Rows with unevenly spaced ids, of which one group holds a third and the null group another."""
+    # Spark would otherwise put so few rows into a single partition.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield spark.range(-3000, 3000).selectExpr(
+            "id * id * id AS id",
+            "CASE pmod(id, 3) WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE CAST(pmod(id, 101) AS STRING) END AS team",
+            "nullifzero(pmod(hash(id), 50)) AS score",
+        )
 
 
 def test_salt_scatters_a_hot_group_evenly(skewed):
@@ -37,7 +40,9 @@ def test_group_totals_equal_a_window(skewed):
 
 def test_places_and_ranks_equal_a_window(skewed):
     team = Window.partitionBy("team")
-    placed = groups.with_place(skewed, ["team"], groups.id_cell("id"), "id")
+    ranged = groups.with_range_no(skewed, "team", "id")
+    assert ranged.filter("team = 'hot'").select("range_no").distinct().count() > 1
+    placed = groups.with_place(ranged, ["team"], F.col("range_no"), "id")
     assert_rows(
         placed.select("id", "place", "group_size"),
         skewed.select("id", F.row_number().over(team.orderBy("id")), F.count("*").over(team)),
@@ -61,6 +66,14 @@ def test_the_lowest_id_of_a_group_wins_even_with_a_null_value(spark, kind):
     assert_rows(first.selectExpr("team", "id", "CAST(x AS INT)"), [("a", 1, None), (None, 3, 7)])
 
 
+@pytest.mark.parametrize("max_hot_keys", [0, groups.MAX_HOT_KEYS])
+def test_hot_keys_are_thinned_before_the_shuffle_by_key_and_lose_no_step(skewed, max_hot_keys):
+    rows = skewed.withColumn("step", F.pmod(F.hash("id"), F.lit(7)))
+    firsts = groups.first_per_step(rows, "team", "step", "id", max_hot_keys)
+    assert "row_number(), 1, Partial" in plan_of(firsts)
+    assert_rows(firsts, rows.groupBy("team", "step").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*"))
+
+
 def test_links_are_followed_to_the_end_of_a_long_chain(spark):
     links = [(node, node + 1) for node in range(70)] + [(100, 69), (101, 102)]
     followed = graph.follow_links(local_table(spark, links, "node INT, target INT"))

@@ -29,7 +29,7 @@ def operators(plan_text):
         ("conform_snapshot", 0),
         ("period_census", 1),
         ("measure_consistency_check", 1),
-        ("keys_retained", 2),
+        ("keys_retained", 1),
         ("attendance_outliers", 2),
         ("rolling_year_activity", 2),
         ("department_type_summary", 2),
@@ -43,7 +43,7 @@ def test_shuffles_are_few_and_no_row_passes_through_python(plan, name, shuffles)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(found))
 
 
-@pytest.mark.parametrize("name", ["keys_retained", "rolling_year_activity", "like_for_like_growth"])
+@pytest.mark.parametrize("name", ["dedupe_keep_first", "rolling_year_activity", "like_for_like_growth"])
 def test_repeats_of_a_code_are_dropped_before_the_first_shuffle(plan, name):
     found = operators(plan(name))
     assert found[found.index("Exchange") - 1] in ("HashAggregate", "WindowGroupLimit")

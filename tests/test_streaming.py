@@ -86,10 +86,12 @@ def test_good_files_are_staged_once_and_bad_ones_are_logged(spark, warehouse, in
     (inbox / "2025-02 (1).csv").write_text("Period\n")
     (inbox / "notes.txt").write_text("Period\n")
     job.catch_up(warehouse)
+    (inbox / "2025-04.csv").touch()
     job.catch_up(warehouse)
 
     assert_rows(warehouse.read(loading.STAGED_HISTORY).groupBy("report_month").count(), [(label(1), 10), (label(3), 8)])
-    assert_rows(warehouse.load_log().select("source", "verdict"), [("2025-02 (1).csv", "totals_rows")])
+    refusals = [("2025-02 (1).csv", "totals_rows"), ("2025-04.csv", "no_period_column")]
+    assert_rows(warehouse.load_log().select("source", "verdict"), refusals)
 
 
 def test_the_dimension_follows_the_files_and_refuses_a_late_one(files, warehouse):

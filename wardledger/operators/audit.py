@@ -4,7 +4,7 @@ The audit shares no rules with the dimension, on purpose. Codes compare exactly,
 row's *identity* is its normalized name and parent. Time is counted in files, so a "month" in a report is
 a file name. A repeated code is no error: its first row counts.
 
-All pairs of files are compared at once, by looking along each code's own timeline. Only the few rows that
+All pairs of files are compared in one shuffle, by looking along each code's own timeline. Only the few rows that
 changed go on to be matched by identity.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.text import differs, first_match, normalized
 from wardledger.operators.files import number_files
-from wardledger.operators.groups import first_in_group, id_cell, with_group_totals, with_place
+from wardledger.operators.groups import first_in_group, first_per_step, with_group_totals, with_place, with_range_no
 from wardledger.schema import PROVIDER_COLUMNS
 from wardledger.session import checkpointed
 
@@ -49,9 +49,9 @@ def with_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"name_key": normalized("org_name"), "parent_key": normalized("parent_org")})
 
 
-def keep_first(rows: DataFrame, file: str = "file_name") -> DataFrame:
+def keep_first(rows: DataFrame) -> DataFrame:
     """The first row of each exact code in each file."""
-    return first_in_group(rows, ["org_code", file], "row_id")
+    return first_in_group(rows, ["org_code", "file_name"], "row_id")
 
 
 class KeyAudit:
@@ -71,7 +71,7 @@ class KeyAudit:
         """One row per file and code, beside the code's next sighting (``next_no``, name and parent)."""
         numbered = self._rows.join(self.files.select("file_name", "file_no"), "file_name").drop("file_name")
         sightings = Window.partitionBy("org_code").orderBy("file_no")
-        linked = keep_first(numbered, "file_no").select(
+        linked = first_per_step(numbered, "org_code", "file_no", "row_id").select(
             "*",
             F.lag("file_no").over(sightings).alias("previous_no"),
             F.lead("file_no").over(sightings).alias("next_no"),
@@ -279,7 +279,8 @@ class KeyAudit:
 
 def place_within_identity(movements: DataFrame) -> DataFrame:
     """Add each movement's ``place``, in file order, on its side of its identity and pair."""
-    return with_place(movements, [*_IDENTITY_IN_PAIR, "is_gone"], id_cell("row_id"), "row_id")
+    side = [*_IDENTITY_IN_PAIR, "is_gone"]
+    return with_place(with_range_no(movements, *side, "row_id"), side, F.col("range_no"), "row_id")
 
 
 def _pair_by_place(sides: DataFrame, status: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.months import file_month, file_stem, month_gap
-from wardledger.operators.groups import id_cell, with_place
 from wardledger.session import broadcast_if_small
 from wardledger.sources.csv_files import CSV_SUFFIX
 
@@ -26,12 +25,6 @@ def number_files(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(numbered)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not empty, with ``row_no``: 0 for a file's header, then 1 and up for its rows."""
-    placed = with_place(lines.filter("line != ''"), ["file_name"], id_cell("line_id"), "line_id")
-    return placed.select(*lines.columns, F.expr("place - 1 AS row_no"))
-
-
 def manifest(listing: DataFrame) -> DataFrame:
     """Each folder's CSV files in load order, with the months skipped before each and whether it came late.
 

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from wardledger.functions.text import ColumnOrName
+from wardledger.session import checkpointed
 
 Aggregate = Callable[[ColumnOrName], Column]
 
-# A cell of unique ids holds at most 2**14 rows.
-ID_CELL_BITS = 14
 _SALTS_PER_PARTITION = 4
 
+# A key is hot from about a thousand rows: when it shows this often in a probe of this share of the table.
+_PROBE_SHARE, _HOT_HITS = 1 / 64, 16
+# With more hot keys than this, all keys are treated as hot.
+MAX_HOT_KEYS = 1000
+
 
 def salt(rows: DataFrame, *spread_by: ColumnOrName) -> Column:
     """A number that scatters a group over all shuffle partitions. A retried task computes the same one."""
@@ -26,9 +30,12 @@ def salt(rows: DataFrame, *spread_by: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
 
 
-def id_cell(unique_id: ColumnOrName) -> Column:
-    """Cuts a run of unique ids into cells that keep its order."""
-    return F.shiftright(unique_id, ID_CELL_BITS)
+def with_range_no(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``range_no``, which cuts the ordered rows into runs of about equal size however their values are spread.
+
+    Spark picks the boundaries anew in every job, so the result is computed once and kept.
+    """
+    return checkpointed(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,6 +59,24 @@ def lowest_id_in_group(rows: DataFrame, keys: Sequence[str], unique_id: str) ->
     return rows.groupBy(*keys).agg(*(F.min_by(field.name, unique_id).alias(field.name) for field in values))
 
 
+def first_per_step(rows: DataFrame, key: str, step: str, unique_id: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The row with the lowest id for each ``key`` and ``step``, partitioned by key and sorted by step.
+
+    A window along each key then needs no shuffle or sort of its own. Hot keys lose their repeats beforehand, so
+    that no task receives all their rows. The probe that finds them picks only the route, never the result.
+    """
+    probed = rows.select(key).sample(_PROBE_SHARE, seed=1).groupBy(key).count()
+    hot_keys = [row[key] for row in probed.filter(F.col("count") >= _HOT_HITS).take(max_hot_keys + 1)]
+    if len(hot_keys) > max_hot_keys:
+        rows = first_in_group(rows, [key, step], unique_id)
+    elif hot_keys:
+        named_keys = [value for value in hot_keys if value is not None]
+        is_hot = F.nvl2(key, F.col(key).isin(named_keys), F.lit(None in hot_keys))
+        rows = rows.filter(~is_hot).unionByName(first_in_group(rows.filter(is_hot), [key, step], unique_id))
+    step_before = F.lag(step).over(Window.partitionBy(key).orderBy(step, unique_id))
+    return rows.withColumn("_is_repeat", F.equal_null(step, step_before)).filter("NOT _is_repeat").drop("_is_repeat")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, **totals: tuple[Aggregate, ColumnOrName]
 ) -> DataFrame:
@@ -100,12 +125,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], unique_id: str, *columns
     Only the first and last row of each cell look beyond their cell.
     """
     own = F.struct(unique_id, *columns)
-    cell = Window.partitionBy(*keys, id_cell(unique_id)).orderBy(unique_id)
-    linked = rows.withColumns({"previous": F.lag(own).over(cell), "_next_id": F.lead(unique_id).over(cell)})
+    cell = Window.partitionBy(*keys, "range_no").orderBy(unique_id)
+    neighbours = {"previous": F.lag(own).over(cell), "_next_id": F.lead(unique_id).over(cell)}
+    linked = with_range_no(rows, *keys, unique_id).withColumns(neighbours)
     cell_openers = (
         linked.filter("previous IS NULL OR _next_id IS NULL")
         .withColumn("_across", F.lag(own).over(Window.partitionBy(*keys).orderBy(unique_id)))
         .filter("previous IS NULL")
         .select(*rows.columns, F.col("_across").alias("previous"))
     )
-    return linked.filter("previous IS NOT NULL").drop("_next_id").unionByName(cell_openers)
+    return linked.filter("previous IS NOT NULL").drop("_next_id", "range_no").unionByName(cell_openers)

@@ -1,4 +1,7 @@
-"""The load's rules applied row by row, for finding and setting aside the rows that break them."""
+"""The load's rules applied row by row, for finding and setting aside the rows that break them.
+
+Both checks first find the few codes that are in trouble, by shuffling keys alone, and then look only at their rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +16,20 @@ from wardledger.session import broadcast_if_small
 _CODE_IN_FILE = ["code_key", "file_name"]
 
 
-def _repeated_codes(keyed: DataFrame) -> DataFrame:
-    """The codes on several rows of a file. Only keys are shuffled, and few codes repeat as a rule."""
-    codes = keyed.groupBy(_CODE_IN_FILE).agg(
-        F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id")
-    )
-    return broadcast_if_small(codes.filter("row_count > 1"))
+def _keyed_rows(rows: DataFrame) -> DataFrame:
+    return drop_totals(rows).withColumn("code_key", folded("org_code"))
 
 
 def grain_violations(rows: DataFrame) -> DataFrame:
     """The folded codes that repeat within a file. ``distinct_rows`` is 1 if the rows are plain copies."""
-    keyed = drop_totals(rows).withColumn("code_key", folded("org_code"))
-    described = [*_CODE_IN_FILE, "row_count", "first_row_id"]
-    contents = join_null_safe(keyed, _repeated_codes(keyed), _CODE_IN_FILE).select(*described, *FILE_COLUMNS)
+    keyed = _keyed_rows(rows)
+    codes = keyed.groupBy(_CODE_IN_FILE).agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
+    repeated = broadcast_if_small(codes.filter("row_count > 1"))
     return (
-        contents.distinct()
-        .groupBy(described)
+        join_null_safe(keyed, repeated, _CODE_IN_FILE)
+        .select(*repeated.columns, *FILE_COLUMNS)
+        .distinct()
+        .groupBy(repeated.columns)
         .agg(F.count("*").alias("distinct_rows"))
         .select("file_name", "code_key", "row_count", "distinct_rows", "first_row_id")
     )
@@ -39,13 +40,19 @@ def with_quarantine_reason(rows: DataFrame) -> DataFrame:
 
     Of the otherwise clean rows of one code in one file, the first stays clean.
     """
-    faults = {
-        "wrong_period": ~F.equal_null(period_month("period") == file_month("file_name"), F.lit(True)),
-        "null_code": "org_code IS NULL",
-        "null_name": "org_name IS NULL",
-        "too_long": too_long(FILE_LENGTH_LIMITS),
-    }
-    checked = drop_totals(rows).withColumns({"code_key": folded("org_code"), "fault": first_match(faults)})
-    repeated = _repeated_codes(checked.filter("fault IS NULL"))
-    reason = F.coalesce("fault", first_match({"repeated_code": "row_id > first_row_id"}))
-    return checked.join(repeated, _CODE_IN_FILE, "left").select(*rows.columns, reason.alias("reason"))
+    fault = first_match(
+        {
+            "wrong_period": ~F.equal_null(period_month("period") == file_month("file_name"), F.lit(True)),
+            "null_code": "org_code IS NULL",
+            "null_name": "org_name IS NULL",
+            "too_long": too_long(FILE_LENGTH_LIMITS),
+        }
+    )
+    keyed = _keyed_rows(rows)
+    codes = keyed.groupBy(_CODE_IN_FILE).agg(
+        F.count("*").alias("row_count"), F.min(F.when(fault.isNull(), F.col("row_id"))).alias("clean_id")
+    )
+    troubled = broadcast_if_small(codes.filter("row_count > 1 OR clean_id IS NULL"))
+    is_set_aside = F.expr("row_count IS NOT NULL AND row_id IS DISTINCT FROM clean_id")
+    reason = F.when(is_set_aside, F.coalesce(fault, F.lit("repeated_code")))
+    return join_null_safe(keyed, troubled, _CODE_IN_FILE, "left").select(*rows.columns, reason.alias("reason"))

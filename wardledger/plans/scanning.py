@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.audit import IDENTITY, keep_first, with_identity
-from wardledger.operators.files import number_files, number_lines
+from wardledger.operators.files import number_files
 from wardledger.operators.headers import auditable_files, conformed_rows
 from wardledger.schema import FILE_COLUMNS, FILE_ROWS
-from wardledger.sources.csv_files import file_rows, read_headers, read_lines
+from wardledger.sources.csv_files import file_rows, number_lines, read_headers, read_lines
 
 
 def scan_monthly_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from wardledger.operators.calendar import by_calendar_month, months_earlier
 from wardledger.operators.groups import salt, with_place
 from wardledger.operators.returns import provider_returns
 from wardledger.schema import DEPARTMENT_TYPES
+from wardledger.session import checkpointed
 
 # A parent's providers are ranked in this many bands of performance, each of which may have its own task.
 _RANKING_BANDS = 512
@@ -121,14 +122,11 @@ def league_table(rows: DataFrame) -> DataFrame:
 def longest_waits(rows: DataFrame, places: int = 10) -> DataFrame:
     """Each month's providers with the most waits of over twelve hours, and their share of all such waits."""
     returns = provider_returns(rows, "org_name", "parent_org", long_waits=count_value("wait_12h_plus"))
+    waiting = checkpointed(returns.filter("long_waits > 0"))
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("long_waits"), "org_code"))
     # Spark applies this limit inside every task before the shuffle, so no task receives a whole month.
-    leaders = returns.filter("long_waits > 0").withColumn("place", place).filter(F.col("place") <= places)
-    totals = (
-        provider_returns(rows, long_waits=count_value("wait_12h_plus"))
-        .groupBy("month_start")
-        .agg(F.sum("long_waits").alias("all_waits"))
-    )
+    leaders = waiting.withColumn("place", place).filter(F.col("place") <= places)
+    totals = waiting.groupBy("month_start").agg(F.sum("long_waits").alias("all_waits"))
     return leaders.join(totals, "month_start").selectExpr(
         "month_start",
         "place",

@@ -1,15 +1,15 @@
 """Folders of CSV files whose headers differ from file to file.
 
 A folder is first read as *lines*: ``line_id``, ``file_name`` and ``line``, where ``line_id`` rises in
-file order. Large files are split across tasks. Each file's header then decides which field feeds which
-column, so any number of layouts is read in one scan and without a shuffle. All values stay text.
+file order. Each file's header then decides which field feeds which column, so any number of layouts is read
+in one scan and without a shuffle. All values stay text.
 """
 
 import re
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.fields import field_value, split_fields
@@ -34,9 +34,16 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     return names
 
 
+def list_empty_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folder's CSV files that have no bytes."""
+    files = Folder(spark, folder)
+    return [name for name, _ in files.entries() if name.endswith(CSV_SUFFIX) and files.is_empty_file(name)]
+
+
 def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
     """The lines of the named CSV files of a folder, or of all of them.
 
+    A large file is read in splits, told apart by ``split_id``; the lines of one split have consecutive ids.
     A file too large to ship whole may come as a folder of the same name that holds its pieces,
     ``part-00000``, ``part-00001`` and so on, with the header in the first only.
     """
@@ -46,7 +53,8 @@ def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None =
         raise FileNotFoundError(f"{folder} lacks {', '.join(sorted(missing))}")
 
     # One empty line per file keeps a file without content visible to the checks.
-    scans = [local_table(spark, [(-1, entry.name, "") for entry in entries], CSV_LINES).coalesce(1)]
+    placeholders = local_table(spark, [(-1, entry.name, "") for entry in entries], CSV_LINES)
+    scans = [placeholders.withColumn("split_id", F.col("line_id")).coalesce(1)]
     for in_pieces in (False, True):
         if paths := [f"{folder}/{entry.name}" for entry in entries if entry.is_folder == in_pieces]:
             scans.append(_scan(spark, paths, in_pieces))
@@ -63,21 +71,34 @@ def _with_fixed_splits(scan: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, paths: list[str], in_pieces: bool) -> DataFrame:
-    # A task reads fewer lines than a split has bytes, so the ids of one split stay below the next split's.
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK)
-    line_id = F.col("_metadata.file_block_start") + place
-    encoded_name = F.col("_metadata.file_name")
+    split_id, encoded_name = F.col("_metadata.file_block_start"), F.col("_metadata.file_name")
     if in_pieces:
         piece = F.regexp_extract(encoded_name, r"\Apart-([0-9]+)", 1).cast("long")
-        line_id += F.shiftleft(piece, _PIECE_BITS)
+        split_id += F.shiftleft(piece, _PIECE_BITS)
         encoded_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
     literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-    return spark.read.text(literal_paths, lineSep="\n").select(
-        line_id.alias("line_id"),
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.rtrim("value", F.lit("\r")).alias("line"),
+        split_id.alias("split_id"),
     )
+    # A task reads fewer lines than a split has bytes, so the ids of one split stay below the next split's.
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK)
+    return lines.filter("line != ''").withColumn("line_id", F.col("split_id") + place)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``row_no`` to the result of ``read_lines``: 0 for a file's header, then 1 and up for its rows.
+
+    Only the size of each split is shuffled, not the lines.
+    """
+    lines = lines.filter("line != ''")
+    splits = lines.groupBy("file_name", "split_id").agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
+    last_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_id")) - 1
+    shifts = splits.select("file_name", "split_id", (last_no - F.col("last_id")).alias("shift"))
+    numbered = lines.join(broadcast_if_small(shifts), ["file_name", "split_id"])
+    return numbered.selectExpr(*lines.columns, "line_id + shift AS row_no")
 
 
 def read_headers(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or a subfolder."""
+
     name: str
     is_folder: bool
 
@@ -31,6 +33,10 @@ class Folder:
         found = (Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
+    def is_empty_file(self, name: str) -> bool:
+        status = self._system.getFileStatus(self._at(name))
+        return status.isFile() and status.getLen() == 0
+
     def make(self, subfolder: str = "") -> None:
         """Create the folder, or one below it, unless it exists."""
         self._system.mkdirs(self._at(subfolder))

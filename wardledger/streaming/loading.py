@@ -10,6 +10,7 @@ from wardledger.plans.merging import prepare_merge
 from wardledger.plans.progress import Progress
 from wardledger.plans.staging import Delivery
 from wardledger.plans.warehouse import Warehouse
+from wardledger.sources.csv_files import list_empty_csv_files
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table, watch_csv_names
 
@@ -20,7 +21,9 @@ def stage_arrivals(spark: SparkSession, folder: str) -> StreamJob:
     """Validate each CSV file that lands in a folder. Good months are kept, and refusals are logged."""
 
     def apply(draft: Draft, arrivals: DataFrame) -> None:
-        delivery = Delivery(spark, folder, [row.file_name for row in arrivals.distinct().collect()])
+        names = {row.file_name for row in arrivals.distinct().collect()}
+        # Spark passes over files of no bytes, but their senders should hear of the refusal too.
+        delivery = Delivery(spark, folder, names | set(list_empty_csv_files(spark, folder)))
         for file in delivery.refused:
             Progress(draft).record_refusal(file)
         draft.replace_partitions(STAGED_HISTORY, delivery.staged_rows(delivery.passed), "report_month")

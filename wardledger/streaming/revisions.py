@@ -1,7 +1,7 @@
 """Running figures from the correction feed, which repeats and reorders its messages.
 
 No message may be dropped for being late, so there is no watermark and Spark's state grows with the feed.
-For a large feed, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+It holds one id per message and one row per group, on the executors' disks.
 """
 
 from collections.abc import Sequence

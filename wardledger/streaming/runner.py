@@ -13,6 +13,9 @@ from wardledger.sources.csv_files import CSV_SUFFIX
 from wardledger.sources.filesystem import Folder
 from wardledger.sources.store import Draft, Store
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that land in or below a folder.
@@ -38,7 +41,16 @@ def watch_csv_names(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(name.alias("file_name")).filter(F.col("file_name").endswith(CSV_SUFFIX))
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB for stream state unless the session names a provider. Spark's default holds it all in memory."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+
+
 class Table(NamedTuple):
+    """A table that a job creates, empty, before its first micro-batch."""
+
     name: str
     schema: StructType | str
     partition_by: str | None = None
@@ -76,6 +88,7 @@ class StreamJob:
             applied[self.name] = batch_id
             store.publish(draft)
 
+        _keep_state_on_disk(store.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
