@@ -7,6 +7,7 @@ import pytest
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from wardledger.plans.warehouse import Warehouse
 from wardledger.session import build_session
+from wardledger.sources.database import trial_database
 from wardledger.sources.store import Store
 
 
@@ -48,6 +49,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as database:
+        yield database
+
+
 @pytest.fixture
 def inbox(tmp_path):
     folder = tmp_path / "inbox"

@@ -4,11 +4,11 @@ import csv
 
 import pytest
 
-from tests.builders import HALF_YEAR, HALF_YEAR_HISTORY, SPAN, half_year, write_files
+from tests.builders import HALF_YEAR, HALF_YEAR_HISTORY, SPAN, dimension_of, half_year, write_files
 from tests.compare import assert_rows
 from wardledger.cli import DONE, REFUSED, UNUSABLE, main
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS
-from wardledger.sources.database import URL_SETTING, Database
+from wardledger.sources.database import URL_SETTING
 from wardledger.streaming.monitoring import ABSENCE_ALERTS
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -18,7 +18,7 @@ def run(*words):
     return main([str(word) for word in words])
 
 
-def test_the_monthly_routine(spark, warehouse, inbox, monkeypatch):
+def test_the_monthly_routine(spark, warehouse, inbox, database, monkeypatch):
     write_files(inbox, half_year(1, 2))
     assert run("set-up", warehouse.path) == DONE
     assert run("merge", warehouse.path) == REFUSED
@@ -26,10 +26,18 @@ def test_the_monthly_routine(spark, warehouse, inbox, monkeypatch):
     assert run("merge", warehouse.path, "--facts") == DONE
     assert [warehouse.read(table).count() for table in (DIM_DATE, DIM_PROVIDER, FACTS)] == [1, 10, 10]
 
-    database = Database.in_process(spark, "command_tests")
     monkeypatch.setenv(URL_SETTING, database.url)
-    assert run("export-staging", warehouse.path) == DONE
-    assert database.row_count(spark, "staging_monthly") == 10
+    assert run("export", warehouse.path, DIM_PROVIDER) == DONE
+    assert database.row_count(spark, DIM_PROVIDER) == 10
+
+
+def test_taking_over_a_dimension_from_a_database(spark, warehouse, database, monkeypatch):
+    providers = dimension_of(spark, HALF_YEAR_HISTORY)
+    legacy = providers.withColumn("provider_key", providers.provider_key.cast("int"))
+    database.replace_table("legacy", legacy.toDF(*map(str.upper, legacy.columns)))
+    monkeypatch.setenv(URL_SETTING, database.url)
+    assert run("import-providers", warehouse.path, "legacy", "--jdbc") == DONE
+    assert_rows(warehouse.read(DIM_PROVIDER), providers)
 
 
 def test_loading_a_folder_and_reading_the_log(warehouse, inbox, capsys):

@@ -110,6 +110,12 @@ def test_a_refused_month_counts_as_never_loaded_and_a_rerun_changes_nothing(ware
     assert warehouse.snapshot().version == version
 
 
+def test_a_folder_load_skips_a_month_that_was_merged_from_staging(warehouse, inbox):
+    merge_month(warehouse, 1, HALF_YEAR[1])
+    loaded = dimensions.load_folder(warehouse, write_files(inbox, half_year(1, 2)))
+    assert [file.source for file in loaded] == [file_name(2)]
+
+
 @pytest.mark.parametrize("stop_before", [2, 4, 7])
 def test_numbered_loads_end_the_same_wherever_the_stop_falls(spark, warehouse, stop_before):
     rows = batch_rows(spark, [(number, HALF_YEAR[number]) for number in (1, 2, 2, 3, 1, 4, 5, 6)])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.builders import HALF_YEAR, monthly_rows
+from tests.builders import HALF_YEAR, monthly_rows, settings
 from tests.compare import plan_of
 from wardledger.operators.scd2 import current_versions
 from wardledger.plans import dimensions
@@ -63,3 +63,10 @@ def test_scans_read_only_the_columns_needed_and_get_their_filters(plan):
 def test_reading_current_versions_skips_the_closed_history(spark, warehouse):
     dimensions.rebuild(warehouse, monthly_rows(spark, HALF_YEAR))
     assert re.search(r"PartitionFilters: \[.*is_current", plan_of(current_versions(warehouse.read(DIM_PROVIDER))))
+
+
+@pytest.mark.parametrize("name", ["staging_gate_report", "totals_reconciliation", "department_type_summary"])
+def test_the_code_for_wide_rows_is_small_enough_for_the_jvm_to_compile(spark, data_dirs, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(all_queries()[name](spark, data_dirs["small"]), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000

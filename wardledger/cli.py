@@ -17,7 +17,7 @@ from wardledger.operators.calendar import EXPIRY_GAP
 from wardledger.operators.gates import Batch
 from wardledger.operators.scd2 import MergeRules
 from wardledger.plans import dimensions, facts, publishing, scanning, staging, upkeep
-from wardledger.plans.warehouse import STAGING, Warehouse
+from wardledger.plans.warehouse import Warehouse
 from wardledger.queries.index import all_queries
 from wardledger.session import build_session
 from wardledger.sources.database import Database
@@ -57,6 +57,7 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a folder of input tables, each named <table>.parquet"},
     "--facts": {"action": "store_true", "help": "load the fact table too"},
+    "--jdbc": {"action": "store_true", "help": "take the table from the database that WARDLEDGER_JDBC_URL names"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'; by default stop once caught up"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new folder instead of showing its top"},
     "--csv": {"action": "store_true", "help": "write CSV files instead of Parquet"},
@@ -139,10 +140,14 @@ def rebuild(spark: SparkSession, args: Arguments) -> int:
     return _status(facts.backfill_facts(warehouse, rows).batches if args.facts else dimensions.rebuild(warehouse, rows))
 
 
-@_command("warehouse", "dimension")
+@_command("warehouse", "dimension", "--jdbc")
 def import_providers(spark: SparkSession, args: Arguments) -> None:
     """Start a warehouse from another's provider dimension, setting aside what breaks a constraint."""
-    upkeep.import_providers(_warehouse(spark, args), spark.read.schema(schema.DIM_PROVIDER).parquet(args.dimension))
+    if args.jdbc:
+        offered = Database.from_environment().read_by_key(spark, args.dimension, "provider_key")
+    else:
+        offered = spark.read.parquet(args.dimension)
+    upkeep.import_providers(_warehouse(spark, args), offered)
 
 
 @_command("warehouse")
@@ -169,10 +174,11 @@ def load_log(spark: SparkSession, args: Arguments) -> None:
     _hand_over(_warehouse(spark, args).load_log(), args)
 
 
-@_command("warehouse")
-def export_staging(spark: SparkSession, args: Arguments) -> None:
-    """Copy the staging table to the database that WARDLEDGER_JDBC_URL names."""
-    publishing.export_staging(_warehouse(spark, args).read(STAGING), Database.from_environment())
+@_command("store", "table")
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Replace the table of the same name in the database that WARDLEDGER_JDBC_URL names."""
+    landed = Database.from_environment().replace_table(args.table, Store(spark, args.store).read(args.table))
+    log.info("%s now holds %d rows", args.table, landed)
 
 
 @_command("store", "folder")
@@ -233,7 +239,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 @_command("store", "table", "--output", "--csv")
 def show(spark: SparkSession, args: Arguments) -> None:
-    """Show or export a stored table."""
+    """Show a stored table, or write it to files."""
     _hand_over(Store(spark, args.store).read(args.table), args)
 
 

@@ -46,7 +46,7 @@ def all_counts() -> Column:
 
 def filled_measures() -> Column:
     """How many measures of the row are not null, be they text or numbers."""
-    return F.expr(" + ".join(f"CAST(`{name}` IS NOT NULL AS INT)" for name in MEASURES))
+    return F.size(F.array_compact(F.array(*MEASURES)))
 
 
 def attendances() -> Column:

@@ -56,11 +56,11 @@ def merge_staged(warehouse: Warehouse) -> Batch:
 def load_folder(warehouse: Warehouse, folder: str) -> list[Batch]:
     """Take a folder's CSV files through staging into the dimensions, publishing month by month.
 
-    Files merged by an earlier run are not read again. Raises FileNotFoundError if the folder has no CSV file.
+    The files of months already merged are not read. Raises FileNotFoundError if the folder has no CSV file.
     """
     draft = warehouse.draft()
-    pending = set(list_csv_files(warehouse.spark, folder)) - Progress(draft).applied_sources()
-    delivery = Delivery(warehouse.spark, folder, pending)
+    merged = {month + CSV_SUFFIX for month in Progress(draft).merged_months()}
+    delivery = Delivery(warehouse.spark, folder, set(list_csv_files(warehouse.spark, folder)) - merged)
     written = draft.write_aside(STAGING, delivery.staged_rows(delivery.passed), by="report_month")
     staged = draft.read(STAGING, chain.from_iterable(written.values()))
     staged = staged.withColumn("file_name", F.concat("report_month", F.lit(CSV_SUFFIX)))

@@ -56,6 +56,10 @@ class Progress:
         """The files and loads that are merged, and so must not be merged again."""
         return {entry["source"] for entry in self.entries if entry["verdict"] == OK}
 
+    def merged_months(self) -> set[str]:
+        """The labels of the months that are merged, from whatever source."""
+        return {entry["report_month"] for entry in self.entries if entry["verdict"] == OK}
+
     def record_refusal(self, batch: Batch) -> None:
         """Log a refused batch, unless a rerun only refuses it again for the same reason."""
         log.warning("Refused %s: %s", batch.source, batch.verdict)

@@ -1,4 +1,6 @@
-"""Reading a whole folder of CSV files into one table, without validating it."""
+"""Reading the CSV files of a folder, all or those in ``names``, into one table without validating them."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ from wardledger.schema import FILE_COLUMNS, FILE_ROWS
 from wardledger.sources.csv_files import file_rows, number_lines, read_headers, read_lines
 
 
-def scan_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every CSV file as text, bound by header name and numbered in file order."""
-    lines = read_lines(spark, folder)
+def scan_monthly_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
+    """Every row of the files as text, bound by header name and numbered in file order."""
+    lines = read_lines(spark, folder, names)
     rows = file_rows(number_lines(lines), read_headers(lines))
     return rows.select("file_name", "row_no", *FILE_COLUMNS, "has_surplus")
 
@@ -23,9 +25,9 @@ def read_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     return file_rows(lines, read_headers(lines)).select(FILE_ROWS.names)
 
 
-def scan_series(spark: SparkSession, folder: str) -> DataFrame:
+def scan_series(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
     """The files as the audit sees them: numbered, with one row per code and its comparison keys."""
-    lines = read_lines(spark, folder)
+    lines = read_lines(spark, folder, names)
     files = auditable_files(read_headers(lines))
     series = with_identity(keep_first(conformed_rows(lines, files))).join(number_files(files), "file_name")
     return series.select(

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger import schema
 from wardledger.operators.calendar import absent_months, list_months
 from wardledger.operators.constraints import with_rejection_reason
 from wardledger.operators.versions import months_named, repair_spans, undo_month
@@ -26,7 +27,8 @@ def import_providers(warehouse: Warehouse, offered: DataFrame) -> None:
     draft = warehouse.draft()
     if Progress(draft).highest_key:
         raise ValueError(f"{warehouse.path} already has provider keys; import into a new warehouse.")
-    checked = with_rejection_reason(offered, warehouse.rules.compare)
+    typed = offered.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.DIM_PROVIDER))
+    checked = with_rejection_reason(typed, warehouse.rules.compare)
     draft.replace_all(
         {DIM_PROVIDER: checked.filter("reason IS NULL"), REJECTED_VERSIONS: checked.filter("reason IS NOT NULL")}
     )

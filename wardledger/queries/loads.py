@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from wardledger.queries.inputs import (
     published_versions,
     warehouse_tables,
 )
-from wardledger.sources.database import URL_SETTING, Database
+from wardledger.sources.database import URL_SETTING, Database, trial_database
 from wardledger.sources.tables import read_table
 
 
@@ -58,18 +59,15 @@ def provider_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider_columns(read_table(spark, data_dir, "staged_month"))
 
 
-def _database(spark: SparkSession) -> Database:
-    return Database.from_environment() if URL_SETTING in os.environ else Database.in_process(spark)
-
-
 def staging_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged month into a database twice, and profile what it then holds.
 
     The database is the one that the environment names, or else one inside this process.
     """
-    staged, database = read_table(spark, data_dir, "staged_month"), _database(spark)
-    database.replace_table(DATABASE_STAGING, staged)
-    return export_staging(staged, database)
+    staged = read_table(spark, data_dir, "staged_month")
+    with nullcontext(Database.from_environment()) if URL_SETTING in os.environ else trial_database(spark) as database:
+        database.replace_table(DATABASE_STAGING, staged)
+        return export_staging(staged, database)
 
 
 def transform_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # monotonically_increasing_id keeps a row's place within its task in the low 33 bits.
 _PLACE_IN_TASK = (1 << 33) - 1
+_PIECE_PREFIX = "part-"
 # The pieces of a file may be up to 2**44 bytes each.
 _PIECE_BITS = 44
 
@@ -70,16 +71,23 @@ def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
 
 
+def _decoded(name: Column) -> Column:
+    """A name from the scan's metadata without its percent escapes. Most have none, and skip the slow decoder."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 def _scan(spark: SparkSession, paths: list[str], in_pieces: bool) -> DataFrame:
     split_id, encoded_name = F.col("_metadata.file_block_start"), F.col("_metadata.file_name")
     if in_pieces:
-        piece = F.regexp_extract(encoded_name, r"\Apart-([0-9]+)", 1).cast("long")
-        split_id += F.shiftleft(piece, _PIECE_BITS)
+        after_prefix = F.substr(encoded_name, F.lit(len(_PIECE_PREFIX) + 1))
+        piece = F.substring_index(F.substring_index(after_prefix, "-", 1), ".", 1)
+        split_id += F.shiftleft(piece.cast("long"), _PIECE_BITS)
         encoded_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
     literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").select(
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _decoded(encoded_name).alias("file_name"),
         F.rtrim("value", F.lit("\r")).alias("line"),
         split_id.alias("split_id"),
     )
