@@ -67,4 +67,5 @@ def test_scanned_files_feed_queries_and_streams(store, inbox, tmp_path):
 def test_a_job_that_cannot_start_says_why(store, inbox, caplog):
     assert run("audit", store.path, inbox) == UNUSABLE
     assert run("show", store.path, "Summary") == UNUSABLE
+    assert run("rebuild", store.path, inbox / "absent") == UNUSABLE
     assert "holds no .csv file" in caplog.text and "has no table Summary" in caplog.text

@@ -17,9 +17,11 @@ from tests.builders import (
     write_files,
 )
 from tests.compare import assert_rows, rows_of
+from wardledger.functions.text import exact
+from wardledger.operators.scd2 import MergeRules
 from wardledger.plans import dimensions
 from wardledger.plans.merging import prepare_each
-from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, STAGING, Warehouse
+from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, STAGING, OtherRulesError, Warehouse
 
 
 class Stop(Exception):
@@ -162,6 +164,12 @@ def test_a_rebuild_puts_a_late_month_in_its_place_and_reuses_no_key(spark, wareh
     assert min(keys_of(warehouse))[0] > highest_key
 
 
+def test_a_warehouse_keeps_the_rules_it_began_with(spark, warehouse):
+    warehouse.set_up()
+    with pytest.raises(OtherRulesError):
+        dimensions.merge_staged(Warehouse(spark, warehouse.path, rules=MergeRules(compare=exact)))
+
+
 def test_sql_users_see_each_publish_and_a_second_set_up_keeps_history(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the team's warehouse"), database="emergency_care")
 

@@ -71,6 +71,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in session.scratch_folder(spark, "trial")
 
 
+def test_a_scratch_table_does_not_inherit_an_inflated_size_estimate(spark):
+    values = spark.range(1000)
+    joined = values.join(values, "id").join(values, "id")
+    assert "GiB" in plan_of(joined, "cost")
+    assert "GiB" not in plan_of(session.scratch_table(joined), "cost")
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -64,6 +64,7 @@ def test_an_import_keeps_sound_versions_and_continues_their_keys(spark, warehous
 def test_a_wrong_month_can_be_rolled_back_and_loaded_afresh(spark, warehouse):
     wrong_june = [("A01", "S", "Alder"), ("Z01", "S", "Stray")]
     facts.backfill_facts(warehouse, monthly_rows(spark, HALF_YEAR | {6: wrong_june}))
+    warehouse.import_tables({STAGING: staged_rows(spark, 6, wrong_june)})
 
     assert upkeep.roll_back(warehouse) == month(6)
     for table in (DIM_DATE, FACTS):

@@ -1,7 +1,7 @@
 """The command line: one subcommand per job.
 
-The exit status is 0 if the job did all it was asked to, 1 if it refused a file or a month, and 2 if it could
-not start.
+The exit status is 0 if the job did all it was asked to, 1 if it failed, 2 if it could not start, and 3 if it
+finished but refused a file or a month.
 """
 
 import argparse
@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger import schema
@@ -17,7 +18,7 @@ from wardledger.operators.calendar import EXPIRY_GAP
 from wardledger.operators.gates import Batch
 from wardledger.operators.scd2 import MergeRules
 from wardledger.plans import dimensions, facts, publishing, scanning, staging, upkeep
-from wardledger.plans.warehouse import Warehouse
+from wardledger.plans.warehouse import OtherRulesError, Warehouse
 from wardledger.queries.index import all_queries
 from wardledger.session import build_session
 from wardledger.sources.database import Database
@@ -27,7 +28,7 @@ from wardledger.streaming.runner import watch_parquet
 
 log = logging.getLogger(__name__)
 
-DONE, REFUSED, UNUSABLE = 0, 1, 2
+DONE, UNUSABLE, REFUSED = 0, 2, 3
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], int | None]
@@ -135,7 +136,7 @@ def catch_up(spark: SparkSession, args: Arguments) -> int:
 
 @_command("warehouse", "rows", "--facts")
 def rebuild(spark: SparkSession, args: Arguments) -> int:
-    """Rebuild the dimensions from all monthly files, which also puts late months in their place."""
+    """Rebuild the dimensions from all monthly files, late ones included. Without --facts, the facts are emptied."""
     warehouse, rows = _warehouse(spark, args), _rows(spark, args)
     return _status(facts.backfill_facts(warehouse, rows).batches if args.facts else dimensions.rebuild(warehouse, rows))
 
@@ -253,6 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of the general options and of every subcommand."""
     parser = argparse.ArgumentParser(prog="wardledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default spark-submit's, or this machine")
+    parser.add_argument("--spark-log", choices=["ERROR", "WARN", "INFO"], default="ERROR", help="Spark's log level")
     parser.add_argument("--database", help="also show the warehouse's tables in this catalog database")
     parser.add_argument("--exact", action="store_true", help="let case and trailing spaces make a difference")
     parser.add_argument(
@@ -273,8 +275,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardledger").setLevel(logging.INFO)
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        return args.handler(build_session(args.master), args) or DONE
-    except (FileNotFoundError, LookupError) as error:
+        return args.handler(spark, args) or DONE
+    except (AnalysisException, FileNotFoundError, LookupError, OtherRulesError) as error:
         log.error("%s", error)
         return UNUSABLE

@@ -104,21 +104,13 @@ class KeyAudit:
 
     def movements(self) -> DataFrame:
         """The rows whose code is in only one file of a pair. ``pair_no`` is the later file's number."""
-        gone = self._changes.filter("goes").selectExpr(
+        sides = self._changes.selectExpr("*", "explode(array(true, false)) AS is_gone")
+        return with_identity(sides.filter("IF(is_gone, goes, has_arrived)")).selectExpr(
             "*",
-            "true AS is_gone",
-            "file_no + 1 AS pair_no",
-            "file_name AS previous_month",
-            "next_file AS current_month",
+            "IF(is_gone, file_no + 1, file_no) AS pair_no",
+            "IF(is_gone, file_name, previous_file) AS previous_month",
+            "IF(is_gone, next_file, file_name) AS current_month",
         )
-        arrived = self._changes.filter("has_arrived").selectExpr(
-            "*",
-            "false AS is_gone",
-            "file_no AS pair_no",
-            "previous_file AS previous_month",
-            "file_name AS current_month",
-        )
-        return with_identity(gone.unionByName(arrived))
 
     @cached_property
     def matched_movements(self) -> DataFrame:

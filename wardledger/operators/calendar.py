@@ -70,6 +70,7 @@ class LoadCalendar:
             raise ValueError("The expiry gap must be at least one month.")
 
     def month_of(self, load_no: ColumnOrName) -> Column:
+        """The month of a load; null for load 0, which stands for what was stored before."""
         return F.try_element_at(date_array(self.months), F.nullifzero(load_no))
 
     def expiring_load(self, last_seen: ColumnOrName) -> Column:

@@ -54,9 +54,20 @@ class Batch:
 
     @property
     def label(self) -> str | None:
+        """The month as ``YYYY-MM``."""
         return self.month and f"{self.month:%Y-%m}"
 
 
+def _profile_headers(headers: DataFrame) -> DataFrame:
+    known_names = F.array_intersect("header", F.lit(list(FILE_HEADERS.values())))
+    return headers.select(
+        "file_name",
+        F.array_contains("header", FILE_HEADERS["period"]).alias("has_period_column"),
+        # The intersection holds each name once, so a repeated name counts as unknown.
+        (F.size(known_names) < F.size("header")).alias("has_unknown_column"),
+    )
+
+
 def profile_files(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per file, the figures that the staging checks need, from one scan.
 
@@ -64,37 +75,26 @@ def profile_files(rows: DataFrame, headers: DataFrame | None = None) -> DataFram
     split into the file columns elsewhere.
     """
     periods = rows.groupBy("file_name", "period").agg(
+        is_totals_period().alias("is_total"),
         F.count("*").alias("row_count"),
         F.count_if(too_long(FILE_LENGTH_LIMITS)).alias("long_rows"),
         F.count_if(F.lit(False) if headers is None else "has_surplus").alias("surplus_rows"),
     )
-    counts = {
-        "row_count": "sum(row_count)",
-        "totals_rows": "sum(IF(is_total, row_count, 0))",
-        "period_values": "count_if(NOT is_total)",
-        "long_rows": "sum(IF(is_total, 0, long_rows))",
-        "surplus_rows": "sum(surplus_rows)",
-    }
-    files = (
-        periods.withColumn("is_total", is_totals_period())
-        .groupBy("file_name")
-        .agg(
-            *(F.expr(total).alias(name) for name, total in counts.items()),
-            F.max(period_month("period")).alias("month_start"),
-        )
-    )
-    expected = F.lit(list(FILE_HEADERS.values()))
     if headers is None:
-        files = files.withColumn("header", expected)
+        parts = periods.selectExpr("*", "true AS has_period_column", "false AS has_unknown_column")
     else:
-        files = headers.select("file_name", "header").join(files, "file_name", "left").fillna(0, list(counts))
-    header_facts = {
-        "claimed_month": file_month("file_name"),
-        "has_period_column": F.array_contains("header", FILE_HEADERS["period"]),
-        # The intersection holds each name once, so a repeated name counts as unknown.
-        "has_unknown_column": F.size(F.array_intersect("header", expected)) < F.size("header"),
-    }
-    return files.withColumns(header_facts).drop("header")
+        parts = periods.unionByName(_profile_headers(headers), allowMissingColumns=True)
+    return parts.groupBy("file_name").agg(
+        F.expr("zeroifnull(sum(row_count)) AS row_count"),
+        F.expr("sum(IF(is_total, row_count, 0)) AS totals_rows"),
+        F.expr("count_if(NOT is_total) AS period_values"),
+        F.expr("sum(IF(NOT is_total, long_rows, 0)) AS long_rows"),
+        F.expr("zeroifnull(sum(surplus_rows)) AS surplus_rows"),
+        F.expr("any(has_period_column) AS has_period_column"),
+        F.expr("any(has_unknown_column) AS has_unknown_column"),
+        F.max(period_month("period")).alias("month_start"),
+        file_month("file_name").alias("claimed_month"),
+    )
 
 
 def file_verdicts(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -133,13 +133,13 @@ def batch_verdicts(
     return profile.withColumn("verdict", first_match(MONTH_FAULTS | GRAIN_FAULTS, OK))
 
 
-def load_verdicts(rows: DataFrame, headers: DataFrame | None = None, compare: Comparison = folded) -> DataFrame:
+def load_verdicts(rows: DataFrame, compare: Comparison = folded) -> DataFrame:
     """Whether each file passes both gates, for loads that go from files straight to the dimensions.
 
     ``row_count`` leaves out totals rows.
     """
     grain = _profile_grain(drop_totals(rows), "file_name", compare, limits={})
-    profile = profile_files(rows, headers).drop("row_count").join(grain, "file_name", "left")
+    profile = profile_files(rows).drop("row_count").join(grain, "file_name", "left")
     return profile.fillna(0, "row_count").withColumn("verdict", first_match(FILE_FAULTS | GRAIN_FAULTS, OK))
 
 

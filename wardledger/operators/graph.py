@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.session import checkpointed
+from wardledger.session import checkpointed, scratch_table
 
 # Each step doubles the links followed, so a chain that outlasts this many steps is a cycle.
 _MAX_DOUBLINGS = 40
@@ -14,7 +14,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     Each node has one link, and there are no cycles. Every row gets ``end`` and ``hop_count``.
     """
-    paths = checkpointed(links.selectExpr("*", "target AS end", "1L AS hop_count", "true AS may_go_on"))
+    paths = scratch_table(links.selectExpr("*", "target AS end", "1L AS hop_count", "true AS may_go_on"))
     for _ in range(_MAX_DOUBLINGS):
         unfinished = paths.filter("may_go_on")
         if unfinished.isEmpty():
@@ -26,8 +26,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             "hop_count + coalesce(onward.hop_count, 0) AS hop_count",
             "onward.may_go_on IS TRUE AS may_go_on",
         )
-        partitions = paths.rdd.getNumPartitions()
-        paths = checkpointed(extended.unionByName(paths.filter("NOT may_go_on")).coalesce(partitions))
+        paths = scratch_table(extended.unionByName(paths.filter("NOT may_go_on")))
     raise ValueError("The links hold a cycle.")
 
 
@@ -38,11 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the neighbour, or itself, with the lowest hash, which shrinks any graph by a constant factor, long
     chains included. No task ever holds a whole component.
     """
-    edges = checkpointed(edges.select("a", "b"))
+    edges = scratch_table(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(checkpointed(_lowest_neighbours(edges, seed=len(merges))))
-        edges = checkpointed(_contract(edges, merges[-1]))
+        edges = scratch_table(_contract(edges, merges[-1]))
 
     components = merges.pop()
     for merge in reversed(merges):

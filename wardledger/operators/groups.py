@@ -24,10 +24,14 @@ _PROBE_SHARE, _HOT_HITS = 1 / 64, 16
 MAX_HOT_KEYS = 1000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks a shuffle may feed. The number of cells follows it, and so grows with the cluster."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, *spread_by: ColumnOrName) -> Column:
     """A number that scatters a group over all shuffle partitions. A retried task computes the same one."""
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows)))
 
 
 def with_range_no(rows: DataFrame, *order: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.groups import with_group_totals
-from wardledger.session import checkpointed
+from wardledger.session import scratch_table
 
 # A block is compared directly if that takes at most this many comparisons per text in it.
 COMPARISONS_PER_TEXT = 100
@@ -40,7 +40,7 @@ def near_pairs(
     )
     settled = []
     while not settled or not crowded.isEmpty():
-        blocks = checkpointed(_shared_blocks(_cut_pieces(crowded, max_edits)))
+        blocks = scratch_table(_shared_blocks(_cut_pieces(crowded, max_edits)))
         settled.append(blocks.filter(~is_crowded))
         crowded = blocks.filter(is_crowded).drop("lefts", "rights", "left_rest")
 

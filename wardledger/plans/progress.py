@@ -35,6 +35,7 @@ class Progress:
 
     @property
     def latest_month(self) -> date | None:
+        """The latest month of the month dimension. Loads of earlier months are refused."""
         month = self._state.get("latest_month")
         return month and date.fromisoformat(month)
 
@@ -45,6 +46,7 @@ class Progress:
 
     @property
     def entries(self) -> list[dict]:
+        """The log, oldest entry first."""
         return self._state.get("loads", [])
 
     def as_table(self, spark: SparkSession) -> DataFrame:

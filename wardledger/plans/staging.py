@@ -44,6 +44,8 @@ class Delivery:
 
 @dataclass(frozen=True)
 class StagingResult:
+    """The file that replaced staging, if any; the rows read back; and the verdict on each refused file."""
+
     staged_file: str | None
     rows_in_staging: int
     refused: dict[str, str]

@@ -11,7 +11,7 @@ from wardledger.operators.calendar import absent_months, list_months
 from wardledger.operators.constraints import with_rejection_reason
 from wardledger.operators.versions import months_named, repair_spans, undo_month
 from wardledger.plans.progress import Progress
-from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, Warehouse
+from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def repair_providers(warehouse: Warehouse) -> None:
 def roll_back(warehouse: Warehouse) -> date | None:
     """Undo the latest month in both dimensions and the facts. Returns that month, or None if there is none.
 
-    This works from the dimensions alone, so it also serves a warehouse whose history was imported.
+    This works from the dimensions alone, so it also serves a warehouse whose history was imported. If the
+    month is still staged, staging is emptied, lest the next catch-up merge it again.
     """
     draft = warehouse.draft()
     months = list_months(draft.read(DIM_DATE))
@@ -63,6 +64,8 @@ def roll_back(warehouse: Warehouse) -> date | None:
     )
     if FACTS in draft.tables:
         draft.drop_partitions(FACTS, [month.isoformat()])
+    if not draft.read(STAGING).filter(F.col("report_month") == f"{month:%Y-%m}").isEmpty():
+        draft.point(STAGING, [])
     warehouse.inspect_dimensions(draft)
     Progress(draft).record_rollback(month)
     warehouse.publish(draft)

@@ -20,6 +20,10 @@ FACTS = "fact_monthly"
 PROVIDER_VIEW = "staging_provider"
 
 
+class OtherRulesError(ValueError):
+    """A warehouse was opened with other merge rules than those its history was built by."""
+
+
 class Warehouse(Store):
     """The warehouse in a folder. With a ``database`` name, SQL users see it there after every publish."""
 
@@ -33,6 +37,9 @@ class Warehouse(Store):
     def draft(self) -> Draft:
         """A draft in which the staging table and both dimensions exist."""
         draft = super().draft()
+        rules = {"compare": self.rules.compare.__name__, "expiry_gap": self.rules.expiry_gap}
+        if draft.state.setdefault("rules", rules) != rules:
+            raise OtherRulesError(f"{self.path} is kept by the rules {draft.state['rules']}, not {rules}.")
         draft.create(STAGING, schema.STAGING)
         # Closed versions never change, so a load rewrites only the current partition and adds to the other.
         draft.create(DIM_PROVIDER, schema.DIM_PROVIDER, partition_by="is_current")
@@ -40,6 +47,7 @@ class Warehouse(Store):
         return draft
 
     def publish(self, draft: Draft) -> None:
+        """Publish the draft, and then point the catalog's views at it."""
         super().publish(draft)
         if self.database:
             register_tables(draft, self.database)

@@ -12,18 +12,22 @@ _WAREHOUSE_INPUTS = {STAGING: "staged_month", DIM_PROVIDER: "dim_provider", DIM_
 
 
 def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the monthly files, split into fields but unchecked."""
     return read_table(spark, data_dir, "monthly_returns")
 
 
 def monthly_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each of the monthly files was delivered."""
     return read_table(spark, data_dir, "folder_files").filter("folder = 'monthly'")
 
 
 def new_store(spark: SparkSession) -> Store:
+    """An empty store in the session's shared folder."""
     return Store(spark, scratch_folder(spark, "store"))
 
 
 def new_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
+    """An empty warehouse in the session's shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), database)
 
 

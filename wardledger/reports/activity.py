@@ -14,13 +14,13 @@ from wardledger.functions.measures import (
 )
 from wardledger.functions.text import folded
 from wardledger.operators.calendar import by_calendar_month, months_earlier
-from wardledger.operators.groups import salt, with_place
+from wardledger.operators.groups import salt, shuffle_partitions, with_place
 from wardledger.operators.returns import provider_returns
 from wardledger.schema import DEPARTMENT_TYPES
 from wardledger.session import checkpointed
 
-# A parent's providers are ranked in this many bands of performance, each of which may have its own task.
-_RANKING_BANDS = 512
+# A parent's providers are ranked in narrow bands of performance, each of which may have its own task.
+_BANDS_PER_PARTITION = 64
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -106,7 +106,7 @@ def league_table(rows: DataFrame) -> DataFrame:
 
     # Providers without a breach are the one large tie. They all rank first, so they can be scattered.
     is_perfect = F.col("breaches") == 0
-    band = F.floor(F.least(1 - F.col("performance"), F.lit(1)) * _RANKING_BANDS)
+    band = F.floor(F.least(1 - F.col("performance"), F.lit(1)) * (_BANDS_PER_PARTITION * shuffle_partitions(rows)))
     cell = F.when(is_perfect, -1 - salt(scored, "org_code")).otherwise(band)
     ranked = with_place(scored, ["month_start", "parent_key"], cell, F.desc("performance"), F.rank)
     return ranked.select(

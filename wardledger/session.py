@@ -64,6 +64,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back. Loops use this instead of a checkpoint.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. After some fifteen steps
+    that number has millions of digits and planning stalls. A written table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def text_bytes(columns: Iterable[str]) -> Column:
     """An aggregate that measures the columns as text, for comparison with ``BROADCAST_LIMIT_BYTES``."""
     return F.sum(F.octet_length(F.struct(*columns).cast("string")))

@@ -88,7 +88,7 @@ def _scan(spark: SparkSession, paths: list[str], in_pieces: bool) -> DataFrame:
     literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").select(
         _decoded(encoded_name).alias("file_name"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.expr(r"trim(TRAILING '\r' FROM value) AS line"),
         split_id.alias("split_id"),
     )
     # A task reads fewer lines than a split has bytes, so the ids of one split stay below the next split's.

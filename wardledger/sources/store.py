@@ -70,6 +70,7 @@ class Snapshot:
         return list(self._tables[table]["folders"])
 
     def location(self, table: str) -> str:
+        """The table's own folder, which holds every write ever made to it."""
         return f"{self._root.path}/{table}"
 
     def read(self, table: str, folders: Iterable[str] | None = None) -> DataFrame:
