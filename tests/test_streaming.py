@@ -155,7 +155,8 @@ def test_an_older_revision_that_arrives_later_does_not_win(spark, feed, store):
     stop_after_publishing(job, store)
     feed.deliver(messages(spark, 1, 2, 3))
     job.catch_up(store)
-    assert_rows(store.read(revisions.LATEST_REVISIONS.name), [(month(1), "A1", 1, None, 101, 0, 2)])
+    winner = (month(1), "A1", datetime(2025, 3, 31, 22), 1, None, 101, 0, 2)
+    assert_rows(store.read(revisions.LATEST_REVISIONS.name), [winner])
 
 
 def test_daily_figures_count_each_revision_once(spark, feed, store):

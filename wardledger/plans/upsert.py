@@ -1,6 +1,6 @@
 """Writing tables that are divided by a date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +39,15 @@ def upsert(
     stored = draft.read(table).filter(F.col(day).isin(list(key_bytes)))
     kept = join_null_safe(stored, updated_keys, keys, "left_anti")
     draft.replace_partitions(table, clustered(kept.unionByName(updates), day), day)
+
+
+def accumulate(draft: Draft, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold rows into a table of running figures that is divided by a date, rewriting only their partitions.
+
+    ``combine`` reduces any rows in the table's layout, stored and new alike, to one per key.
+    """
+    day = draft.partition_column(table)
+    rows = checkpointed(rows.select(draft.schema(table).names))
+    if touched := rows.agg(F.collect_set(day)).first()[0]:
+        stored = draft.read(table).filter(F.col(day).isin(touched))
+        draft.replace_partitions(table, clustered(combine(stored.unionByName(rows)), day), day)

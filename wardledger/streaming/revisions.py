@@ -1,10 +1,11 @@
 """Running figures from the correction feed, which repeats and reorders its messages.
 
-No message may be dropped for being late, so there is no watermark and Spark's state grows with the feed.
-It holds one id per message and one row per group, on the executors' disks.
+The stream lets each ``revision_id`` through once, and every micro-batch is folded into a stored table. No
+message may be dropped for being late, so there is no watermark: Spark's state keeps one id per message, on the
+executors' disks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from wardledger.functions.measures import attendances, breaches
 from wardledger.functions.months import label_month, month_gap
 from wardledger.functions.text import folded
 from wardledger.operators.revisions import RETURN_KEY, is_usable, usable_revisions
-from wardledger.plans.upsert import upsert
+from wardledger.plans.upsert import accumulate
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table
 
 LATEST_REVISIONS = Table(
     "latest_revisions",
-    "month_start DATE, org_code STRING, revision_id BIGINT, org_name STRING, attendances BIGINT,"
-    " breaches BIGINT, revision_count BIGINT",
+    "month_start DATE, org_code STRING, revised_at TIMESTAMP_NTZ, revision_id BIGINT, org_name STRING,"
+    " attendances BIGINT, breaches BIGINT, revision_count BIGINT",
     partition_by="month_start",
 )
 DAILY_REVISIONS = Table(
@@ -31,11 +32,19 @@ DAILY_REVISIONS = Table(
 )
 
 
-def _upserting(name: str, changed_groups: DataFrame, table: Table, keys: Sequence[str]) -> StreamJob:
-    def apply(draft: Draft, updates: DataFrame) -> None:
-        upsert(draft, table.name, updates, keys, table.partition_by)
+def _accumulating(name: str, messages: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    def apply(draft: Draft, unseen: DataFrame) -> None:
+        accumulate(draft, table.name, unseen, combine)
 
-    return StreamJob(name, changed_groups, apply, [table], output_mode="update")
+    return StreamJob(name, messages.dropDuplicates(["revision_id"]), apply, [table])
+
+
+def _latest_per_return(rows: DataFrame) -> DataFrame:
+    groups = rows.groupBy(RETURN_KEY).agg(
+        F.expr("max(struct(revised_at, revision_id, org_name, attendances, breaches)) AS winner"),
+        F.expr("sum(revision_count) AS revision_count"),
+    )
+    return groups.select(*RETURN_KEY, "winner.*", "revision_count")
 
 
 def keep_latest_revisions(revisions: DataFrame) -> StreamJob:
@@ -47,37 +56,28 @@ def keep_latest_revisions(revisions: DataFrame) -> StreamJob:
         "org_name",
         attendances().alias("attendances"),
         breaches().alias("breaches"),
+        F.lit(1).alias("revision_count"),
     )
-    winners = (
-        messages.dropDuplicates(["revision_id"])
-        .groupBy(RETURN_KEY)
-        .agg(
-            F.expr("max(struct(revised_at, revision_id, org_name, attendances, breaches)) AS winner"),
-            F.count("*").alias("revision_count"),
-        )
-        .select(*RETURN_KEY, "winner.*", "revision_count")
-        .drop("revised_at")
+    return _accumulating("keep_latest_revisions", messages, LATEST_REVISIONS, _latest_per_return)
+
+
+def _totals_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("revised_month", "revised_day", "parent_key").agg(
+        F.expr("sum(revision_count) AS revision_count"),
+        F.expr("sum(unusable_count) AS unusable_count"),
+        F.expr("max(max_lag_months) AS max_lag_months"),
     )
-    return _upserting("keep_latest_revisions", winners, LATEST_REVISIONS, RETURN_KEY)
 
 
 def count_revisions_by_day(revisions: DataFrame) -> StreamJob:
     """Keep, per day and parent, the number of revisions, of unusable ones, and the longest lag in months."""
     messages = revisions.filter("revised_at IS NOT NULL").select(
         "revision_id",
+        F.trunc("revised_at", "month").alias("revised_month"),
         F.to_date("revised_at").alias("revised_day"),
         folded("parent_org").alias("parent_key"),
-        F.when(is_usable(), month_gap(label_month("report_month"), "revised_at")).alias("lag_months"),
-    )
-    keys = ["revised_day", "parent_key"]
-    days = (
-        messages.dropDuplicates(["revision_id"])
-        .groupBy(keys)
-        .agg(
-            F.expr("count(*) AS revision_count"),
-            F.expr("count_if(lag_months IS NULL) AS unusable_count"),
-            F.expr("max(lag_months) AS max_lag_months"),
-        )
-        .withColumn("revised_month", F.trunc("revised_day", "month"))
+        F.lit(1).alias("revision_count"),
+        (~is_usable()).cast("int").alias("unusable_count"),
+        F.when(is_usable(), month_gap(label_month("report_month"), "revised_at")).alias("max_lag_months"),
     )
-    return _upserting("count_revisions_by_day", days, DAILY_REVISIONS, keys)
+    return _accumulating("count_revisions_by_day", messages, DAILY_REVISIONS, _totals_per_day)
