@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from wardledger.queries.statements import complete_statement
+from wardledger.queries.statements import SQL_FOLDER, read_statements
 from wardledger.sources.tables import TABLE_SCHEMAS
 
 
@@ -57,9 +57,9 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def exact_figures(query: str, data_dir: str) -> pd.DataFrame:
-    """The result of a DuckDB query that may read ``monthly``, the rows of the files, and ``returns``."""
-    columns, rows = run_sql(complete_statement(f"-- uses: returns\n{query}"), data_dir)
+def exact_figures(name: str, data_dir: str) -> pd.DataFrame:
+    """The true figures that an estimate is measured against."""
+    columns, rows = run_sql(read_statements(SQL_FOLDER / "exact")[name], data_dir)
     return pd.DataFrame(rows, columns=columns)
 
 

@@ -4,7 +4,7 @@ import csv
 
 import pytest
 
-from tests.builders import HALF_YEAR, HALF_YEAR_HISTORY, SPAN, dimension_of, half_year, write_files
+from tests.builders import HALF_YEAR, HALF_YEAR_HISTORY, SPAN, dimension_of, half_year, monthly_rows, write_files
 from tests.compare import assert_rows
 from wardledger.cli import DONE, REFUSED, UNUSABLE, main
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS
@@ -64,6 +64,51 @@ def test_scanned_files_feed_queries_and_streams(store, inbox, tmp_path):
     assert_rows(store.read(ABSENCE_ALERTS.name).select("code_key"), [("d01",)])
 
 
+@pytest.fixture
+def rows(spark, tmp_path):
+    """The rows of three monthly files, as a Parquet table in a landing folder."""
+    path = tmp_path / "landing" / "first"
+    monthly_rows(spark, half_year(1, 2, 3)).coalesce(1).write.parquet(str(path))
+    return path
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "row_count"),
+    [
+        ("catch-up", DIM_PROVIDER, 13),
+        ("watch-merge", DIM_PROVIDER, 13),
+        ("quarantine", "clean_rows", 26),
+        ("dashboard", "performance_dashboard", 15),
+    ],
+)
+def test_jobs_on_the_rows_of_monthly_files(store, rows, command, table, row_count):
+    assert run(command, store.path, rows) == DONE
+    assert store.read(table).count() == row_count
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "shown"), [("audit", "Removed", "Cedar"), ("watch-stage", "staged_history", "Ash")]
+)
+def test_jobs_on_a_folder_of_files(store, inbox, capsys, command, table, shown):
+    assert run(command, store.path, write_files(inbox, half_year(1, 2))) == DONE
+    assert run("show", store.path, table) == DONE
+    assert shown in capsys.readouterr().out
+
+
+def test_rebuilding_and_putting_things_right(warehouse, rows):
+    assert run("rebuild", warehouse.path, rows, "--facts") == DONE
+    assert run("repair", warehouse.path) == DONE
+    assert run("--exact", "roll-back", warehouse.path) == UNUSABLE
+    assert run("roll-back", warehouse.path) == DONE
+    assert [warehouse.read(table).count() for table in (DIM_DATE, DIM_PROVIDER, FACTS)] == [2, 10, 18]
+
+
+def test_revising_stored_figures(store, rows, data_dirs):
+    assert run("store-figures", store.path, rows) == DONE
+    assert run("revise", store.path, f"{data_dirs['odd']}/revised_returns.parquet") == DONE
+    assert_rows(store.read("monthly_figures").select("origin").distinct(), [("original",), ("inserted",)])
+
+
 def test_a_job_that_cannot_start_says_why(store, inbox, caplog):
     assert run("audit", store.path, inbox) == UNUSABLE
     assert run("show", store.path, "Summary") == UNUSABLE

@@ -117,6 +117,9 @@ def test_a_folder_load_skips_a_month_that_was_merged_from_staging(warehouse, inb
     loaded = dimensions.load_folder(warehouse, write_files(inbox, half_year(1, 2)))
     assert [file.source for file in loaded] == [file_name(2)]
 
+    assert dimensions.load_folder(Warehouse(warehouse.spark, warehouse.path, "up_to_date"), str(inbox)) == []
+    assert warehouse.spark.table("up_to_date.dim_date").count() == 2
+
 
 @pytest.mark.parametrize("stop_before", [2, 4, 7])
 def test_numbered_loads_end_the_same_wherever_the_stop_falls(spark, warehouse, stop_before):

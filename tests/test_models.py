@@ -21,9 +21,9 @@ def files(spark, data_dirs):
     return {tables: read_table(spark, folder, "monthly_returns") for tables, folder in data_dirs.items()}
 
 
-def assert_figures(result, query, data_dir):
-    """The result has exactly the query's rows in the query's columns."""
-    expected = exact_figures(query, data_dir)
+def assert_figures(result, name, data_dir):
+    """In the columns that can be known exactly, the result has exactly the named figures."""
+    expected = exact_figures(name, data_dir)
     assert_rows(result[expected.columns].itertuples(index=False), expected.itertuples(index=False))
 
 
@@ -43,17 +43,7 @@ def test_a_trend_counts_calendar_months_and_is_flat_for_constant_figures(spark):
 @on_sample_and_odd_tables
 def test_forecasts_cover_the_held_out_returns_and_beat_the_last_value(files, data_dirs, tables):
     result = attendance.backtest_forecast(files[tables]).toPandas()
-    held_out = """
-        WITH cut AS (SELECT month_start FROM return_months ORDER BY 1 DESC LIMIT 1 OFFSET 2)
-        SELECT org_code, month_start, attendances, baseline
-        FROM returns
-        JOIN (
-            SELECT org_code, arg_max(attendances, month_start) AS baseline
-            FROM returns WHERE month_start < (FROM cut) GROUP BY 1 HAVING count(*) >= 12
-        ) USING (org_code)
-        WHERE month_start >= (FROM cut)
-    """
-    assert_figures(result, held_out, data_dirs[tables])
+    assert_figures(result, "held_out_attendances", data_dirs[tables])
     assert result.forecast.between(0, np.inf, inclusive="left").all()
     errors = result[["forecast", "baseline"]].sub(result.attendances, axis=0).abs().sum()
     assert errors.forecast <= 0.8 * errors.baseline
@@ -73,18 +63,15 @@ def test_held_out_figures_change_no_forecast(files):
 @on_sample_and_odd_tables
 def test_expected_breach_shares_cover_the_held_out_returns(files, data_dirs, tables):
     result = case_mix.expected_breach_shares(files[tables]).toPandas()
-    held_out = """
-        SELECT org_code, month_start, least(breaches / attendances, 1) AS breach_share
-        FROM returns WHERE attendances > 0 QUALIFY dense_rank() OVER (ORDER BY month_start DESC) <= 3
-    """
-    assert_figures(result, held_out, data_dirs[tables])
+    assert_figures(result, "held_out_breach_shares", data_dirs[tables])
     assert result.expected_share.between(0, 1).all()
 
 
 def test_expected_breach_shares_halve_the_error_of_the_mean(files, data_dirs):
     result = case_mix.expected_breach_shares(files["sample"]).toPandas()
-    training = f"FROM returns WHERE attendances > 0 AND month_start < '{result.month_start.min()}'"
-    mean = exact_figures(f"SELECT avg(least(breaches / attendances, 1)) {training}", data_dirs["sample"]).iat[0, 0]
+    returns = exact_figures("active_returns", data_dirs["sample"])
+    training = returns[returns.month_start < result.month_start.min()]
+    mean = (training.breaches / training.attendances).clip(upper=1).mean()
     assert (result.expected_share - result.breach_share).abs().mean() <= (mean - result.breach_share).abs().mean() / 2
 
 
@@ -100,15 +87,7 @@ def test_codes_names_and_held_out_breaches_change_no_expected_share(files):
 @on_sample_and_odd_tables
 def test_peer_groups_are_tight_and_every_provider_is_in_its_nearest(files, data_dirs, tables):
     result = case_mix.peer_groups(files[tables]).toPandas()
-    shares = (
-        f"sum(coalesce(att_{kind}, 0) + coalesce(att_booked_{kind}, 0)) / sum(attendances) AS {kind}_share"
-        for kind in ("type1", "type2", "other")
-    )
-    profiles = f"""
-        SELECT org_code, {", ".join(shares)}, log10(avg(attendances)) AS log_size
-        FROM returns GROUP BY 1 HAVING sum(attendances) > 0
-    """
-    assert_figures(result, profiles, data_dirs[tables])
+    assert_figures(result, "provider_profiles", data_dirs[tables])
 
     points = result.drop(columns=["org_code", "peer_group"])
     means = points.groupby(result.peer_group).mean()
@@ -127,14 +106,7 @@ def test_fewer_providers_than_peer_groups(spark):
 @on_sample_and_odd_tables
 def test_every_recent_absence_gets_its_outcome_and_a_probability(files, data_dirs, tables):
     result = absence.return_probabilities(files[tables]).toPandas()
-    absences = """
-        WITH numbered AS (SELECT *, row_number() OVER (ORDER BY month_start DESC) AS age FROM return_months),
-        codes AS (SELECT org_code, list(age) AS ages FROM returns JOIN numbered USING (month_start) GROUP BY 1)
-        SELECT org_code, month_start AS missed_month, list_has_any(ages, [age - 1, age - 2]) AS came_back
-        FROM codes JOIN numbered ON list_contains(ages, age + 1) AND NOT list_contains(ages, age)
-        WHERE age BETWEEN 3 AND 9
-    """
-    assert_figures(result, absences, data_dirs[tables])
+    assert_figures(result, "recent_absences", data_dirs[tables])
     assert result.probability.between(0, 1).all()
 
 
@@ -173,15 +145,15 @@ def test_match_verdicts_are_predicted_from_the_inputs_alone(spark, data_dirs):
 def test_every_pair_outside_training_is_scored_whatever_it_lacks(spark, data_dirs, train_before):
     pairs = read_table(spark, data_dirs["odd"], "recode_reviews")
     result = matching.match_probabilities(pairs, train_before).toPandas()
-    waiting = f"SELECT review_id FROM recode_reviews WHERE same_provider IS NULL OR change_month >= '{train_before}'"
-    assert_figures(result, waiting, data_dirs["odd"])
+    waiting = [pair for pair in pairs.collect() if pair.same_provider is None or pair.change_month >= train_before]
+    assert sorted(result.review_id) == sorted(pair.review_id for pair in waiting)
     assert result.probability.between(0, 1).all()
     assert result.predicted.equals(result.probability >= 0.5)
 
 
 @on_sample_and_odd_tables
 def test_skipped_months_equal_plain_proportional_fitting(files, data_dirs, tables):
-    kept = exact_figures("FROM returns WHERE attendances > 0", data_dirs[tables])
+    kept = exact_figures("active_returns", data_dirs[tables])
     grid = kept.pivot(index="org_code", columns="month_start", values="attendances")
     reported, levels = grid.notna().to_numpy(), np.ones(grid.shape[1])
     for _ in range(2000):

@@ -17,16 +17,7 @@ def is_near(estimate, truth, scale):
 
 @on_sample_and_odd_tables
 def test_distinct_providers_are_within_five_percent(spark, data_dirs, tables):
-    truth = exact_figures(
-        """
-        SELECT [['year_parent', 'year', 'parent', 'all'][grouping(file_year, folded_parent) + 1],
-            file_year, folded_parent] AS grouped_by, count(*), count(DISTINCT org_code)
-        FROM (SELECT *, file_name[:4] AS file_year FROM monthly)
-        WHERE NOT is_total AND org_code IS NOT NULL AND month_start IS NOT NULL
-        GROUP BY CUBE (file_year, folded_parent)
-        """,
-        data_dirs[tables],
-    )
+    truth = exact_figures("distinct_provider_counts", data_dirs[tables])
     estimates = activity.approx_distinct_providers(spark, data_dirs[tables]).collect()
     found = {row[:3]: row for row in estimates}
     assert len(estimates) == len(truth)
@@ -37,10 +28,7 @@ def test_distinct_providers_are_within_five_percent(spark, data_dirs, tables):
 
 @on_sample_and_odd_tables
 def test_quantiles_are_real_values_within_one_percent_of_their_place(spark, data_dirs, tables):
-    truth = exact_figures(
-        "SELECT month_start, list_sort(list(1 - breaches / attendances)) FROM returns WHERE attendances > 0 GROUP BY 1",
-        data_dirs[tables],
-    )
+    truth = exact_figures("monthly_performances", data_dirs[tables])
     values = dict(truth.itertuples(index=False))
     estimates = sorted(activity.approx_performance_quantiles(spark, data_dirs[tables]).collect())
     assert [row[:2] for row in estimates] == [(month, rank) for month in sorted(values) for rank in (5, 25, 50, 75, 95)]
@@ -53,10 +41,7 @@ def test_quantiles_are_real_values_within_one_percent_of_their_place(spark, data
 
 @on_sample_and_odd_tables
 def test_overlaps_of_files_are_within_five_percent_of_their_union(spark, data_dirs, tables):
-    truth = exact_figures(
-        "SELECT file_name, list(org_code) FROM monthly WHERE NOT is_total AND org_code IS NOT NULL GROUP BY 1",
-        data_dirs[tables],
-    )
+    truth = exact_figures("codes_per_file", data_dirs[tables])
     codes = {name: set(listed) for name, listed in truth.itertuples(index=False)}
     estimates = sorted(activity.approx_snapshot_overlap(spark, data_dirs[tables]).collect())
     assert [row[:2] for row in estimates] == list(combinations(sorted(codes), 2))

@@ -8,19 +8,18 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.months import file_month, is_totals_period, label_month, period_month
 from wardledger.functions.text import Comparison, first_match, folded, too_long
-from wardledger.operators.returns import drop_totals
 from wardledger.schema import FILE_HEADERS, FILE_LENGTH_LIMITS, PROVIDER_COLUMNS, VERSION_LENGTH_LIMITS
 
 OK = "ok"
 OLDER_MONTH = "older_month"
 CURRENT_CONFLICT = "two_current_versions"
 
-# Why staging refuses a file, in the order tested, in terms of the columns of ``profile_files``.
+# Why staging refuses a file, in the order tested, in terms of the columns of ``file_verdicts``.
 FILE_FAULTS = {
     "surplus_fields": "surplus_rows > 0",
     "no_period_column": "NOT has_period_column",
@@ -31,12 +30,15 @@ FILE_FAULTS = {
     "unknown_column": "has_unknown_column",
     "too_long": "long_rows > 0",
 }
+# The faults that can no longer be seen once a file has been split into its columns.
+_LAYOUT_FAULTS = {"surplus_fields", "no_period_column", "unknown_column"}
 
 # Why the merge refuses a batch, in the order tested, in terms of the columns of ``batch_verdicts``.
 MONTH_FAULTS = {"month_values": "month_values != 1", "bad_month": "month_start IS NULL"}
 GRAIN_FAULTS = {"repeated_codes": "repeated_codes > 0", "bad_rows": "bad_rows > 0"}
 
 PROVIDER_LENGTH_LIMITS = {name: VERSION_LENGTH_LIMITS[name] for name in PROVIDER_COLUMNS}
+_LACKS_A_VALUE = "org_code IS NULL OR org_name IS NULL"
 
 
 @dataclass(frozen=True)
@@ -68,42 +70,41 @@ def _profile_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def profile_files(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Per file, the figures that the staging checks need, from one scan.
-
-    ``headers`` brings in the header checks and the files without rows. Leave it out for rows that were
-    split into the file columns elsewhere.
-    """
-    periods = rows.groupBy("file_name", "period").agg(
-        is_totals_period().alias("is_total"),
-        F.count("*").alias("row_count"),
-        F.count_if(too_long(FILE_LENGTH_LIMITS)).alias("long_rows"),
-        F.count_if(F.lit(False) if headers is None else "has_surplus").alias("surplus_rows"),
-    )
-    if headers is None:
-        parts = periods.selectExpr("*", "true AS has_period_column", "false AS has_unknown_column")
-    else:
-        parts = periods.unionByName(_profile_headers(headers), allowMissingColumns=True)
-    return parts.groupBy("file_name").agg(
-        F.expr("zeroifnull(sum(row_count)) AS row_count"),
+def _period_figures() -> list[Column]:
+    """Aggregates that reduce the periods of a file to what the checks of its content need."""
+    return [
         F.expr("sum(IF(is_total, row_count, 0)) AS totals_rows"),
         F.expr("count_if(NOT is_total) AS period_values"),
         F.expr("sum(IF(NOT is_total, long_rows, 0)) AS long_rows"),
-        F.expr("zeroifnull(sum(surplus_rows)) AS surplus_rows"),
-        F.expr("any(has_period_column) AS has_period_column"),
-        F.expr("any(has_unknown_column) AS has_unknown_column"),
         F.max(period_month("period")).alias("month_start"),
         file_month("file_name").alias("claimed_month"),
-    )
+    ]
 
 
-def file_verdicts(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Whether staging accepts each file. Repeated codes pass here and are caught before the merge."""
-    return profile_files(rows, headers).withColumn("verdict", first_match(FILE_FAULTS, OK))
+def file_verdicts(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Whether staging accepts each file, from one scan. Repeated codes pass here and are caught before the merge."""
+    periods = rows.groupBy("file_name", "period").agg(
+        is_totals_period().alias("is_total"),
+        F.count("*").alias("row_count"),
+        F.count_if(too_long(FILE_LENGTH_LIMITS)).alias("long_rows"),
+        F.count_if("has_surplus").alias("surplus_rows"),
+    )
+    return (
+        periods.unionByName(_profile_headers(headers), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            *_period_figures(),
+            F.expr("zeroifnull(sum(row_count)) AS row_count"),
+            F.expr("zeroifnull(sum(surplus_rows)) AS surplus_rows"),
+            F.expr("any(has_period_column) AS has_period_column"),
+            F.expr("any(has_unknown_column) AS has_unknown_column"),
+        )
+        .withColumn("verdict", first_match(FILE_FAULTS, OK))
+    )
 
 
 def _profile_grain(rows: DataFrame, by: str, compare: Comparison, limits: Mapping[str, int]) -> DataFrame:
-    is_bad = F.expr("org_code IS NULL OR org_name IS NULL") | too_long(limits)
+    is_bad = F.expr(_LACKS_A_VALUE) | too_long(limits)
     codes = rows.groupBy(by, compare("org_code").alias("code_key")).agg(
         F.count("*").alias("row_count"), F.count_if(is_bad).alias("bad_rows")
     )
@@ -134,13 +135,27 @@ def batch_verdicts(
 
 
 def load_verdicts(rows: DataFrame, compare: Comparison = folded) -> DataFrame:
-    """Whether each file passes both gates, for loads that go from files straight to the dimensions.
+    """Whether each file passes both gates, from one scan of rows that are already split into the file columns.
 
-    ``row_count`` leaves out totals rows.
+    ``row_count`` leaves out totals rows. Codes are compared within each period, since a file with several
+    periods is refused before its codes matter.
     """
-    grain = _profile_grain(drop_totals(rows), "file_name", compare, limits={})
-    profile = profile_files(rows).drop("row_count").join(grain, "file_name", "left")
-    return profile.fillna(0, "row_count").withColumn("verdict", first_match(FILE_FAULTS | GRAIN_FAULTS, OK))
+    codes = rows.groupBy("file_name", "period", compare("org_code")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(too_long(FILE_LENGTH_LIMITS)).alias("long_rows"),
+        F.count_if(F.expr(_LACKS_A_VALUE)).alias("bad_rows"),
+    )
+    periods = codes.groupBy("file_name", "period").agg(
+        is_totals_period().alias("is_total"),
+        F.expr("count_if(row_count > 1) AS repeated_codes"),
+        *(F.sum(name).alias(name) for name in ("row_count", "long_rows", "bad_rows")),
+    )
+    files = periods.groupBy("file_name").agg(
+        *_period_figures(),
+        *(F.expr(f"sum(IF(is_total, 0, {name})) AS {name}") for name in ("row_count", "repeated_codes", "bad_rows")),
+    )
+    faults = {name: test for name, test in FILE_FAULTS.items() if name not in _LAYOUT_FAULTS} | GRAIN_FAULTS
+    return files.withColumn("verdict", first_match(faults, OK))
 
 
 def refuse_older_months(verdicts: DataFrame, *offered_order: str) -> DataFrame:

@@ -75,6 +75,9 @@ def load_folder(warehouse: Warehouse, folder: str) -> list[Batch]:
             draft.point(STAGING, folders)
         warehouse.publish(draft)
         outcomes.append(file)
+    if not outcomes:
+        # Nothing has changed, but this session's catalog may not know the warehouse yet.
+        warehouse.publish(draft)
     return outcomes
 
 

@@ -1,6 +1,7 @@
 """DuckDB SQL that states, in the plainest way, what each query should return.
 
-A file may begin with ``-- uses: a, b`` to draw on the common table expressions in ``sql/shared``.
+A file may begin with ``-- uses: a, b`` to draw on the common table expressions in ``sql/shared``. For the
+sketches and models, ``sql/exact`` states the true figures that their estimates are measured against.
 """
 
 import re
