@@ -40,6 +40,12 @@ def test_a_trend_counts_calendar_months_and_is_flat_for_constant_figures(spark):
     )
 
 
+def test_a_slight_trend_is_not_lost_among_huge_figures(spark):
+    counts = [0, 999_999_999, 0, 0, 0, 999_999_999, 1]
+    months = {number: [visits("A", count)] for number, count in enumerate(counts, 1)}
+    assert attendance.trend_lines(monthly_rows(spark, months)).first().monthly_slope == 3 / 28
+
+
 @on_sample_and_odd_tables
 def test_forecasts_cover_the_held_out_returns_and_beat_the_last_value(files, data_dirs, tables):
     result = attendance.backtest_forecast(files[tables]).toPandas()

@@ -15,13 +15,19 @@ from wardledger.session import checkpointed
 RECENT_RETURNS = 5
 
 
+def _co_variation(x: str, y: str) -> Column:
+    """The covariance of two integer columns times their count squared. Exact sums keep huge values from blurring it."""
+    products, sums = f"count(*) * CAST(sum({x} * {y}) AS DECIMAL(19))", f"sum({x}) * CAST(sum({y}) AS DECIMAL(19))"
+    return F.expr(f"CAST({products} - {sums} AS DOUBLE)")
+
+
 def trend_lines(rows: DataFrame, min_returns: int = 6) -> DataFrame:
     """Per provider, the least-squares line of attendances on the calendar month, and its next value."""
     returns = provider_returns(rows, attendances=attendances()).withColumn("month", month_sequence("month_start"))
     fits = returns.groupBy("org_code").agg(
         F.expr("CAST(count(*) AS INT) AS return_count"),
         F.expr("avg(attendances) AS mean_attendances"),
-        F.expr("regr_slope(attendances, month) AS monthly_slope"),
+        (_co_variation("month", "attendances") / _co_variation("month", "month")).alias("monthly_slope"),
         F.expr("max(month) + 1 - avg(month) AS months_past_mean"),
     )
     return (
