@@ -27,7 +27,7 @@ def trend_lines(rows: DataFrame, min_returns: int = 6) -> DataFrame:
     fits = returns.groupBy("org_code").agg(
         F.expr("CAST(count(*) AS INT) AS return_count"),
         F.expr("avg(attendances) AS mean_attendances"),
-        (_co_variation("month", "attendances") / _co_variation("month", "month")).alias("monthly_slope"),
+        F.try_divide(_co_variation("month", "attendances"), _co_variation("month", "month")).alias("monthly_slope"),
         F.expr("max(month) + 1 - avg(month) AS months_past_mean"),
     )
     return (
