@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import documents, prose
 from wardledger.llm.packing import cut_into_pieces, number_sequences, write_buckets
 from wardledger.llm.queries import packing_manifest, read_corpus_table
@@ -83,6 +83,12 @@ def test_batches_hold_one_length_and_do_not_depend_on_the_partitions(spark):
     assert_rows(again, numbered.itertuples(index=False))
 
 
+def test_the_texts_are_tokenized_only_once(spark, data_dirs):
+    sequences = number_sequences(cut_into_pieces(read_corpus_table(spark, data_dirs["small"])))
+    sequences.collect()
+    assert plan_of(sequences, "simple").partition("== Initial Plan ==")[0].count("MapInArrow") == 1
+
+
 def test_an_empty_table_has_no_sequences_and_the_length_must_be_a_power_of_two(spark):
     assert number_sequences(cut_into_pieces(documents(spark, []))).count() == 0
     with pytest.raises(ValueError, match="power of two"):

@@ -16,11 +16,11 @@ from wardledger.llm.batches import offsets_of, slices_of
 from wardledger.llm.frames import whole_text
 from wardledger.llm.tokens import TextEncoder, read_tokenizer
 from wardledger.operators.groups import shuffle_partitions
-from wardledger.session import broadcast_if_small
 
 MAX_LENGTH = 1024
 BATCH_TOKENS = 65_536
 
+_CELL = ["length", "cell"]
 _CELL_BITS_BEYOND_PARTITIONS = 3
 
 
@@ -53,38 +53,32 @@ def number_sequences(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed:
 
     Both ids count from 0 without gaps, longest bucket first, in a seeded order that does not depend on the cluster.
     A batch is ``batch_tokens`` tokens of one bucket; only a bucket's last may be short. Repeats of a piece get
-    consecutive ids. The pieces are read twice, to count and to number them, so costly ones are best stored first.
+    consecutive ids. The pieces are computed and shuffled once: the cells' sizes are read from the same shuffle.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "start")
     # A cell is a range of draws. Each bucket has several per shuffle partition, so the fullest spreads evenly.
     cell = F.shiftright(draw, 64 - shuffle_partitions(pieces).bit_length() - _CELL_BITS_BEYOND_PARTITIONS)
     piece = F.struct(*pieces.drop("sequence_id", "offset", "batch_id"))
     drawn = pieces.select(piece.alias("piece"), "length", draw.alias("draw"), cell.alias("cell"))
+    placed = drawn.withColumn("place", F.row_number().over(Window.partitionBy(*_CELL).orderBy("draw", "piece")))
 
-    cells = drawn.groupBy("length", "cell").count()
+    cells = placed.groupBy(*_CELL).agg(F.max("place").cast("long").alias("count"))
     per_batch = F.expr(f"greatest({int(batch_tokens)} div length, 1)")
     in_bucket = F.sum("count").over(Window.partitionBy("length").orderBy("cell")) - F.col("count")
     batches_begun = F.ceil((F.col("in_bucket") + F.col("count")) / per_batch) - F.ceil(F.col("in_bucket") / per_batch)
     longer_buckets = Window.orderBy(F.desc("length")).rangeBetween(Window.unboundedPreceding, -1)
     starts = cells.withColumn("in_bucket", in_bucket).select(
-        "length",
-        "cell",
+        *_CELL,
         "in_bucket",
         F.coalesce(F.sum("count").over(longer_buckets), F.lit(0)).alias("first_sequence"),
         F.coalesce(F.sum(batches_begun).over(longer_buckets), F.lit(0)).alias("first_batch"),
         per_batch.alias("per_batch"),
     )
-
-    in_cell = F.row_number().over(Window.partitionBy("length", "cell").orderBy("draw", "piece")) - 1
-    return (
-        drawn.withColumn("in_cell", in_cell)
-        .join(broadcast_if_small(starts), ["length", "cell"])
-        .selectExpr(
-            "piece.*",
-            "first_sequence + in_bucket + in_cell AS sequence_id",
-            "0L AS offset",
-            "first_batch + (in_bucket + in_cell) div per_batch AS batch_id",
-        )
+    return placed.join(starts, _CELL, "left").selectExpr(
+        "piece.*",
+        "first_sequence + in_bucket + place - 1 AS sequence_id",
+        "0L AS offset",
+        "first_batch + (in_bucket + place - 1) div per_batch AS batch_id",
     )
 
 
