@@ -99,23 +99,23 @@ def span_problems(dimension: DataFrame) -> DataFrame:
 
 
 def repair_spans(dimension: DataFrame, compare: Comparison = folded) -> DataFrame:
-    """The dimension without reversed spans, overlaps or wrong flags. Every version stays, so facts keep theirs.
+    """The dimension without reversed spans, overlaps or wrong flags. Every version and every covered day stays.
 
-    A span ends no later than the next of its code begins. Of the spans that begin on one day the highest key is
-    kept; the others, and reversed spans, become empty. Sound histories come back unchanged.
+    A span that another of its code encloses and outlasts becomes empty, as does a reversed one; of equal spans the
+    highest key is kept. Each of the others ends no later than the next begins. So a code with an open version keeps
+    exactly one, and sound histories come back unchanged.
     """
     spans = dimension.withColumns({"code_key": compare("org_code"), "salt": salt(dimension, "provider_key")})
     cell = ["code_key", "valid_from", "salt"]
-    latest_first = Window.partitionBy("code_key").orderBy(F.unix_date("valid_from").desc())
+    by_code, start = Window.partitionBy("code_key"), F.unix_date("valid_from")
+    later = by_code.orderBy(start.desc()).rangeBetween(Window.unboundedPreceding, -1)
     cells = (
         spans.filter("valid_from < valid_to")
         .groupBy(cell)
-        .agg(F.max("provider_key").alias("highest_key"))
-        .select(
-            *cell,
-            F.max("highest_key").over(latest_first.rangeBetween(0, 0)).alias("kept_key"),
-            F.min("valid_from").over(latest_first.rangeBetween(Window.unboundedPreceding, -1)).alias("next_start"),
-        )
+        .agg(F.max(F.struct("valid_to", "valid_from", "provider_key")).alias("longest"))
+        .withColumn("furthest_so_far", F.max("longest").over(by_code.orderBy(start)))
+        .filter("longest = furthest_so_far")
+        .select(*cell, F.expr("longest.provider_key AS kept_key"), F.min("valid_from").over(later).alias("next_start"))
     )
     return (
         spans.join(cells, cell, "left")
@@ -131,11 +131,11 @@ def months_named(dimension: DataFrame) -> DataFrame:
     return dimension.select(F.explode(days).alias("day")).select(F.trunc("day", "month").alias("month_start"))
 
 
-def spans_by_code(dimension: DataFrame, *attributes: str) -> DataFrame:
+def spans_by_code(dimension: DataFrame, *attributes: str, compare: Comparison = folded) -> DataFrame:
     """One row per ``code_key`` with ``spans``: its distinct spans, each as its highest version has it."""
     span = ["provider_key", "valid_from", "valid_to", *attributes]
     distinct_spans = first_in_group(
-        _with_code_key(dimension).select("code_key", *span),
+        dimension.select(compare("org_code").alias("code_key"), *span),
         ["code_key", "valid_from", "valid_to"],
         F.desc("provider_key"),
     )
