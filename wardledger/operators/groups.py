@@ -123,6 +123,31 @@ def with_place(
     return rows.join(offsets, "_cell").withColumn("place", place).drop("_cell", "_before")
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, spread_by: ColumnOrName) -> DataFrame:
+    """Add ``rank``, 1 plus the number of the group's rows with a higher ``value``, and ``group_size``.
+
+    Rows are counted per value and salt, and only the counts are ranked, so no task holds the rows of a large tie.
+    """
+    salted, cell = rows.withColumn("_salt", salt(rows, spread_by)), [*keys, value, "_salt"]
+    counts = with_range_no(salted.groupBy(*cell).count(), *keys, value)
+    group = Window.partitionBy(*keys)
+    ranges = (
+        counts.groupBy(*keys, "range_no")
+        .agg(F.sum("count").alias("size"))
+        .withColumns(
+            {
+                "above": F.sum("size").over(group.orderBy(F.desc("range_no"))) - F.col("size"),
+                "group_size": F.sum("size").over(group),
+            }
+        )
+    )
+    in_range = Window.partitionBy(*keys, "range_no").orderBy(F.desc(value))
+    higher = F.sum("count").over(in_range) - F.sum("count").over(in_range.rangeBetween(0, 0))
+    ranks = join_null_safe(counts.withColumn("higher", higher), ranges, [*keys, "range_no"])
+    ranks = ranks.select(*cell, F.expr("above + higher + 1 AS rank"), "group_size")
+    return join_null_safe(salted, ranks, cell).drop("_salt")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], unique_id: str, *columns: str) -> DataFrame:
     """Add ``previous``: the id and ``columns`` of the group's row with the next lower id, or null.
 

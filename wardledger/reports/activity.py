@@ -14,14 +14,11 @@ from wardledger.functions.measures import (
 )
 from wardledger.functions.text import folded
 from wardledger.operators.calendar import by_calendar_month, months_earlier
-from wardledger.operators.groups import salt, shuffle_partitions, with_place
+from wardledger.operators.groups import with_rank
 from wardledger.operators.returns import provider_returns
 from wardledger.schema import DEPARTMENT_TYPES
 from wardledger.session import checkpointed
 
-# A parent's providers are ranked in narrow bands of performance, each of which may have its own task.
-_BANDS_PER_PARTITION = 64
-
 
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
@@ -103,18 +100,13 @@ def league_table(rows: DataFrame) -> DataFrame:
     """Each active provider's rank on performance within its parent and month, and its rank a month before."""
     returns = provider_returns(rows, parent_key=folded("parent_org"), attendances=attendances(), breaches=breaches())
     scored = returns.filter("attendances > 0").withColumn("performance", performance())
-
-    # Providers without a breach are the one large tie. They all rank first, so they can be scattered.
-    is_perfect = F.col("breaches") == 0
-    band = F.floor(F.least(1 - F.col("performance"), F.lit(1)) * (_BANDS_PER_PARTITION * shuffle_partitions(rows)))
-    cell = F.when(is_perfect, -1 - salt(scored, "org_code")).otherwise(band)
-    ranked = with_place(scored, ["month_start", "parent_key"], cell, F.desc("performance"), F.rank)
+    ranked = with_rank(checkpointed(scored), ["month_start", "parent_key"], "performance", spread_by="org_code")
     return ranked.select(
         "month_start",
         "org_code",
         "parent_key",
         "performance",
-        F.when(is_perfect, 1).otherwise(F.col("place")).alias("league_rank"),
+        F.col("rank").alias("league_rank"),
         F.col("group_size").alias("peer_count"),
     ).withColumn("previous_rank", months_earlier("league_rank", 1, per="org_code"))
 
