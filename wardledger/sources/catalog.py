@@ -4,6 +4,10 @@ from urllib.parse import unquote
 
 from wardledger.sources.store import LOAD_ID, Snapshot
 
+POINTER_VIEW = "published_folders"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def quoted_name(*parts: str) -> str:
     """A dotted SQL name with every part quoted."""
@@ -14,20 +18,22 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_terms(folder: str) -> list[str]:
-    levels = (level.split("=", 1) for level in folder.split("/"))
-    return [f"{quoted_name(column)} = {_literal(unquote(value))}" for column, value in levels]
+def _partition_path(folder: str) -> str:
+    """The folder's partition values, joined as ``concat_ws`` joins those of its rows."""
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
+    return "/".join(value for value in values if value != _NULL_PARTITION)
 
 
 def register_tables(snapshot: Snapshot, database: str) -> None:
     """Create the database if absent, and make ``database.<table>`` show each table of the snapshot.
 
-    ``<table>_loads`` is an external table over everything ever published; ``<table>`` is a view that
-    selects the snapshot's folders from it, so moving to a newer snapshot copies no data.
+    ``<table>_loads`` is an external table over everything ever published. ``<table>`` is a view of those folders
+    that one pointer view lists. The pointer is replaced last, so all tables move together and no data is copied.
     """
-    sql = snapshot.spark.sql
-    home = _literal(snapshot.location("_catalog"))
-    sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {home}")
+    sql, pointer = snapshot.spark.sql, quoted_name(database, POINTER_VIEW)
+    sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {_literal(snapshot.location('_catalog'))}")
+    sql(f"CREATE VIEW IF NOT EXISTS {pointer} AS {_pointer_query([])}")
+    live_folders = []
     for table in snapshot.tables:
         schema, loads = snapshot.schema(table), quoted_name(database, f"{table}_loads")
         partitioning = ", ".join(map(quoted_name, filter(None, [LOAD_ID, snapshot.partition_column(table)])))
@@ -35,12 +41,22 @@ def register_tables(snapshot: Snapshot, database: str) -> None:
             f"CREATE TABLE IF NOT EXISTS {loads} ({schema.toDDL()}, {LOAD_ID} STRING) USING parquet"
             f" PARTITIONED BY ({partitioning}) LOCATION {_literal(snapshot.location(table))}"
         )
-        partitions = [_partition_terms(folder) for folder in snapshot.folders(table)]
-        if partitions:
-            listed = " ".join(f"PARTITION ({', '.join(terms)})" for terms in partitions)
-            sql(f"ALTER TABLE {loads} ADD IF NOT EXISTS {listed}")
-        is_live = " OR ".join(" AND ".join(terms) for terms in partitions) or "false"
+        if folders := snapshot.folders(table):
+            sql(f"ALTER TABLE {loads} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
         sql(
-            f"CREATE OR REPLACE VIEW {quoted_name(database, table)}"
-            f" AS SELECT {', '.join(map(quoted_name, schema.names))} FROM {loads} WHERE {is_live}"
+            f"CREATE VIEW IF NOT EXISTS {quoted_name(database, table)}"
+            f" AS SELECT {', '.join(map(quoted_name, schema.names))} FROM {loads}"
+            f" WHERE array_contains((SELECT folders[{_literal(table)}] FROM {pointer}), concat_ws('/', {partitioning}))"
         )
+        live_folders += [_literal(table), f"array({', '.join(_literal(_partition_path(name)) for name in folders)})"]
+    sql(f"ALTER VIEW {pointer} AS {_pointer_query(live_folders)}")
+
+
+def _partition_clause(folder: str) -> str:
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    terms = (f"{quoted_name(column)} = {_literal(unquote(value))}" for column, value in levels)
+    return f"PARTITION ({', '.join(terms)})"
+
+
+def _pointer_query(names_and_folders: list[str]) -> str:
+    return f"SELECT CAST(map({', '.join(names_and_folders)}) AS MAP<STRING, ARRAY<STRING>>) AS folders"
