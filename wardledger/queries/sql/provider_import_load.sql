@@ -18,3 +18,5 @@ SELECT * EXCLUDE (fault),
             THEN 'two_current_versions'
     END AS reason
 FROM versions
+UNION ALL
+SELECT *, 'exact_copy' FROM (FROM provider_import EXCEPT ALL SELECT DISTINCT * FROM provider_import)
