@@ -29,11 +29,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables: two sizes of sample data, small tables full of odd rows, and empty tables."""
-    samples = os.environ["TEST_DATA_DIR"]
+    """Folders of input tables: three sizes of sample data, small tables full of odd rows, and empty tables."""
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return {
         "small": f"{samples}/sf0.001",
         "sample": f"{samples}/sf0.01",
+        "large": f"{samples}/sf0.1",
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }

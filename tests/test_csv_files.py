@@ -4,11 +4,12 @@ import gzip
 
 import pytest
 
-from tests.builders import settings
+from tests.builders import csv_text, settings
 from tests.compare import assert_rows, rows_of
 from wardledger.functions.fields import NULL_TOKENS
+from wardledger.plans.publishing import audit_folder
 from wardledger.plans.scanning import scan_monthly_files, scan_series
-from wardledger.sources.csv_files import list_csv_files, read_lines
+from wardledger.sources.csv_folder import CsvFolder
 
 
 def scanned(spark, folder, *columns):
@@ -64,19 +65,19 @@ def test_a_file_may_come_in_pieces_plain_or_compressed(spark, inbox):
 
 
 def test_file_names_come_through_unchanged(spark, inbox):
-    names = ["2025-09 (1).csv", "a+b 100%.csv", "[x]{y}*.csv"]
+    names = ["2025-09 (1).csv", "a+b 100%.csv", "[x]{y}*.csv", "_2.csv", ".3.csv", "copy 10:30.csv"]
     for name in [*names, "upper.CSV", "2025-12.csv.tmp"]:
         (inbox / name).write_text("Org Code\nA1\n")
-    assert list_csv_files(spark, str(inbox)) == sorted(names)
+    assert_rows(scan_series(spark, str(inbox)).select("file_no", "file_name"), enumerate(sorted(names), 1))
     assert_rows(scanned(spark, inbox, "file_name"), zip(names))
 
 
 def test_a_folder_without_csv_files_and_an_absent_file_are_errors(spark, inbox):
     (inbox / "notes.txt").write_text("Org Code\n")
     with pytest.raises(FileNotFoundError, match="no .csv file"):
-        read_lines(spark, str(inbox))
+        CsvFolder(spark, str(inbox))
     with pytest.raises(FileNotFoundError, match="lacks a.csv"):
-        read_lines(spark, str(inbox), ["a.csv"])
+        CsvFolder(spark, str(inbox), ["a.csv"])
 
 
 def test_the_series_follows_drifting_headers_and_skips_files_without_a_code(spark, inbox, caplog):
@@ -89,3 +90,24 @@ def test_the_series_follows_drifting_headers_and_skips_files_without_a_code(spar
         [("1.csv", 1, "A1", " Ash ", "N", "ash", "n"), ("4.csv", 3, "A1", None, "", "", "")],
     )
     assert "2.csv has no code column" in caplog.text
+
+
+def test_a_header_is_found_without_reading_the_rest_of_its_file(spark, inbox):
+    (inbox / "a.csv").mkdir()
+    (inbox / "a.csv" / "part-00000").write_text("\n\r\nOrg Code,Org name\nA1\n")
+    (inbox / "a.csv" / "part-00001.gz").write_text("not compressed, so that reading it would fail")
+    assert_rows(CsvFolder(spark, str(inbox)).headers.select("header"), [(["Org Code", "Org name"],)])
+
+
+def test_quoted_line_breaks_stay_in_their_field_across_splits_only_if_asked(spark, store, inbox):
+    names = ["Ash\nClinic", 'Elm "East"\r\n\n', "Fir", "\n" * 900 + "Oak"] * 10
+    for file in ("1.csv", "_2.csv"):
+        rows = [(f"{number}", name) for number, name in enumerate(names + ["New"] * (file != "1.csv"), 1)]
+        (inbox / file).write_bytes(csv_text([("Org Code", "Org name"), *rows]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+        found = rows_of(scan_monthly_files(spark, str(inbox), ["1.csv"], multiline=True), "row_no", "org_name")
+    assert_rows(found, enumerate(names, 1))
+    assert ('Clinic"',) in scanned(spark, inbox, "org_code")
+
+    audit_folder(store, str(inbox), multiline=True)
+    assert_rows(store.read("Added").select("current_month", "org_code"), [("_2.csv", "41")])

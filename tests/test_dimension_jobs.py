@@ -1,5 +1,7 @@
 """The jobs that load the dimensions: refusals, reruns, stops and restarts."""
 
+import os
+
 import pytest
 
 from tests.builders import (
@@ -21,6 +23,7 @@ from wardledger.functions.text import exact
 from wardledger.operators.scd2 import MergeRules
 from wardledger.plans import dimensions
 from wardledger.plans.merging import prepare_each
+from wardledger.plans.refusals import refusal_evidence
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, STAGING, OtherRulesError, Warehouse
 
 
@@ -70,6 +73,18 @@ def test_a_faulty_staging_table_changes_neither_dimension(warehouse):
         assert merge_month(warehouse, number, providers).verdict == verdict
     assert_dimensions(warehouse, [span(*ash, 2, None, "New provider", 2)], [2])
     assert_rows(warehouse.load_log().select("verdict"), zip(["ok", *(verdict for *_, verdict in offers)]))
+    assert_rows(
+        refusal_evidence(warehouse).select("reason", "found", "occurrences"),
+        [
+            ("empty_staging", None, 0),
+            ("month_values", label(3), 1),
+            ("month_values", None, 1),
+            ("bad_month", "2025-13", 1),
+            ("repeated_codes", "b1", 2),
+            ("bad_rows", "Org name", 1),
+            ("older_month", None, 0),
+        ],
+    )
 
 
 def test_the_latest_month_may_be_sent_again_unchanged_or_corrected(warehouse):
@@ -79,6 +94,7 @@ def test_the_latest_month_may_be_sent_again_unchanged_or_corrected(warehouse):
     assert_dimensions(warehouse, spans, [5])
     moves = rows_of(warehouse.load_log(), "new_inserted", "changed_opened", "last_seen_updated")
     assert moves == [(1, 0, 0), (0, 0, 0), (0, 1, 0)]
+    assert rows_of(warehouse.load_log(), "first_key", "last_key") == [(1, 1), (None, None), (2, 2)]
 
 
 def test_a_folder_load_publishes_month_by_month_and_goes_on_after_a_stop(warehouse, inbox):
@@ -96,6 +112,7 @@ def test_a_folder_load_publishes_month_by_month_and_goes_on_after_a_stop(warehou
     assert published < keys_of(warehouse)
     assert dimensions.load_folder(warehouse, folder) == []
     assert warehouse.snapshot().version == 6
+    assert len(warehouse.read(DIM_PROVIDER).inputFiles()) == len(warehouse.snapshot().folders(DIM_PROVIDER))
 
 
 def test_a_refused_month_counts_as_never_loaded_and_a_rerun_changes_nothing(warehouse, inbox):
@@ -187,3 +204,40 @@ def test_sql_users_see_each_publish_and_a_second_set_up_keeps_history(spark, tmp
     assert row_counts() == [8, 8, 10, 2]
     warehouse.set_up()
     assert row_counts() == [0, 0, 10, 2]
+
+
+def test_a_folder_load_merges_a_corrected_latest_file_and_refuses_a_changed_older_one(warehouse, inbox):
+    ash, elm, alder = ("A1", "N", "Ash"), ("E1", "N", "Elm"), ("A1", "N", "Alder")
+    dimensions.load_folder(warehouse, write_files(inbox, {1: [ash, elm], 2: [ash, elm], 3: [ash, elm]}))
+    published, first_sent = keys_of(warehouse), (inbox / file_name(3)).stat()
+    write_files(inbox, {1: [elm, ash], 2: [alder], 3: [alder, elm]})
+    os.utime(inbox / file_name(3), ns=(first_sent.st_atime_ns, first_sent.st_mtime_ns))
+    dimensions.load_folder(warehouse, str(inbox))
+
+    assert rows_of(warehouse.deliveries().drop("verdict"))[3:] == [
+        (file_name(1), "unchanged", 0, 0, 0),
+        (file_name(2), "older_month", 0, 0, 0),
+        (file_name(3), "corrected", 1, 1, 1),
+    ]
+    spans = [span(*ash, 1, 3, "New provider", 3), span(*alder, 3, None, "Attribute change", 3)]
+    assert_dimensions(warehouse, [*spans, span(*elm, 1, None, "New provider", 3)], [1, 2, 3])
+    assert published < keys_of(warehouse)
+    version = warehouse.snapshot().version
+    dimensions.load_folder(warehouse, str(inbox))
+    assert warehouse.snapshot().version == version
+
+
+def test_sql_users_find_both_dimensions_at_one_publish_after_every_catalog_statement(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), database="one_publish")
+    merge_month(warehouse, 1, HALF_YEAR[1])
+    warehouse.import_tables({STAGING: staged_rows(spark, 2, HALF_YEAR[2])})
+    run, seen = spark.sql, []
+    latest = "(SELECT max(month({})) FROM one_publish.{})".format
+
+    def run_and_look(statement):
+        run(statement)
+        seen.append(run(f"SELECT {latest('last_seen_month', DIM_PROVIDER)}, {latest('month_start', DIM_DATE)}").first())
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    dimensions.merge_staged(warehouse)
+    assert list(dict.fromkeys(seen)) == [(1, 1), (2, 2)]

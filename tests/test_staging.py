@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import HALF_YEAR, half_year, write_files
 from tests.compare import assert_rows
+from wardledger.plans.refusals import refusal_evidence
 from wardledger.plans.staging import Delivery, stage_file, stage_folder
 from wardledger.plans.warehouse import STAGING
 from wardledger.schema import PROVIDER_COLUMNS
@@ -62,3 +63,25 @@ def test_staging_stops_if_the_folder_has_no_csv_file(warehouse, inbox):
     with pytest.raises(FileNotFoundError):
         stage_folder(warehouse, str(inbox))
     assert warehouse.snapshot().version == 0
+
+
+def test_staging_reads_only_the_chosen_file_a_second_time(spark, inbox):
+    delivery = Delivery(spark, write_files(inbox, half_year(1, 2, 3)))
+    assert delivery.staged_rows(delivery.passed[1:2]).inputFiles() == [(inbox / "2025-02.csv").as_uri()]
+
+
+def test_oddly_named_and_unreadable_files_are_refused_with_evidence_and_stop_no_other(warehouse, inbox):
+    folder = write_files(inbox, half_year(1))
+    (inbox / "_2.csv").write_bytes((inbox / "2025-01.csv").read_bytes())
+    (inbox / "copy 10:30.csv").write_text("Period\nx\nx\nPeriod\nTOTAL\n")
+    (inbox / "2025-02.csv" / "stray").mkdir(parents=True)
+    assert stage_folder(warehouse, folder).staged_file == "2025-01.csv"
+    assert_rows(
+        refusal_evidence(warehouse),
+        [
+            ("_2.csv", "_2", "month_mismatch", "2025-01", 10),
+            ("copy 10:30.csv", "copy 10:30", "period_values", "x", 2),
+            ("copy 10:30.csv", "copy 10:30", "period_values", "Period", 1),
+            ("2025-02.csv", "2025-02", "unreadable", None, 0),
+        ],
+    )

@@ -1,5 +1,7 @@
 """The streaming jobs: each run starts afresh from what the last one stored."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -21,6 +23,7 @@ from tests.builders import (
 from tests.compare import assert_rows
 from wardledger import schema
 from wardledger.operators.audit import KeyAudit
+from wardledger.plans.progress import Progress
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER
 from wardledger.reports.activity import parent_month_totals
 from wardledger.sources.store import Store
@@ -28,15 +31,27 @@ from wardledger.streaming import loading, monitoring, revisions
 from wardledger.streaming.runner import watch_parquet
 
 
+def back_date(files, days):
+    then = time.time() - days * 24 * 3600
+    for file in files:
+        os.utime(file, (then, then))
+
+
+def refusals_in(store):
+    return Progress(store.snapshot()).as_table(store.spark).select("source", "verdict")
+
+
 class Landing:
-    """A watched folder that gets one subfolder per delivery."""
+    """A watched folder that gets one subfolder per delivery. Each delivery's files are 60 days older than the last."""
 
     def __init__(self, spark, folder, layout):
         self.spark, self.folder = spark, folder
         self.stream = watch_parquet(spark, str(folder), layout)
 
     def deliver(self, rows):
-        rows.coalesce(2).write.parquet(str(self.folder / str(len(list(self.folder.iterdir())))))
+        number = len(list(self.folder.iterdir()))
+        rows.coalesce(2).write.parquet(str(self.folder / str(number)))
+        back_date((self.folder / str(number)).iterdir(), 60 * number)
 
     def run(self, job, store, *deliveries):
         """Deliver some months of the half year and run the job, for each of the deliveries in turn."""
@@ -85,12 +100,16 @@ def test_good_files_are_staged_once_and_bad_ones_are_logged(spark, warehouse, in
     write_files(inbox, half_year(1))
     (inbox / "2025-02 (1).csv").write_text("Period\n")
     (inbox / "notes.txt").write_text("Period\n")
+    (inbox / "copy 10:30.csv").write_text("Period\n")
+    back_date([inbox / file_name(1), inbox / "2025-02 (1).csv"], 60)
     job.catch_up(warehouse)
     (inbox / "2025-04.csv").touch()
+    (inbox / "_2.csv").write_text("Period\n")
     job.catch_up(warehouse)
 
     assert_rows(warehouse.read(loading.STAGED_HISTORY).groupBy("report_month").count(), [(label(1), 10), (label(3), 8)])
     refusals = [("2025-02 (1).csv", "totals_rows"), ("2025-04.csv", "no_period_column")]
+    refusals += [("copy 10:30.csv", "totals_rows"), ("_2.csv", "totals_rows")]
     assert_rows(warehouse.load_log().select("source", "verdict"), refusals)
 
 
@@ -107,7 +126,8 @@ def test_each_absence_is_alerted_exactly_once_despite_a_stop(spark, files, store
     job = monitoring.alert_on_absence(files.stream)
     files.deliver(monthly_rows(spark, half_year(1, 2, 3)))
     stop(job, store)
-    files.run(job, store, [4, 5, 6])
+    files.run(job, store, [4, 5, 6, 2])
+    assert_rows(refusals_in(store), [(file_name(2), "older_month")])
 
     alerts = [("d01", 1, 3), ("e01", 2, 4), ("f01", 3, 5), ("f02", 3, 5)]
     expected = [(code, month(last_seen), month(alerted)) for code, last_seen, alerted in alerts]
@@ -129,7 +149,8 @@ def test_the_running_report_equals_one_audit_of_all_files(spark, files, store):
     job = monitoring.audit_arrivals(files.stream)
     files.deliver(monthly_rows(spark, half_year(1, 2)))
     stop_after_publishing(job, store)
-    files.run(job, store, [3], [4, 5, 6])
+    files.run(job, store, [3], [4, 5, 6, 1])
+    assert_rows(refusals_in(store), [(file_name(1), "older_month")])
     for name, events in KeyAudit(monthly_rows(spark, HALF_YEAR)).report_tables().items():
         assert_rows(store.read(name), events)
 

@@ -5,7 +5,7 @@ names the first check that failed.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.months import file_month, is_totals_period, label_month, period_month
 from wardledger.functions.text import Comparison, first_match, folded, too_long
-from wardledger.schema import FILE_HEADERS, FILE_LENGTH_LIMITS, PROVIDER_COLUMNS, VERSION_LENGTH_LIMITS
+from wardledger.schema import FILE_COLUMNS, FILE_HEADERS, FILE_LENGTH_LIMITS, PROVIDER_COLUMNS, VERSION_LENGTH_LIMITS
 
 OK = "ok"
 OLDER_MONTH = "older_month"
+UNREADABLE = "unreadable"
 CURRENT_CONFLICT = "two_current_versions"
 
 # Why staging refuses a file, in the order tested, in terms of the columns of ``file_verdicts``.
@@ -43,12 +44,17 @@ _LACKS_A_VALUE = "org_code IS NULL OR org_name IS NULL"
 
 @dataclass(frozen=True)
 class Batch:
-    """One full provider list on offer: a file, a numbered load, or what the staging table holds."""
+    """One full provider list on offer: a file, a numbered load, or what the staging table holds.
+
+    Where they are known, ``digest`` stands for its provider rows and ``modified`` tells one delivery from the next.
+    """
 
     source: str | int
     month: date | None
     row_count: int
     verdict: str
+    digest: str | None = field(default=None, compare=False)
+    modified: int | None = field(default=None, compare=False)
 
     @property
     def ok(self) -> bool:
@@ -60,6 +66,11 @@ class Batch:
         return self.month and f"{self.month:%Y-%m}"
 
 
+def rows_digest(weight: Column | int = 1) -> Column:
+    """An aggregate that is the same for the same rows of the file columns, in any order."""
+    return F.sum(F.xxhash64(*(F.coalesce(name, F.lit("")) for name in FILE_COLUMNS)).cast("decimal(20)") * weight)
+
+
 def _profile_headers(headers: DataFrame) -> DataFrame:
     known_names = F.array_intersect("header", F.lit(list(FILE_HEADERS.values())))
     return headers.select(
@@ -82,18 +93,25 @@ def _period_figures() -> list[Column]:
 
 
 def file_verdicts(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Whether staging accepts each file, from one scan. Repeated codes pass here and are caught before the merge."""
+    """Whether staging accepts each file, from one scan. Repeated codes pass here and are caught before the merge.
+
+    Rows that have a ``weight`` count that many times.
+    """
+    weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
     periods = rows.groupBy("file_name", "period").agg(
         is_totals_period().alias("is_total"),
-        F.count("*").alias("row_count"),
-        F.count_if(too_long(FILE_LENGTH_LIMITS)).alias("long_rows"),
-        F.count_if("has_surplus").alias("surplus_rows"),
+        F.sum(weight).alias("row_count"),
+        F.sum(weight * too_long(FILE_LENGTH_LIMITS).cast("int")).alias("long_rows"),
+        F.sum(weight * F.col("has_surplus").cast("int")).alias("surplus_rows"),
+        rows_digest(weight).alias("digest"),
     )
     return (
-        periods.unionByName(_profile_headers(headers), allowMissingColumns=True)
+        periods.filter("row_count != 0")
+        .unionByName(_profile_headers(headers), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             *_period_figures(),
+            F.expr("string(sum(IF(is_total, NULL, digest))) AS digest"),
             F.expr("zeroifnull(sum(row_count)) AS row_count"),
             F.expr("zeroifnull(sum(surplus_rows)) AS surplus_rows"),
             F.expr("any(has_period_column) AS has_period_column"),
@@ -134,6 +152,26 @@ def batch_verdicts(
     return profile.withColumn("verdict", first_match(MONTH_FAULTS | GRAIN_FAULTS, OK))
 
 
+def staging_verdict(staged: DataFrame, compare: Comparison = folded) -> DataFrame:
+    """Whether the staging table can be merged, from one scan: a single row, or none if the table is empty."""
+    codes = staged.groupBy("report_month", compare("org_code")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.expr(_LACKS_A_VALUE)).alias("bad_rows"),
+        rows_digest().alias("digest"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("row_count", "bad_rows", "digest")]
+    labels = codes.groupBy("report_month").agg(F.expr("count_if(row_count > 1) AS repeated_codes"), *sums)
+    profile = labels.agg(
+        F.count("*").alias("month_values"),
+        F.max(label_month("report_month")).alias("month_start"),
+        F.sum("repeated_codes").alias("repeated_codes"),
+        *sums,
+    )
+    return profile.filter("row_count > 0").withColumns(
+        {"verdict": first_match(MONTH_FAULTS | GRAIN_FAULTS, OK), "digest": F.col("digest").cast("string")}
+    )
+
+
 def load_verdicts(rows: DataFrame, compare: Comparison = folded) -> DataFrame:
     """Whether each file passes both gates, from one scan of rows that are already split into the file columns.
 
@@ -169,7 +207,8 @@ def refuse_older_months(verdicts: DataFrame, *offered_order: str) -> DataFrame:
 def list_batches(verdicts: DataFrame, by: str, *offered_order: str) -> list[Batch]:
     """The verdicts, one per file or load, in the order offered and then by name."""
     in_order = verdicts.coalesce(1).sortWithinPartitions(*map(F.asc_nulls_last, offered_order), by)
-    return [Batch(*row) for row in in_order.select(by, "month_start", "row_count", "verdict").collect()]
+    fields = [name for name in (by, "month_start", "row_count", "verdict", "digest") if name in verdicts.columns]
+    return [Batch(*row) for row in in_order.select(*fields).collect()]
 
 
 def admit(batches: Iterable[Batch], latest_month: date | None = None, has_conflicts: bool = False) -> list[Batch]:

@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType
 from wardledger.functions.text import Comparison, differs, first_match, folded
 from wardledger.operators.calendar import EXPIRY_GAP, LoadCalendar
 from wardledger.operators.gates import Batch
-from wardledger.operators.groups import salt, with_place
+from wardledger.operators.groups import first_in_group, salt, with_place
 from wardledger.schema import DIM_PROVIDER, OPEN_END, PROVIDER_COLUMNS
 from wardledger.session import checkpointed, local_table
 
@@ -70,6 +70,10 @@ class Moves(NamedTuple):
     def versions_opened(self) -> int:
         return self.changed_opened + self.new_inserted + self.reappeared
 
+    @property
+    def versions_closed(self) -> int:
+        return self.changed_closed + self.expired
+
 
 def current_versions(dimension: DataFrame) -> DataFrame:
     """The live version of each provider."""
@@ -291,3 +295,13 @@ def history_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("old.valid_to").alias("old_valid_to"),
         F.col("new.valid_to").alias("new_valid_to"),
     )
+
+
+def with_published_keys(spans: DataFrame, published: DataFrame, highest_key: int, compare: Comparison) -> DataFrame:
+    """Key a history that was worked out anew. A version with a published one's code and start keeps its key."""
+    version, stamp = ["code_key", "valid_from"], ["provider_key", "load_timestamp"]
+    known = published.select(compare("org_code").alias("code_key"), "valid_from", *stamp)
+    matched = spans.drop(*stamp).join(first_in_group(known, version, F.desc("provider_key")), version, "left")
+    matched = checkpointed(matched)
+    opened = assign_surrogate_keys(matched.filter("provider_key IS NULL"), highest_key)
+    return matched.filter("provider_key IS NOT NULL").unionByName(opened).select(DIM_PROVIDER.names)

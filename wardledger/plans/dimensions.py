@@ -5,7 +5,7 @@ entries. A refused batch changes no dimension. A job that stops halfway can simp
 """
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
 from itertools import chain
 from operator import attrgetter
 
@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.calendar import absent_months, list_months
-from wardledger.operators.gates import Batch, admit, batch_verdicts, list_batches, load_verdicts
+from wardledger.operators.evidence import batch_evidence
+from wardledger.operators.gates import Batch, admit, batch_verdicts, list_batches, load_verdicts, staging_verdict
 from wardledger.operators.returns import drop_totals
 from wardledger.plans.merging import prepare_each, prepare_merge
 from wardledger.plans.progress import Progress
+from wardledger.plans.refusals import clear_evidence, store_evidence
 from wardledger.plans.staging import Delivery
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
 from wardledger.schema import PROVIDER_COLUMNS
-from wardledger.sources.csv_files import CSV_SUFFIX, list_csv_files
+from wardledger.sources.csv_files import CSV_SUFFIX
 from wardledger.sources.store import Draft
 
 EMPTY_STAGING = "empty_staging"
@@ -34,15 +36,18 @@ def _not_yet_applied(draft: Draft, batches: Sequence[Batch]) -> list[Batch]:
 def _staged_batch(warehouse: Warehouse, draft: Draft) -> tuple[DataFrame, Batch]:
     """The staging table as a checked batch, named after the write that filled it."""
     source = "/".join([STAGING, *draft.folders(STAGING)])
-    rows = draft.read(STAGING).select(F.lit(source).alias("source"), "report_month", *PROVIDER_COLUMNS)
-    checked = list_batches(batch_verdicts(rows, "source", warehouse.rules.compare, limits={}), "source")
-    return rows.drop("report_month"), checked[0] if checked else Batch(source, None, 0, EMPTY_STAGING)
+    staged, named = draft.read(STAGING), F.lit(source).alias("source")
+    checked = list_batches(staging_verdict(staged, warehouse.rules.compare).select("*", named), "source")
+    return staged.select(named, *PROVIDER_COLUMNS), checked[0] if checked else Batch(source, None, 0, EMPTY_STAGING)
 
 
 def prepare_staged_merge(warehouse: Warehouse, draft: Draft) -> Batch:
-    """Merge whatever month is staged into the draft, and return the verdict."""
+    """Merge whatever month is staged into the draft, and return the verdict. A refusal's evidence is stored."""
     rows, batch = _staged_batch(warehouse, draft)
-    return prepare_merge(warehouse, draft, rows, "source", [batch])[0]
+    staged, progress = draft.read(STAGING).withColumn("file_name", F.lit(batch.source)), Progress(draft)
+    admitted = admit([batch], progress.latest_month, progress.has_conflicts)
+    store_evidence(draft, admitted, lambda refusals, _: batch_evidence(staged, refusals, warehouse.rules.compare))
+    return prepare_merge(warehouse, draft, rows, "source", admitted)[0]
 
 
 def merge_staged(warehouse: Warehouse) -> Batch:
@@ -53,32 +58,47 @@ def merge_staged(warehouse: Warehouse) -> Batch:
     return batch
 
 
-def load_folder(warehouse: Warehouse, folder: str) -> list[Batch]:
+def load_folder(warehouse: Warehouse, folder: str, multiline: bool = False) -> list[Batch]:
     """Take a folder's CSV files through staging into the dimensions, publishing month by month.
 
-    The files of months already merged are not read. Raises FileNotFoundError if the folder has no CSV file.
+    Files are told apart by their rows, whatever their times. One with the rows last merged for its month is skipped
+    and not returned. A corrected file of the latest month is merged, and one of an older month is refused. Raises
+    FileNotFoundError if the folder has no CSV file.
     """
-    draft = warehouse.draft()
-    merged = {month + CSV_SUFFIX for month in Progress(draft).merged_months()}
-    delivery = Delivery(warehouse.spark, folder, set(list_csv_files(warehouse.spark, folder)) - merged)
-    written = draft.write_aside(STAGING, delivery.staged_rows(delivery.passed), by="report_month")
+    draft, delivery = warehouse.draft(), Delivery(warehouse.spark, folder, multiline=multiline)
+    progress, compare = Progress(draft), warehouse.rules.compare
+    fresh = {}
+    for file in delivery.passed:
+        if progress.is_merged(file):
+            progress.record_delivery(file, is_unchanged=True)
+            clear_evidence(draft, [file])
+        else:
+            fresh[file.source] = file
+
+    written = draft.write_aside(STAGING, delivery.staged_rows(fresh.values()), by="report_month") if fresh else {}
     staged = draft.read(STAGING, chain.from_iterable(written.values()))
     staged = staged.withColumn("file_name", F.concat("report_month", F.lit(CSV_SUFFIX)))
-    checked = list_batches(batch_verdicts(staged, "file_name", warehouse.rules.compare), "file_name")
+    checked = [
+        replace(fresh[batch.source], row_count=batch.row_count, verdict=batch.verdict)
+        for batch in list_batches(batch_verdicts(staged, "file_name", compare), "file_name")
+    ]
     files = sorted([*checked, *delivery.refused], key=attrgetter("source"))
+    files = admit(files, progress.latest_month, progress.has_conflicts)
+
+    def evidence(refusals: DataFrame, names: list[str]) -> DataFrame:
+        return delivery.evidence(refusals, set(names) - set(fresh)).union(batch_evidence(staged, refusals, compare))
 
-    outcomes = []
+    store_evidence(draft, files, evidence)
     for file in prepare_each(warehouse, draft, staged, "file_name", files):
-        folders = written.get(file.source.removesuffix(CSV_SUFFIX))
-        # A rerun offers the refused files again; those of past months must not take staging back.
-        if folders and file.month >= (Progress(draft).latest_month or date.min):
-            draft.point(STAGING, folders)
+        progress.record_delivery(file)
+        if file.ok:
+            draft.point(STAGING, written[file.label])
+            clear_evidence(draft, [file])
         warehouse.publish(draft)
-        outcomes.append(file)
-    if not outcomes:
-        # Nothing has changed, but this session's catalog may not know the warehouse yet.
+    if not files:
+        # No dimension has changed, but this session's catalog may not know the warehouse yet.
         warehouse.publish(draft)
-    return outcomes
+    return files
 
 
 def pending_batches(warehouse: Warehouse, rows: DataFrame) -> list[Batch]:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.operators.gates import OK, Batch
+from wardledger.operators.gates import OK, OLDER_MONTH, Batch
 from wardledger.operators.scd2 import Moves
 from wardledger.session import local_table
 from wardledger.sources.store import Snapshot
@@ -21,6 +21,16 @@ _LOG_COLUMNS = {
     **dict.fromkeys([*Moves._fields, "first_key", "last_key"], "BIGINT"),
 }
 
+_DELIVERY_COLUMNS = {
+    **dict.fromkeys(["source", "outcome", "verdict"], "STRING"),
+    **dict.fromkeys(["opened", "closed", "changed"], "BIGINT"),
+}
+
+
+def _as_table(spark: SparkSession, entries: list[dict], columns: dict[str, str]) -> DataFrame:
+    rows = [[entry.get(name) for name in columns] for entry in entries]
+    return local_table(spark, rows, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+
 
 class Progress:
     """What loads need to know about the dimensions, kept in the published state so that none has to scan them."""
@@ -51,33 +61,71 @@ class Progress:
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The log, one row per entry."""
-        rows = [[entry.get(name) for name in _LOG_COLUMNS] for entry in self.entries]
-        return local_table(spark, rows, ", ".join(f"{name} {kind}" for name, kind in _LOG_COLUMNS.items()))
+        return _as_table(spark, self.entries, _LOG_COLUMNS)
+
+    @property
+    def deliveries(self) -> list[dict]:
+        """What became of each file that a folder load found new or replaced, oldest first."""
+        return self._state.get("deliveries", [])
+
+    def deliveries_table(self, spark: SparkSession) -> DataFrame:
+        """The deliveries, one row each."""
+        return _as_table(spark, self.deliveries, _DELIVERY_COLUMNS)
 
     def applied_sources(self) -> set[str]:
         """The files and loads that are merged, and so must not be merged again."""
         return {entry["source"] for entry in self.entries if entry["verdict"] == OK}
 
-    def merged_months(self) -> set[str]:
-        """The labels of the months that are merged, from whatever source."""
-        return {entry["report_month"] for entry in self.entries if entry["verdict"] == OK}
+    def is_merged(self, batch: Batch) -> bool:
+        """Whether the batch has exactly the rows that were last merged for its month.
+
+        If those are not known, as after a rebuild, a past month counts as unchanged and the latest is merged again.
+        """
+        if not batch.ok or not (merges := self._merges_of(batch.label)):
+            return False
+        digest = merges[-1].get("digest")
+        return digest == batch.digest if digest else batch.month != self.latest_month
+
+    def has_logged(self, batch: Batch) -> bool:
+        """Whether this very refusal is in the log."""
+        return self._entry(batch) in self.entries
 
     def record_refusal(self, batch: Batch) -> None:
         """Log a refused batch, unless a rerun only refuses it again for the same reason."""
         log.warning("Refused %s: %s", batch.source, batch.verdict)
-        if (entry := self._entry(batch)) not in self.entries:
-            self._state["loads"] = [*self.entries, entry]
+        if not self.has_logged(batch):
+            self._state["loads"] = [*self.entries, self._entry(batch)]
 
     def record_merge(self, batch: Batch, moves: Moves) -> None:
         """Log a merged batch with its moves and the keys that it used."""
         log.info("Merged %s: %s", batch.source, moves)
-        keys = {"first_key": self.highest_key + 1, "last_key": self.highest_key + moves.versions_opened}
+        last_key = self.highest_key + moves.versions_opened
+        keys = {"first_key": self.highest_key + 1, "last_key": last_key} if moves.versions_opened else {}
         self._state.update(
             loads=[*self.entries, self._entry(batch) | moves._asdict() | keys],
-            highest_key=keys["last_key"],
+            highest_key=last_key,
             latest_month=batch.month.isoformat(),
         )
 
+    def record_backfill(self, batch: Batch) -> None:
+        """Log a late batch that was put in its place."""
+        self._state["loads"] = [*self.entries, self._entry(batch)]
+
+    def record_delivery(self, file: Batch, is_unchanged: bool = False) -> None:
+        """Note a file's outcome, after its merge or refusal was logged. Finding it again as it was adds nothing."""
+        entry = self._entry(file) | {"opened": 0, "closed": 0, "changed": 0}
+        if file.ok and not is_unchanged:
+            *earlier, merge = self._merges_of(file.label)
+            moves = Moves(*map(merge.get, Moves._fields))
+            entry["outcome"] = "corrected" if earlier else "loaded"
+            entry.update(opened=moves.versions_opened, closed=moves.versions_closed, changed=moves.changed_opened)
+        else:
+            entry["outcome"] = {OK: "unchanged", OLDER_MONTH: OLDER_MONTH}.get(file.verdict, "invalid")
+            last_seen = {seen["source"]: (seen["modified"], seen["digest"]) for seen in self.deliveries}
+            if last_seen.get(file.source) == (file.modified, file.digest):
+                return
+        self._state["deliveries"] = [*self.deliveries, entry]
+
     def record_rollback(self, month: date) -> None:
         """Mark the loads of a month as undone, so that their sources can be offered again."""
         for entry in self.entries:
@@ -101,6 +149,9 @@ class Progress:
         """Forget all loads, for a rebuild."""
         self._state.update(loads=[], latest_month=None, has_conflicts=False)
 
+    def _merges_of(self, label: str | None) -> list[dict]:
+        return [entry for entry in self.entries if entry["verdict"] == OK and entry["report_month"] == label]
+
     @staticmethod
     def _entry(batch: Batch) -> dict:
         return {
@@ -108,4 +159,6 @@ class Progress:
             "report_month": batch.label,
             "verdict": batch.verdict,
             "row_count": batch.row_count,
+            "digest": batch.digest,
+            "modified": batch.modified,
         }

@@ -9,27 +9,30 @@ from wardledger.operators.audit import IDENTITY, keep_first, with_identity
 from wardledger.operators.files import number_files
 from wardledger.operators.headers import auditable_files, conformed_rows
 from wardledger.schema import FILE_COLUMNS, FILE_ROWS
-from wardledger.sources.csv_files import file_rows, number_lines, read_headers, read_lines
+from wardledger.sources.csv_files import file_rows
+from wardledger.sources.csv_folder import CsvFolder
 
 
-def scan_monthly_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
+def scan_monthly_files(
+    spark: SparkSession, folder: str, names: Collection[str] | None = None, multiline: bool = False
+) -> DataFrame:
     """Every row of the files as text, bound by header name and numbered in file order."""
-    lines = read_lines(spark, folder, names)
-    rows = file_rows(number_lines(lines), read_headers(lines))
-    return rows.select("file_name", "row_no", *FILE_COLUMNS, "has_surplus")
+    files = CsvFolder(spark, folder, names, multiline)
+    rows = file_rows(files.numbered_lines, files.headers)
+    return rows.select("file_name", F.col("row_id").alias("row_no"), *FILE_COLUMNS, "has_surplus")
 
 
-def read_file_rows(spark: SparkSession, folder: str) -> DataFrame:
+def read_file_rows(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """The folder's rows in the layout that the reports and backfills take. ``row_id`` rises within each file."""
-    lines = read_lines(spark, folder)
-    return file_rows(lines, read_headers(lines)).select(FILE_ROWS.names)
+    rows = scan_monthly_files(spark, folder, multiline=multiline)
+    return rows.withColumnRenamed("row_no", "row_id").select(FILE_ROWS.names)
 
 
 def scan_series(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
     """The files as the audit sees them: numbered, with one row per code and its comparison keys."""
-    lines = read_lines(spark, folder, names)
-    files = auditable_files(read_headers(lines))
-    series = with_identity(keep_first(conformed_rows(lines, files))).join(number_files(files), "file_name")
-    return series.select(
+    source = CsvFolder(spark, folder, names)
+    files = auditable_files(source.headers)
+    series = with_identity(keep_first(conformed_rows(source.numbered_lines, files)))
+    return series.join(number_files(files), "file_name").select(
         "file_name", "file_no", "org_code", "org_name", F.col("parent_org").alias("parent_name"), *IDENTITY
     )

@@ -2,18 +2,23 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import schema
 from wardledger.functions.months import file_stem
-from wardledger.operators.gates import Batch, file_verdicts, list_batches
+from wardledger.operators.evidence import file_evidence
+from wardledger.operators.gates import UNREADABLE, Batch, file_verdicts, list_batches
 from wardledger.operators.returns import drop_totals
 from wardledger.plans.progress import Progress
+from wardledger.plans.refusals import store_evidence
 from wardledger.plans.warehouse import STAGING, Warehouse
-from wardledger.sources.csv_files import file_rows, read_headers, read_lines
+from wardledger.sources.csv_files import file_rows
+from wardledger.sources.csv_folder import CsvFolder
+from wardledger.sources.store import Draft
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +26,12 @@ log = logging.getLogger(__name__)
 class Delivery:
     """Some or all CSV files of a folder, checked in one pass. ``batches`` has their verdicts in name order."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: Collection[str] | None = None):
-        lines = read_lines(spark, folder, names)
-        headers = read_headers(lines)
-        self._rows = file_rows(lines, headers)
-        self.batches = list_batches(file_verdicts(self._rows, headers), "file_name")
+    def __init__(self, spark: SparkSession, folder: str, names: Collection[str] | None = None, multiline: bool = False):
+        self._files = files = CsvFolder(spark, folder, names, multiline)
+        verdicts = file_verdicts(file_rows(files.weighted_lines(), files.headers), files.headers)
+        batches = list_batches(verdicts, "file_name") + [Batch(name, None, 0, UNREADABLE) for name in files.unreadable]
+        self.batches = [replace(batch, modified=files.modified[batch.source]) for batch in batches]
+        self.batches.sort(key=attrgetter("source"))
 
     @property
     def passed(self) -> list[Batch]:
@@ -36,11 +42,22 @@ class Delivery:
         return [batch for batch in self.batches if not batch.ok]
 
     def staged_rows(self, passed: Iterable[Batch]) -> DataFrame:
-        """The provider rows of files that passed, in the staging layout."""
-        rows = drop_totals(self._rows.filter(F.col("file_name").isin([batch.source for batch in passed])))
+        """The provider rows of files that passed, in the staging layout. Only those files are read."""
+        rows = drop_totals(file_rows(self._files.body_lines([batch.source for batch in passed]), self._files.headers))
         # The gate has shown that the periods name the same month as the file.
         return rows.withColumn("report_month", file_stem("file_name")).select(schema.STAGING.names)
 
+    def evidence(self, refusals: DataFrame, names: Collection[str]) -> DataFrame:
+        """The values behind the refusals of the named files. Only those files are read."""
+        headers = self._files.headers
+        return file_evidence(file_rows(self._files.weighted_lines(names), headers), headers, refusals)
+
+    def record_refusals(self, draft: Draft) -> None:
+        """Log the refused files in the draft, with their evidence."""
+        store_evidence(draft, self.refused, self.evidence)
+        for batch in self.refused:
+            Progress(draft).record_refusal(batch)
+
 
 @dataclass(frozen=True)
 class StagingResult:
@@ -51,15 +68,16 @@ class StagingResult:
     refused: dict[str, str]
 
 
-def stage_folder(warehouse: Warehouse, folder: str, names: Collection[str] | None = None) -> StagingResult:
+def stage_folder(
+    warehouse: Warehouse, folder: str, names: Collection[str] | None = None, multiline: bool = False
+) -> StagingResult:
     """Offer a folder's CSV files to staging in name order. Raises FileNotFoundError if there are none.
 
     Each file that passes would replace the one before it, so only the last of them is written.
     """
-    delivery = Delivery(warehouse.spark, folder, names)
+    delivery = Delivery(warehouse.spark, folder, names, multiline)
     draft = warehouse.draft()
-    for batch in delivery.refused:
-        Progress(draft).record_refusal(batch)
+    delivery.record_refusals(draft)
     last_passed = delivery.passed[-1:]
     if last_passed:
         draft.replace(STAGING, delivery.staged_rows(last_passed))
@@ -74,9 +92,9 @@ def stage_folder(warehouse: Warehouse, folder: str, names: Collection[str] | Non
     return result
 
 
-def stage_file(warehouse: Warehouse, folder: str, name: str) -> StagingResult:
+def stage_file(warehouse: Warehouse, folder: str, name: str, multiline: bool = False) -> StagingResult:
     """Replace staging with one named file. If it is refused, staging stays as it was."""
-    return stage_folder(warehouse, folder, [name])
+    return stage_folder(warehouse, folder, [name], multiline)
 
 
 def staged_row_count(warehouse: Warehouse) -> DataFrame:

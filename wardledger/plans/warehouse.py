@@ -52,7 +52,7 @@ class Warehouse(Store):
         if self.database:
             register_tables(draft, self.database)
             self.spark.sql(
-                f"CREATE OR REPLACE VIEW {quoted_name(self.database, PROVIDER_VIEW)} AS"
+                f"CREATE VIEW IF NOT EXISTS {quoted_name(self.database, PROVIDER_VIEW)} AS"
                 f" SELECT {', '.join(schema.PROVIDER_COLUMNS)} FROM {quoted_name(self.database, STAGING)}"
             )
 
@@ -88,6 +88,10 @@ class Warehouse(Store):
         """Every batch offered so far: its verdict and, if it was merged, its moves and its range of keys."""
         return Progress(self.snapshot()).as_table(self.spark)
 
+    def deliveries(self) -> DataFrame:
+        """The outcome of every file that a folder load found new or replaced, and the versions it moved."""
+        return Progress(self.snapshot()).deliveries_table(self.spark)
+
     def versions_with_source(self) -> DataFrame:
         """The provider dimension with ``source``, the logged batch that opened each version."""
         loads = self.load_log().selectExpr("source", "CAST(report_month AS DATE) AS month", "first_key", "last_key")

@@ -1,113 +1,22 @@
-"""Folders of CSV files whose headers differ from file to file.
+"""The lines of CSV files whose headers differ from file to file.
 
-A folder is first read as *lines*: ``line_id``, ``file_name`` and ``line``, where ``line_id`` rises in
-file order. Each file's header then decides which field feeds which column, so any number of layouts is read
-in one scan and without a shuffle. All values stay text.
+*Lines* are ``line_id``, ``file_name`` and ``line``, where ``line_id`` rises in file order. Each file's header decides
+which field feeds which column, so any number of layouts is read in one scan and without a shuffle. All values stay
+text.
 """
 
-import re
-from collections.abc import Callable, Collection, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.fields import field_value, split_fields
-from wardledger.schema import CSV_LINES, FILE_HEADERS
-from wardledger.session import broadcast_if_small, local_table
-from wardledger.sources.filesystem import Folder
+from wardledger.schema import FILE_HEADERS
+from wardledger.session import broadcast_if_small
 
 CSV_SUFFIX = ".csv"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# monotonically_increasing_id keeps a row's place within its task in the low 33 bits.
-_PLACE_IN_TASK = (1 << 33) - 1
-_PIECE_PREFIX = "part-"
-# The pieces of a file may be up to 2**44 bytes each.
-_PIECE_BITS = 44
-
-
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's CSV files in load order. Raises FileNotFoundError if there are none."""
-    names = [entry.name for entry in Folder(spark, folder).entries() if entry.name.endswith(CSV_SUFFIX)]
-    if not names:
-        raise FileNotFoundError(f"{folder} holds no {CSV_SUFFIX} file")
-    return names
-
-
-def list_empty_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's CSV files that have no bytes."""
-    files = Folder(spark, folder)
-    return [name for name, _ in files.entries() if name.endswith(CSV_SUFFIX) and files.is_empty_file(name)]
-
-
-def read_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """The lines of the named CSV files of a folder, or of all of them.
-
-    A large file is read in splits, told apart by ``split_id``; the lines of one split have consecutive ids.
-    A file too large to ship whole may come as a folder of the same name that holds its pieces,
-    ``part-00000``, ``part-00001`` and so on, with the header in the first only.
-    """
-    wanted = set(list_csv_files(spark, folder) if names is None else names)
-    entries = [entry for entry in Folder(spark, folder).entries() if entry.name in wanted]
-    if missing := wanted - {entry.name for entry in entries}:
-        raise FileNotFoundError(f"{folder} lacks {', '.join(sorted(missing))}")
-
-    # One empty line per file keeps a file without content visible to the checks.
-    placeholders = local_table(spark, [(-1, entry.name, "") for entry in entries], CSV_LINES)
-    scans = [placeholders.withColumn("split_id", F.col("line_id")).coalesce(1)]
-    for in_pieces in (False, True):
-        if paths := [f"{folder}/{entry.name}" for entry in entries if entry.is_folder == in_pieces]:
-            scans.append(_scan(spark, paths, in_pieces))
-    return _with_fixed_splits(reduce(DataFrame.unionByName, scans))
-
-
-def _with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """Settle once how the files are dealt out to tasks, so that every pass sees the same line ids.
-
-    Spark would otherwise decide anew for each job, by the number of executors alive at the time.
-    """
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
-
-
-def _decoded(name: Column) -> Column:
-    """A name from the scan's metadata without its percent escapes. Most have none, and skip the slow decoder."""
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
-
-
-def _scan(spark: SparkSession, paths: list[str], in_pieces: bool) -> DataFrame:
-    split_id, encoded_name = F.col("_metadata.file_block_start"), F.col("_metadata.file_name")
-    if in_pieces:
-        after_prefix = F.substr(encoded_name, F.lit(len(_PIECE_PREFIX) + 1))
-        piece = F.substring_index(F.substring_index(after_prefix, "-", 1), ".", 1)
-        split_id += F.shiftleft(piece.cast("long"), _PIECE_BITS)
-        encoded_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-
-    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        _decoded(encoded_name).alias("file_name"),
-        F.expr(r"trim(TRAILING '\r' FROM value) AS line"),
-        split_id.alias("split_id"),
-    )
-    # A task reads fewer lines than a split has bytes, so the ids of one split stay below the next split's.
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK)
-    return lines.filter("line != ''").withColumn("line_id", F.col("split_id") + place)
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``row_no`` to the result of ``read_lines``: 0 for a file's header, then 1 and up for its rows.
-
-    Only the size of each split is shuffled, not the lines.
-    """
-    lines = lines.filter("line != ''")
-    splits = lines.groupBy("file_name", "split_id").agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
-    last_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_id")) - 1
-    shifts = splits.select("file_name", "split_id", (last_no - F.col("last_id")).alias("shift"))
-    numbered = lines.join(broadcast_if_small(shifts), ["file_name", "split_id"])
-    return numbered.selectExpr(*lines.columns, "line_id + shift AS row_no")
-
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per CSV file: ``file_name``, ``header_id`` and ``header``, the list of its column names.
@@ -120,10 +29,13 @@ def read_headers(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min(line_id).alias("header_id"), F.min_by("line", line_id).alias("line"))
     )
+    return broadcast_if_small(split_headers(first_lines))
+
+
+def split_headers(first_lines: DataFrame) -> DataFrame:
+    """Turn each file's first ``line``, which may be null, into its ``header``."""
     header = split_fields(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""))
-    return broadcast_if_small(
-        first_lines.select("file_name", "header_id", F.coalesce(header, F.array()).alias("header"))
-    )
+    return first_lines.select("file_name", "header_id", F.coalesce(header, F.array()).alias("header"))
 
 
 def leftmost_place(fits: Callable[[Column], Column]) -> Column:

@@ -1,41 +1,77 @@
 """Folder listings and small files, through Hadoop so that any path Spark can read works here too."""
 
 import uuid
+from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 8192
+
 
 class Entry(NamedTuple):
-    """A file or a subfolder."""
+    """A file or a subfolder, with its size in bytes and the time of its last change in milliseconds."""
 
     name: str
     is_folder: bool
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        return self.name.startswith(("_", "."))
 
 
 class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = self._hadoop.fs.Path
         unqualified = self._new_path(path)
-        self._system = unqualified.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = unqualified.getFileSystem(self._settings)
         self.path = self._system.makeQualified(unqualified).toString()
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
-    def entries(self, subfolder: str = "") -> list[Entry]:
-        """What the folder holds, in name order, without the names that Spark treats as hidden."""
+    def entries(self, subfolder: str = "", with_hidden: bool = False) -> list[Entry]:
+        """What the folder holds, in name order; by default without the names that Spark treats as hidden."""
         if not self._system.exists(self._at(subfolder)):
             return []
-        statuses = self._system.listStatus(self._at(subfolder))
-        found = (Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+        found = (
+            Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+            for status in self._system.listStatus(self._at(subfolder))
+        )
+        return sorted(entry for entry in found if with_hidden or not entry.is_hidden)
 
-    def is_empty_file(self, name: str) -> bool:
-        status = self._system.getFileStatus(self._at(name))
-        return status.isFile() and status.getLen() == 0
+    def lines(self, name: str) -> Iterator[bytes]:
+        """The lines of a plain or compressed file. Only as much is read as the caller takes."""
+        stream, codec = self._system.open(self._at(name)), self._codecs.getCodec(self._at(name))
+        try:
+            stream, rest = codec.createInputStream(stream) if codec else stream, b""
+            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
+                *whole, rest = (rest + chunk).split(b"\n")
+                yield from whole
+            yield rest
+        finally:
+            stream.close()
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy a file or subfolder into another folder."""
+        source, copy = (self._unchecked, self._at(name)), (target._unchecked, target._at(new_name))
+        self._hadoop.fs.FileUtil.copy(*source, *copy, False, self._settings)
+
+    @cached_property
+    def _codecs(self):
+        return self._hadoop.io.compress.CompressionCodecFactory(self._settings)
+
+    @property
+    def _unchecked(self):
+        """The file system without the local checksum files, whose names cannot be formed if there is a colon."""
+        return self._system.getRawFileSystem() if self.path.startswith("file:") else self._system
 
     def make(self, subfolder: str = "") -> None:
         """Create the folder, or one below it, unless it exists."""
@@ -59,7 +95,11 @@ class Folder:
         self.rename(unfinished, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename a file or folder in one step, never replacing another."""
+        """Rename a file or folder, unless the new name is taken.
+
+        HDFS itself refuses a taken name, so there only one of two racing writers wins. On a local disk or an object
+        store the name is checked a moment before the rename, which stops a late writer but not a simultaneous one.
+        """
         if self._system.exists(self._at(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._system.rename(self._at(name), self._at(new_name)):

@@ -137,7 +137,8 @@ class Draft(Snapshot):
             F.concat(F.lit(load_id), by).alias(LOAD_ID),
         )
         levels = [LOAD_ID, partition_by] if partition_by else [LOAD_ID]
-        tagged.write.parquet(self.location(table), mode="append", partitionBy=levels)
+        # Otherwise every task would write a file into every folder.
+        tagged.hint("rebalance", *levels).write.parquet(self.location(table), mode="append", partitionBy=levels)
         prefix = f"{LOAD_ID}={load_id}"
         written = (entry.name for entry in self._root.entries(table) if entry.name.startswith(prefix))
         return {folder.removeprefix(prefix): self._leaf_folders(table, folder) for folder in written}
@@ -198,6 +199,7 @@ class Store:
     def publish(self, draft: Draft) -> None:
         """Show all of the draft's changes at once; a draft without changes publishes nothing.
 
-        Raises FileExistsError if another writer has published since the draft was begun.
+        Raises FileExistsError if another writer has published since the draft was begun. Only on HDFS does that
+        also hold for two writers in the same instant; elsewhere the scheduler must keep them apart.
         """
         draft.save()

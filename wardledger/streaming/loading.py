@@ -7,10 +7,10 @@ from wardledger.operators.files import with_delivery_time
 from wardledger.operators.gates import list_batches, load_verdicts
 from wardledger.operators.returns import drop_totals
 from wardledger.plans.merging import prepare_merge
-from wardledger.plans.progress import Progress
 from wardledger.plans.staging import Delivery
 from wardledger.plans.warehouse import Warehouse
-from wardledger.sources.csv_files import list_empty_csv_files
+from wardledger.sources.csv_folder import csv_entries
+from wardledger.sources.filesystem import Folder
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table, watch_csv_names
 
@@ -20,16 +20,22 @@ STAGED_HISTORY = "staged_history"
 def stage_arrivals(spark: SparkSession, folder: str) -> StreamJob:
     """Validate each CSV file that lands in a folder. Good months are kept, and refusals are logged."""
 
+    def passed_over() -> set[str]:
+        """Spark's stream skips files without bytes or with hidden names, but their senders should hear back too."""
+        entries = csv_entries(Folder(spark, folder))
+        return {entry.name for entry in entries if entry.is_hidden or not (entry.size or entry.is_folder)}
+
+    def refuse_passed_over(draft: Draft) -> None:
+        if names := passed_over():
+            Delivery(spark, folder, names).record_refusals(draft)
+
     def apply(draft: Draft, arrivals: DataFrame) -> None:
-        names = {row.file_name for row in arrivals.distinct().collect()}
-        # Spark passes over files of no bytes, but their senders should hear of the refusal too.
-        delivery = Delivery(spark, folder, names | set(list_empty_csv_files(spark, folder)))
-        for file in delivery.refused:
-            Progress(draft).record_refusal(file)
+        delivery = Delivery(spark, folder, {row.file_name for row in arrivals.distinct().collect()} | passed_over())
+        delivery.record_refusals(draft)
         draft.replace_partitions(STAGED_HISTORY, delivery.staged_rows(delivery.passed), "report_month")
 
     history = Table(STAGED_HISTORY, schema.STAGING, "report_month")
-    return StreamJob("stage_arrivals", watch_csv_names(spark, folder), apply, [history])
+    return StreamJob("stage_arrivals", watch_csv_names(spark, folder), apply, [history], refuse_passed_over)
 
 
 def merge_arrivals(rows: DataFrame, warehouse: Warehouse, listing: DataFrame | None = None) -> StreamJob:

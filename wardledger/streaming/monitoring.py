@@ -4,25 +4,25 @@ Every file touches nearly every code, so the per-code state is an ordinary table
 combines with its rows in one shuffle.
 """
 
-import logging
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.months import file_month
 from wardledger.functions.text import folded
 from wardledger.operators.audit import AUDITED_COLUMNS, IDENTITY, KeyAudit, keep_first, with_identity
 from wardledger.operators.calendar import LoadCalendar
+from wardledger.operators.gates import OLDER_MONTH, list_batches
 from wardledger.operators.returns import coded_month_rows, return_months
+from wardledger.plans.progress import Progress
 from wardledger.reports.activity import parent_month_totals
 from wardledger.schema import ATTENDANCE_COLUMNS, BREACH_COLUMNS
 from wardledger.session import checkpointed, local_table, run_together
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table
 
-log = logging.getLogger(__name__)
-
 KEY_RECORDS = Table(
     "key_records",
     "org_code STRING, file_count INT, last_file STRING, org_name STRING, parent_org STRING,"
@@ -40,6 +40,13 @@ OPEN_AUDIT_ROWS = Table(
 )
 
 
+def _refuse_as_late(draft: Draft, rows: DataFrame) -> None:
+    """Put the files of these rows in the store's load log, since a later one has been applied already."""
+    files = rows.groupBy("file_name").agg(F.count("*").alias("row_count"), F.lit(OLDER_MONTH).alias("verdict"))
+    for file in list_batches(files.withColumn("month_start", file_month("file_name")), "file_name"):
+        Progress(draft).record_refusal(file)
+
+
 def track_keys(rows: DataFrame) -> StreamJob:
     """Keep one record per code: its latest name and parent, and how often its identity has changed.
 
@@ -75,11 +82,14 @@ def track_keys(rows: DataFrame) -> StreamJob:
 
 
 def alert_on_absence(rows: DataFrame) -> StreamJob:
-    """Raise one alert each time a code stays silent beyond its grace month. Files must come in month order."""
+    """Raise one alert each time a code stays silent beyond its grace month. A late file is logged as refused."""
 
     def apply(draft: Draft, files: DataFrame) -> None:
         watched_until = date.fromisoformat(draft.state.get("watched_until", date.min.isoformat()))
-        months = [month for month in return_months(files) if month > watched_until]
+        arrived = return_months(files)
+        months = [month for month in arrived if month > watched_until]
+        if months != arrived:
+            _refuse_as_late(draft, files.filter(file_month("file_name") <= F.lit(watched_until)))
         if not months:
             return
         fresh = coded_month_rows(files).filter(F.col("month_start") >= F.lit(months[0]))
@@ -117,14 +127,14 @@ def total_by_parent(rows: DataFrame) -> StreamJob:
 
 
 def audit_arrivals(rows: DataFrame) -> StreamJob:
-    """Append to the change report the events that each file completes. Files must come in name order."""
+    """Append to the change report the events that each file completes. A late file is logged as refused."""
 
     def apply(draft: Draft, files: DataFrame) -> None:
         audited = draft.state.get("audited_files", [])
         since = max(audited, default="")
         arrived = sorted(row.file_name for row in files.select("file_name").distinct().collect())
         if late := [name for name in arrived if name <= since]:
-            log.warning("Not audited, because %s already was: %s", since, ", ".join(late))
+            _refuse_as_late(draft, files.filter(F.col("file_name") <= since))
 
         names = audited + arrived[len(late) :]
         audit = KeyAudit(

@@ -1,8 +1,8 @@
 """Running figures from the correction feed, which repeats and reorders its messages.
 
-The stream lets each ``revision_id`` through once, and every micro-batch is folded into a stored table. No
-message may be dropped for being late, so there is no watermark: Spark's state keeps one id per message, on the
-executors' disks.
+Each ``revision_id`` counts once, and every micro-batch is folded into a stored table. No message may be dropped for
+being late, so the ids seen are kept for good, in a table divided by month. The copies of a message fall in the same
+month, so a micro-batch reads only the months that it touches, and the stream itself holds no state.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,8 @@ from wardledger.functions.measures import attendances, breaches
 from wardledger.functions.months import label_month, month_gap
 from wardledger.functions.text import folded
 from wardledger.operators.revisions import RETURN_KEY, is_usable, usable_revisions
-from wardledger.plans.upsert import accumulate
+from wardledger.plans.upsert import accumulate, clustered
+from wardledger.session import checkpointed
 from wardledger.sources.store import Draft
 from wardledger.streaming.runner import StreamJob, Table
 
@@ -33,10 +34,17 @@ DAILY_REVISIONS = Table(
 
 
 def _accumulating(name: str, messages: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    def apply(draft: Draft, unseen: DataFrame) -> None:
+    month = table.partition_by
+    seen = Table(f"{table.name}_seen", f"revision_id BIGINT, {month} DATE", partition_by=month)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        batch = checkpointed(batch.dropDuplicates(["revision_id"]))
+        known = draft.read(seen.name).filter(F.col(month).isin(batch.agg(F.collect_set(month)).first()[0]))
+        unseen = checkpointed(batch.join(known, "revision_id", "left_anti"))
         accumulate(draft, table.name, unseen, combine)
+        draft.append(seen.name, clustered(unseen.select("revision_id", month), month))
 
-    return StreamJob(name, messages.dropDuplicates(["revision_id"]), apply, [table])
+    return StreamJob(name, messages, apply, [table, seen])
 
 
 def _latest_per_return(rows: DataFrame) -> DataFrame:

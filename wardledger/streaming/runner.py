@@ -13,8 +13,8 @@ from wardledger.sources.csv_files import CSV_SUFFIX
 from wardledger.sources.filesystem import Folder
 from wardledger.sources.store import Draft, Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# By default Spark ignores a file that is a week older than the newest it has seen, and a late month is older than that.
+_ANY_AGE = "365000d"
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -22,7 +22,7 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
     Each micro-batch takes all that is new, so a delivery moved in as one subfolder arrives whole.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def watch_csv_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,18 +36,12 @@ def watch_csv_names(spark: SparkSession, folder: str) -> DataFrame:
         format="binaryFile",
         schema="path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
         recursiveFileLookup=True,
+        maxFileAge=_ANY_AGE,
     )
     name = F.substring_index(F.substr("path", F.lit(len(prefix) + 1)), "/", 1)
     return listing.select(name.alias("file_name")).filter(F.col("file_name").endswith(CSV_SUFFIX))
 
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """Use RocksDB for stream state unless the session names a provider. Spark's default holds it all in memory."""
-    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
-        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
-        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
-
-
 class Table(NamedTuple):
     """A table that a job creates, empty, before its first micro-batch."""
 
@@ -58,13 +52,13 @@ class Table(NamedTuple):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the tables it maintains, and how one micro-batch changes them."""
+    """A stream, the tables it maintains, how one micro-batch changes them, and what to ``prepare`` at each start."""
 
     name: str
     stream: DataFrame
     apply: Callable[[Draft, DataFrame], None]
     tables: Sequence[Table] = ()
-    output_mode: str = "append"
+    prepare: Callable[[Draft], None] | None = None
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as ``"5 minutes"``, or else until it has caught up.
@@ -75,24 +69,22 @@ class StreamJob:
         draft = store.draft()
         for table in self.tables:
             draft.create(*table)
+        if self.prepare:
+            self.prepare(draft)
         store.publish(draft)
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             draft = store.draft()
             applied = draft.state.setdefault("streams", {})
             if batch_id <= applied.get(self.name, -1):
-                # Stateful operators save their state only when their output is consumed.
-                batch.write.save(format="noop", mode="append")
                 return
             self.apply(draft, batch)
             applied[self.name] = batch_id
             store.publish(draft)
 
-        _keep_state_on_disk(store.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{store.path}/_streams/{self.name}")
+            self.stream.writeStream.option("checkpointLocation", f"{store.path}/_streams/{self.name}")
             .foreachBatch(apply_once)
             .trigger(**trigger)
             .start()
