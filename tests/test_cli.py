@@ -47,6 +47,9 @@ def test_loading_a_folder_and_reading_the_log(warehouse, inbox, capsys):
     assert_rows(warehouse.read(DIM_PROVIDER).select(*SPAN), HALF_YEAR_HISTORY)
     assert run("load-log", warehouse.path) == DONE
     assert "totals_rows" in capsys.readouterr().out
+    for command, shown in (("evidence", "occurrences"), ("deliveries", "invalid")):
+        assert run(command, warehouse.path) == DONE
+        assert shown in capsys.readouterr().out
 
     assert run("restore", warehouse.path, 2) == DONE
     assert warehouse.read(DIM_DATE).count() == 2
@@ -98,6 +101,8 @@ def test_jobs_on_a_folder_of_files(store, inbox, capsys, command, table, shown):
 def test_rebuilding_and_putting_things_right(warehouse, rows):
     assert run("rebuild", warehouse.path, rows, "--facts") == DONE
     assert run("repair", warehouse.path) == DONE
+    assert run("compact", warehouse.path) == DONE
+    assert run("backfill", warehouse.path, rows) == DONE
     assert run("--exact", "roll-back", warehouse.path) == UNUSABLE
     assert run("roll-back", warehouse.path) == DONE
     assert [warehouse.read(table).count() for table in (DIM_DATE, DIM_PROVIDER, FACTS)] == [2, 10, 18]

@@ -1,5 +1,8 @@
 """Importing, repairing, rolling back and restoring dimensions. The damage is made up for the tests."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +16,10 @@ from tests.builders import (
     monthly_rows,
     span,
     staged_rows,
+    table,
 )
 from tests.compare import assert_rows, rows_of
+from wardledger import schema
 from wardledger.operators.constraints import key_violations
 from wardledger.operators.versions import repair_spans, span_problems
 from wardledger.plans import dimensions, facts, upkeep
@@ -51,7 +56,7 @@ def test_an_import_keeps_sound_versions_and_continues_their_keys(spark, warehous
 
     assert_rows(
         warehouse.read(upkeep.REJECTED_VERSIONS).select("provider_key", "reason"),
-        [(2, "two_current_versions"), (3, "two_current_versions"), (4, "null_value")],
+        [(1, "exact_copy"), (2, "two_current_versions"), (3, "two_current_versions"), (4, "null_value")],
     )
     assert_rows(warehouse.read(DIM_DATE).select("month_number"), zip([1, 2, 3]))
     dimensions.catch_up(warehouse, monthly_rows(spark, {4: [("A1", "N", "Ash")]}))
@@ -67,8 +72,8 @@ def test_a_wrong_month_can_be_rolled_back_and_loaded_afresh(spark, warehouse):
     warehouse.import_tables({STAGING: staged_rows(spark, 6, wrong_june)})
 
     assert upkeep.roll_back(warehouse) == month(6)
-    for table in (DIM_DATE, FACTS):
-        assert warehouse.read(table).agg(F.max("month_start")).first()[0] == month(5)
+    for name in (DIM_DATE, FACTS):
+        assert warehouse.read(name).agg(F.max("month_start")).first()[0] == month(5)
 
     reloaded = dimensions.catch_up(warehouse, monthly_rows(spark, HALF_YEAR))
     assert [(batch.label, batch.verdict) for batch in reloaded] == [("2025-06", "ok")]
@@ -85,9 +90,59 @@ def test_a_restore_is_exact_but_frees_no_key(spark, warehouse):
     dimensions.catch_up(warehouse, monthly_rows(spark, HALF_YEAR))
 
     upkeep.restore(warehouse, in_march.version)
-    for table in (DIM_PROVIDER, DIM_DATE):
-        assert_rows(warehouse.read(table), in_march.read(table))
+    for name in (DIM_PROVIDER, DIM_DATE):
+        assert_rows(warehouse.read(name), in_march.read(name))
 
     dimensions.catch_up(warehouse, monthly_rows(spark, HALF_YEAR))
     assert_rows(warehouse.read(DIM_PROVIDER).select(*SPAN), HALF_YEAR_HISTORY)
     assert sorted(rows_of(warehouse.read(DIM_PROVIDER), "provider_key")) == list(zip([*range(1, 14), *range(19, 24)]))
+
+
+def test_no_repair_of_any_three_spans_loses_a_covered_month_or_closes_a_live_provider(spark):
+    spans = list(product([1, 2, 3], [1, 2, 3, 4, None]))
+    damaged = [version(f"C{case}", *ends) for case, three in enumerate(product(spans, repeat=3)) for ends in three]
+
+    def cover(versions):
+        days = [month(number) for number in range(1, 6)]
+        return Counter((code, day) for code, _, _, start, end, *_ in versions for day in days if start <= day < end)
+
+    mended = rows_of(repair_spans(dimension_of(spark, damaged)), *SPAN)
+    assert len(mended) == len(damaged) and cover(mended) == dict.fromkeys(cover(damaged), 1)
+    assert sorted(row[0] for row in mended if row[5]) == sorted({row[0] for row in damaged if row[5]})
+
+
+def test_a_compaction_joins_split_versions_and_moves_their_facts(spark, warehouse):
+    split = [version("A1", 1, 3), version("A1", 3, 3, "Alder"), version("a1", 3, None, "ASH"), version("B1", 2, 2)]
+    stored = ({"month_start": month(number), "provider_key": key} for number, key in [(1, 1), (3, 2), (4, 3), (2, 4)])
+    warehouse.import_tables({DIM_PROVIDER: dimension_of(spark, split)})
+    draft = warehouse.draft()
+    draft.replace(FACTS, table(spark, schema.FACTS, stored), "month_start")
+    warehouse.publish(draft)
+
+    upkeep.compact_providers(warehouse)
+    compacted = warehouse.snapshot()
+    assert_rows(compacted.read(DIM_PROVIDER).select(*SPAN), [span("A1", "N", "Ash", 1, None, "New provider", 3)])
+    key_map = compacted.read(upkeep.KEY_MAP).select("provider_key", "action", "surviving_key")
+    assert_rows(key_map, [(1, "kept", 1), (2, "dropped", 1), (3, "absorbed", 1), (4, "dropped", None)])
+    assert_rows(compacted.read(FACTS).select(F.month("month_start"), "provider_key"), [(1, 1), (3, 1), (4, 1)])
+    assert_rows(compacted.read(upkeep.ORPHANED_FACTS).select("provider_key"), [(4,)])
+    upkeep.compact_providers(warehouse)
+    assert warehouse.snapshot().version == compacted.version
+
+
+def test_a_late_month_is_put_in_its_place_under_the_published_keys(spark, warehouse):
+    facts.backfill_facts(warehouse, monthly_rows(spark, half_year(1, 2, 4, 5, 6)))
+    keys = "org_code", "valid_from", "provider_key"
+    published = {(code, start): key for code, start, key in rows_of(warehouse.read(DIM_PROVIDER), *keys)}
+    rows = monthly_rows(spark, HALF_YEAR | {0: [("A01", "N", None)]})
+
+    assert [file.verdict for file in facts.backfill_late_months(warehouse, rows).batches] == ["bad_rows", "ok"]
+    after = warehouse.snapshot()
+    assert_rows(after.read(DIM_PROVIDER).select(*SPAN), HALF_YEAR_HISTORY)
+    for code, start, key in rows_of(after.read(DIM_PROVIDER), *keys):
+        assert key == published[code, start] if (code, start) in published else key > max(published.values())
+    tied = after.read(FACTS).filter("org_code = 'B01'").join(after.read(DIM_PROVIDER), "provider_key")
+    assert_rows(tied.select(F.month("month_start"), F.month("valid_from")), enumerate([1, 1, 3, 3, 5, 5], 1))
+    assert (after.read(DIM_DATE).count(), after.read(FACTS).count()) == (6, sum(map(len, HALF_YEAR.values())))
+    facts.backfill_late_months(warehouse, rows)
+    assert warehouse.snapshot().version == after.version

@@ -17,7 +17,7 @@ from wardledger.functions.text import exact, folded
 from wardledger.operators.calendar import EXPIRY_GAP
 from wardledger.operators.gates import Batch
 from wardledger.operators.scd2 import MergeRules
-from wardledger.plans import dimensions, facts, publishing, scanning, staging, upkeep
+from wardledger.plans import dimensions, facts, publishing, refusals, scanning, staging, upkeep
 from wardledger.plans.warehouse import OtherRulesError, Warehouse
 from wardledger.queries.index import all_queries
 from wardledger.session import build_session
@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a folder of input tables, each named <table>.parquet"},
     "--facts": {"action": "store_true", "help": "load the fact table too"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
     "--jdbc": {"action": "store_true", "help": "take the table from the database that WARDLEDGER_JDBC_URL names"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'; by default stop once caught up"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new folder instead of showing its top"},
@@ -108,10 +109,11 @@ def set_up(spark: SparkSession, args: Arguments) -> None:
     _warehouse(spark, args).set_up()
 
 
-@_command("warehouse", "folder", "file")
+@_command("warehouse", "folder", "file", "--multiline")
 def stage(spark: SparkSession, args: Arguments) -> int:
     """Validate a monthly file and replace the staging table with it."""
-    result = staging.stage_folder(_warehouse(spark, args), args.folder, [args.file] if args.file else None)
+    names = [args.file] if args.file else None
+    result = staging.stage_folder(_warehouse(spark, args), args.folder, names, args.multiline)
     return REFUSED if result.refused else DONE
 
 
@@ -122,10 +124,10 @@ def merge(spark: SparkSession, args: Arguments) -> int:
     return _status(facts.load_staged_facts(warehouse).batches if args.facts else [dimensions.merge_staged(warehouse)])
 
 
-@_command("warehouse", "folder")
+@_command("warehouse", "folder", "--multiline")
 def load(spark: SparkSession, args: Arguments) -> int:
-    """Stage and merge every file of a folder that is not merged yet."""
-    return _status(dimensions.load_folder(_warehouse(spark, args), args.folder))
+    """Stage and merge every file of a folder that is new, or corrects the latest month."""
+    return _status(dimensions.load_folder(_warehouse(spark, args), args.folder, args.multiline))
 
 
 @_command("warehouse", "rows")
@@ -141,6 +143,18 @@ def rebuild(spark: SparkSession, args: Arguments) -> int:
     return _status(facts.backfill_facts(warehouse, rows).batches if args.facts else dimensions.rebuild(warehouse, rows))
 
 
+@_command("warehouse", "rows")
+def backfill(spark: SparkSession, args: Arguments) -> int:
+    """Put months that came late into the dimensions and facts, keeping the published keys."""
+    return _status(facts.backfill_late_months(_warehouse(spark, args), _rows(spark, args)).batches)
+
+
+@_command("warehouse")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Drop empty provider versions, join needlessly split ones, and move their facts."""
+    upkeep.compact_providers(_warehouse(spark, args))
+
+
 @_command("warehouse", "dimension", "--jdbc")
 def import_providers(spark: SparkSession, args: Arguments) -> None:
     """Start a warehouse from another's provider dimension, setting aside what breaks a constraint."""
@@ -175,6 +189,18 @@ def load_log(spark: SparkSession, args: Arguments) -> None:
     _hand_over(_warehouse(spark, args).load_log(), args)
 
 
+@_command("warehouse", "--output", "--csv")
+def deliveries(spark: SparkSession, args: Arguments) -> None:
+    """List what became of each file that a folder load found new or replaced."""
+    _hand_over(_warehouse(spark, args).deliveries(), args)
+
+
+@_command("warehouse", "--output", "--csv")
+def evidence(spark: SparkSession, args: Arguments) -> None:
+    """List what the sender of each refused file has to fix."""
+    _hand_over(refusals.refusal_evidence(_warehouse(spark, args)), args)
+
+
 @_command("store", "table")
 def export(spark: SparkSession, args: Arguments) -> None:
     """Replace the table of the same name in the database that WARDLEDGER_JDBC_URL names."""
@@ -182,16 +208,16 @@ def export(spark: SparkSession, args: Arguments) -> None:
     log.info("%s now holds %d rows", args.table, landed)
 
 
-@_command("store", "folder")
+@_command("store", "folder", "--multiline")
 def audit(spark: SparkSession, args: Arguments) -> None:
     """Audit the provider codes of a folder's files and write the change report."""
-    publishing.audit_folder(Store(spark, args.store), args.folder).show(truncate=False)
+    publishing.audit_folder(Store(spark, args.store), args.folder, args.multiline).show(truncate=False)
 
 
-@_command("folder", "--output", "--csv")
+@_command("folder", "--multiline", "--output", "--csv")
 def scan(spark: SparkSession, args: Arguments) -> None:
     """Read a folder's files, unchecked, into the table of rows that backfills and reports take."""
-    _hand_over(scanning.read_file_rows(spark, args.folder), args)
+    _hand_over(scanning.read_file_rows(spark, args.folder, args.multiline), args)
 
 
 @_command("store", "rows")

@@ -15,19 +15,19 @@ def fact_rows(dated: DataFrame, versions: DataFrame, by_span: bool, compare: Com
     code once. A fact that finds none has a null ``provider_key``. ``untyped_values`` counts the measures
     that held something other than a count.
     """
-    typed = dated.select(
-        compare("org_code").alias("code_key"),
-        "month_start",
-        "org_code",
-        filled_measures().alias("sent_values"),
-        *typed_measures(),
-    )
+    typed = dated.select("month_start", "org_code", filled_measures().alias("sent_values"), *typed_measures())
+    typed = typed.withColumn("untyped_values", F.col("sent_values") - filled_measures())
+    return tie_to_versions(typed, versions, by_span, compare)
+
+
+def tie_to_versions(typed: DataFrame, versions: DataFrame, by_span: bool, compare: Comparison = folded) -> DataFrame:
+    """Typed facts with the ``provider_key`` of their version, in place of any that they had."""
     spans = versions.select(compare("org_code").alias("version_code"), "provider_key", "valid_from", "valid_to")
-    fits = F.expr("code_key = version_code")
+    fits = compare("org_code") == F.col("version_code")
     if by_span:
         fits &= F.expr("valid_from <= month_start AND month_start < valid_to")
-    untyped = (F.col("sent_values") - filled_measures()).alias("untyped_values")
-    return typed.join(spans, fits, "left").select("month_start", "org_code", "provider_key", *MEASURES, untyped)
+    tied = typed.drop("provider_key").join(spans, fits, "left")
+    return tied.select("month_start", "org_code", "provider_key", *MEASURES, "untyped_values")
 
 
 def fact_checks(facts: DataFrame, providers: DataFrame, months: DataFrame) -> DataFrame:

@@ -2,21 +2,24 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger import schema
 from wardledger.functions.months import file_month
-from wardledger.operators.facts import fact_checks, fact_rows
-from wardledger.operators.gates import Batch
+from wardledger.operators.calendar import absent_months, list_months
+from wardledger.operators.facts import fact_checks, fact_rows, tie_to_versions
+from wardledger.operators.gates import Batch, list_batches, load_verdicts
 from wardledger.operators.returns import drop_totals
 from wardledger.operators.revisions import RETURN_KEY, figure_updates, is_usable, original_figures
-from wardledger.operators.scd2 import current_versions
+from wardledger.operators.scd2 import ProviderMerge, current_versions, with_published_keys
 from wardledger.plans.dimensions import prepare_rebuild, prepare_staged_merge
+from wardledger.plans.progress import Progress
 from wardledger.plans.upsert import clustered, upsert
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
+from wardledger.sources.csv_files import CSV_SUFFIX
 from wardledger.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
@@ -49,6 +52,12 @@ def _write_facts(draft: Draft, facts: DataFrame, batches: Sequence[Batch]) -> Fa
     return FactLoad(batches, found.facts, found.untyped_values)
 
 
+def _dated_rows(rows: DataFrame, files: Sequence[Batch]) -> DataFrame:
+    """The provider rows of the files that passed, with their ``month_start``."""
+    providers = drop_totals(rows).filter(F.col("file_name").isin([file.source for file in files if file.ok]))
+    return providers.withColumn("month_start", file_month("file_name"))
+
+
 def load_staged_facts(warehouse: Warehouse) -> FactLoad:
     """Merge the staged month into the dimensions and replace that month's facts, in one publish."""
     draft = warehouse.draft()
@@ -68,14 +77,54 @@ def backfill_facts(warehouse: Warehouse, rows: DataFrame) -> FactLoad:
     """Rebuild both dimensions and all facts from the monthly files, in one publish."""
     draft = warehouse.draft()
     files = prepare_rebuild(warehouse, draft, rows)
-    providers = drop_totals(rows).filter(F.col("file_name").isin([file.source for file in files if file.ok]))
-    dated = providers.withColumn("month_start", file_month("file_name"))
-    facts = fact_rows(dated, draft.read(DIM_PROVIDER), by_span=True, compare=warehouse.rules.compare)
+    facts = fact_rows(_dated_rows(rows, files), draft.read(DIM_PROVIDER), by_span=True, compare=warehouse.rules.compare)
     loaded = _write_facts(draft, clustered(facts, "month_start"), files)
     warehouse.publish(draft)
     return loaded
 
 
+def backfill_late_months(warehouse: Warehouse, rows: DataFrame) -> FactLoad:
+    """Put the months that are missing before the latest into both dimensions and the facts, in one publish.
+
+    ``rows`` holds the late files and those of all loaded months, or LookupError is raised. Versions that remain keep
+    their keys, and facts before the first late month are not touched. A late file that fails a check stays refused.
+    """
+    draft = warehouse.draft()
+    loaded = {f"{month:%Y-%m}{CSV_SUFFIX}" for month in list_months(draft.read(DIM_DATE))}
+    rows = rows.filter(F.col("file_name") <= max(loaded, default=""))
+    files = list_batches(load_verdicts(rows, warehouse.rules.compare), "file_name")
+    late = [file for file in files if file.source not in loaded]
+
+    result, progress = FactLoad(late), Progress(draft)
+    if any(file.ok for file in late):
+        if lacking := loaded - {file.source for file in files if file.ok}:
+            raise LookupError(f"The history cannot be worked out without sound rows of {', '.join(sorted(lacking))}.")
+        result = _put_in_place(warehouse, draft, rows, files, late)
+    for file in late:
+        (progress.record_backfill if file.ok else progress.record_refusal)(file)
+    warehouse.publish(draft)
+    return result
+
+
+def _put_in_place(
+    warehouse: Warehouse, draft: Draft, rows: DataFrame, files: Sequence[Batch], late: Sequence[Batch]
+) -> FactLoad:
+    compare, late_rows = warehouse.rules.compare, _dated_rows(rows, late)
+    spans = ProviderMerge(drop_totals(rows), "file_name", files, rules=warehouse.rules).spans()
+    history = with_published_keys(spans, draft.read(DIM_PROVIDER), Progress(draft).highest_key, compare)
+    draft.replace(DIM_PROVIDER, history)
+    draft.append(DIM_DATE, absent_months(draft.read(DIM_DATE), late_rows))
+    warehouse.inspect_dimensions(draft)
+
+    draft.create(FACTS, schema.FACTS, "month_start")
+    first_late, versions = min(file.month for file in late if file.ok), draft.read(DIM_PROVIDER)
+    stored = draft.read(FACTS).filter(F.col("month_start") > F.lit(first_late))
+    facts = fact_rows(late_rows, versions, by_span=True, compare=compare)
+    facts = facts.unionByName(tie_to_versions(stored, versions, by_span=True, compare=compare))
+    rewritten = [file for file in files if file.ok and file.month >= first_late]
+    return replace(_write_facts(draft, clustered(facts, "month_start"), rewritten), batches=late)
+
+
 def store_figures(store: Store, rows: DataFrame) -> None:
     """Replace the stored figures with the typed returns of the monthly files."""
     draft = store.draft()

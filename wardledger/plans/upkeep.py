@@ -1,4 +1,4 @@
-"""The jobs that change the dimensions other than by a load: import, repair, rollback and restore."""
+"""The jobs that change the dimensions other than by a load: import, repair, compaction, rollback and restore."""
 
 import logging
 from datetime import date
@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from wardledger import schema
 from wardledger.operators.calendar import absent_months, list_months
+from wardledger.operators.compaction import KEPT, compaction_map, surviving_versions, with_surviving_key
 from wardledger.operators.constraints import with_rejection_reason
 from wardledger.operators.versions import months_named, repair_spans, undo_month
 from wardledger.plans.progress import Progress
+from wardledger.plans.upsert import clustered
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
+from wardledger.sources.store import Draft
 
 log = logging.getLogger(__name__)
 
 REJECTED_VERSIONS = "rejected_versions"
+KEY_MAP = "provider_key_map"
+ORPHANED_FACTS = "orphaned_facts"
 
 
 def import_providers(warehouse: Warehouse, offered: DataFrame) -> None:
@@ -45,6 +50,33 @@ def repair_providers(warehouse: Warehouse) -> None:
     warehouse.publish(draft)
 
 
+def compact_providers(warehouse: Warehouse) -> None:
+    """Drop empty versions and join needlessly split ones, and publish the map from old keys to surviving ones.
+
+    Facts follow their versions in the same publish. If nothing is left to compact, the last map stays.
+    """
+    draft = warehouse.draft()
+    providers, has_map = draft.read(DIM_PROVIDER), KEY_MAP in draft.tables
+    draft.replace(KEY_MAP, compaction_map(providers, warehouse.rules.compare))
+    key_map = draft.read(KEY_MAP)
+    if has_map and key_map.filter(F.col("action") != KEPT).isEmpty():
+        return
+    draft.replace(DIM_PROVIDER, surviving_versions(providers, key_map))
+    if FACTS in draft.tables:
+        _move_facts(draft, key_map)
+    warehouse.publish(draft)
+
+
+def _move_facts(draft: Draft, key_map: DataFrame) -> None:
+    """Rewrite the months that hold a removed key. A fact whose version has no survivor is set aside."""
+    facts = with_surviving_key(draft.read(FACTS), key_map)
+    if months := list_months(facts.filter("provider_key IS DISTINCT FROM surviving_key")):
+        facts = facts.filter(F.col("month_start").isin(months))
+        draft.append(ORPHANED_FACTS, facts.filter("surviving_key IS NULL").select(schema.FACTS.names))
+        moved = facts.filter("surviving_key IS NOT NULL").withColumn("provider_key", F.col("surviving_key"))
+        draft.replace_partitions(FACTS, clustered(moved, "month_start"), "month_start", [*map(date.isoformat, months)])
+
+
 def roll_back(warehouse: Warehouse) -> date | None:
     """Undo the latest month in both dimensions and the facts. Returns that month, or None if there is none.
 

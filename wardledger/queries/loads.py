@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.months import label_month
+from wardledger.functions.text import first_match
 from wardledger.operators.facts import quarterly_performance, with_version
+from wardledger.operators.files import with_delivery_time
+from wardledger.operators.gates import admit, list_batches, load_verdicts
 from wardledger.operators.returns import provider_columns
 from wardledger.plans import dimensions, facts, staging, upkeep
 from wardledger.plans.merging import prepare_each
@@ -17,6 +20,7 @@ from wardledger.plans.publishing import DATABASE_STAGING, export_staging
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, PROVIDER_VIEW, STAGING, Warehouse
 from wardledger.queries.inputs import (
     filled_warehouse,
+    monthly_listing,
     monthly_rows,
     new_store,
     new_warehouse,
@@ -141,6 +145,32 @@ def dimension_span_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_versions(warehouse)
 
 
+def dimension_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the provider dimension, and return the stored map from each old key to its survivor."""
+    warehouse = filled_warehouse(spark, data_dir, DIM_PROVIDER)
+    upkeep.compact_providers(warehouse)
+    return warehouse.read(upkeep.KEY_MAP)
+
+
+def late_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files that came in time, put the late ones in their place, and tell what that did to each fact."""
+    rows, warehouse = monthly_rows(spark, data_dir), new_warehouse(spark)
+    delivered = with_delivery_time(load_verdicts(rows), monthly_listing(spark, data_dir))
+    timely = [file.source for file in admit(list_batches(delivered, "file_name", "delivered_at")) if file.ok]
+    facts.backfill_facts(warehouse, rows.filter(F.col("file_name").isin(timely)))
+
+    def tied_facts() -> DataFrame:
+        versions = warehouse.read(DIM_PROVIDER).select("provider_key", "valid_from", "valid_to")
+        return warehouse.read(FACTS).join(versions, "provider_key").select("month_start", "org_code", *versions.columns)
+
+    before = tied_facts().drop("valid_to").toDF("month_start", "org_code", "old_provider_key", "old_version_from")
+    facts.backfill_late_months(warehouse, rows)
+    after = tied_facts().withColumnsRenamed({"valid_from": "version_from", "valid_to": "version_to"})
+    action = first_match({"inserted": "old_provider_key IS NULL", "kept": "provider_key = old_provider_key"}, "rekeyed")
+    compared = after.join(before, ["month_start", "org_code"], "left")
+    return compared.select("month_start", "org_code", action.alias("action"), *compared.columns[2:])
+
+
 def provider_import_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import another warehouse's provider dimension; list each version with the ``reason`` it was rejected for."""
     warehouse = new_warehouse(spark)
