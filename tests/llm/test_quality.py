@@ -1,7 +1,5 @@
 """The ordinal model against known parameters, and the classifier on labels that it has not seen."""
 
-import os
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -28,8 +26,8 @@ def test_the_fit_recovers_the_weights_and_ordered_thresholds_of_five_grades():
     assert fitted_thresholds == pytest.approx(thresholds, abs=0.15)
 
 
-def test_held_out_clean_documents_stay_and_junk_and_toxic_ones_go(spark):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_held_out_clean_documents_stay_and_junk_and_toxic_ones_go(spark, data_dirs):
+    folder = data_dirs["large"]
     docs, labels = read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
     ratings = labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
     model = fit_grade_model(docs, ratings.filter("doc_id % 3 != 0"))
