@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -21,6 +24,12 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session sets a size of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices_of(texts: pa.Array, limit_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of consecutive texts that hold at most ``limit_bytes``, or one text if that is longer."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -34,6 +43,7 @@ def slices_of(texts: pa.Array, limit_bytes: int = SLICE_BYTES) -> Iterator[slice
 
 def map_texts(rows: DataFrame, describe: Callable[[pa.Array], Sequence[pa.Array]], columns: str) -> DataFrame:
     """Replace the non-null column ``text`` by the ``columns`` that ``describe`` works out for an array of texts."""
+    limit_batch_bytes(rows.sparkSession)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
     names = schema.names
 

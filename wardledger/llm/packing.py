@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.llm.batches import offsets_of, slices_of
+from wardledger.llm.batches import limit_batch_bytes, offsets_of, slices_of
 from wardledger.llm.frames import whole_text
 from wardledger.llm.tokens import TextEncoder, read_tokenizer
 from wardledger.operators.groups import shuffle_partitions
@@ -34,6 +34,7 @@ def cut_into_pieces(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")
+    limit_batch_bytes(docs.sparkSession)
     tokenizer_json = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm.anchors import AnchorPicker, match_windows, without_echoes
-from wardledger.llm.batches import slices_of, whole_groups
+from wardledger.llm.batches import limit_batch_bytes, slices_of, whole_groups
 from wardledger.llm.frames import texts_by_id
 from wardledger.session import broadcast_if_small, scratch_table
 
@@ -44,6 +44,7 @@ def remove_repeats(
     """
     if window_bytes < 1 or bucket_suffixes < 8:
         raise ValueError("A window needs at least 1 byte, and a bucket at least 8 suffixes.")
+    limit_batch_bytes(docs.sparkSession)
     texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
     spans = broadcast_if_small(_merge_spans(_repeated_spans(texts, window_bytes, bucket_suffixes)))
 
