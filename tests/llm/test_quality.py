@@ -3,13 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose
 from wardledger.llm.ordinal import fit_cumulative_link
 from wardledger.llm.quality import GradeModel, fit_grade_model, grade_documents, keep_good_documents
-from wardledger.llm.queries import CLEAN, JUNK, TOXIC, read_corpus_table
+from wardledger.llm.queries import CLEAN, JUNK, TOXIC, label_ratings, read_corpus_table
 from wardledger.llm.text_features import hashed_features
 from wardledger.session import local_table
 
@@ -28,15 +27,18 @@ def test_the_fit_recovers_the_weights_and_ordered_thresholds_of_five_grades():
 
 def test_held_out_clean_documents_stay_and_junk_and_toxic_ones_go(spark, data_dirs):
     folder = data_dirs["large"]
-    docs, labels = read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
-    ratings = labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+    docs, ratings = read_corpus_table(spark, folder), label_ratings(read_corpus_table(spark, folder, "labels"))
     model = fit_grade_model(docs, ratings.filter("doc_id % 3 != 0"))
     graded = grade_documents(docs.filter("doc_id % 3 = 0"), model, CLEAN).join(ratings, "doc_id").toPandas()
     means = graded.groupby("grade")[["kept", "expected_grade"]].mean()
-    assert means["kept"][CLEAN] >= 0.98 and means["kept"][JUNK] <= 0.1
-    # Many insults are too rare to occur in the 250 or so toxic documents that are learned from.
-    assert means["kept"][TOXIC] <= 0.2
-    assert means["expected_grade"].tolist() == pytest.approx([JUNK, TOXIC, CLEAN], abs=0.3)
+    assert means["kept"][CLEAN] >= 0.98 and means["kept"][JUNK] <= 0.1 and means["kept"][TOXIC] <= 0.06
+    assert means["expected_grade"].tolist() == pytest.approx([TOXIC, JUNK, CLEAN], abs=0.3)
+
+
+def test_a_document_has_the_grade_of_its_worst_label(spark):
+    labels = [(1, 1, 0), (2, 0, 0), (3, 1, 1), (4, 0, 1), (5, None, 1), (6, 0, None), (7, 1, None), (8, None, 0)]
+    ratings = label_ratings(local_table(spark, labels, "doc_id LONG, quality INT, toxic INT"))
+    assert_rows(ratings, list(enumerate([CLEAN, JUNK, TOXIC, TOXIC, TOXIC, JUNK, None, None], 1)))
 
 
 def test_a_texts_features_do_not_depend_on_its_batch():

@@ -21,8 +21,9 @@ from wardledger.llm.spans import listed
 from wardledger.llm.url_filter import Rule, judge_urls, rule_table
 from wardledger.session import scratch_table
 
-# The grades that the two labels give: not readable, readable but toxic, and fit to train on.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades that the two labels give: harmful, useless, and fit to train on. Toxic is the lowest because every insult
+# lowers the score further. As a middle grade it would hold their weights so small that a single one could pass.
+TOXIC, JUNK, CLEAN = range(3)
 
 STANDARD_MIX = Recipe(weights=(3, 1, 2), budget_share=1.5, max_repeats=2)
 
@@ -43,11 +44,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def label_ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``grade`` of its worst label. It is null if neither label is bad and one is missing."""
+    readable, toxic = F.col("quality") != 0, F.col("toxic") != 0
+    grade = F.when(toxic, TOXIC).when(~readable, JUNK).when(readable & ~toxic, CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
 def corpus_grade_model(spark: SparkSession, data_dir: str) -> GradeModel:
     """The quality model of a corpus, fitted on those labels that settle a grade."""
-    readable, toxic = F.col("quality") != 0, F.col("toxic") != 0
-    grade = F.when(~readable, JUNK).when(readable & toxic, TOXIC).when(readable & ~toxic, CLEAN)
-    ratings = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    ratings = label_ratings(read_corpus_table(spark, data_dir, "labels"))
     return fit_grade_model(read_corpus_table(spark, data_dir), ratings)
 
 
