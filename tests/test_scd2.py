@@ -5,11 +5,11 @@ from itertools import product
 
 import pytest
 
-from tests.builders import HALF_YEAR, HALF_YEAR_HISTORY, SPAN, STORED_AT, batch_rows, dimension_of, span
+from tests.builders import HALF_YEAR, HALF_YEAR_HISTORY, SPAN, STORED_AT, batch_rows, dimension_of, month, span
 from tests.compare import assert_rows, rows_of
 from wardledger.functions.text import exact
 from wardledger.operators.gates import batch_verdicts, list_batches
-from wardledger.operators.scd2 import DEFAULT_RULES, MergeRules, ProviderMerge
+from wardledger.operators.scd2 import DEFAULT_RULES, MAX_SEPARATE_LOADS, MergeRules, ProviderMerge
 
 
 def merge_of(spark, loads, dimension=None, rules=DEFAULT_RULES):
@@ -120,3 +120,24 @@ def test_exact_comparison_sees_every_difference(spark):
 def test_loads_out_of_month_order_are_an_error(spark):
     with pytest.raises(ValueError, match="month order"):
         merge_of(spark, RESPELLED[::-1])
+
+
+def test_one_month_finds_a_returning_code_in_the_closed_history_under_any_spelling(spark):
+    closed = [span(code, None, "Ash", 1, 3, "New provider", 1) for code in ("A ", "b", "c")]
+    stored = dimension_of(spark, [*closed, span("c", None, "Ash", 4, None, "Reappeared", 4)])
+    merge = merge_of(spark, [(5, [(code, None, "Ash") for code in "acd"])], stored)
+    opened = merge.spans().filter("load_no > 0").select("org_code", "reason_status")
+    assert_rows(opened, [("a", "Reappeared"), ("d", "New provider")])
+
+
+def test_the_last_sighting_is_known_after_each_load_of_the_longest_run(spark):
+    last = MAX_SEPARATE_LOADS
+    loads = [(number, [("odd" if number % 2 else "even", None, "Ash")]) for number in range(1, last + 2)]
+    states = merge_of(spark, loads[:last]).live_versions_by_load().filter("org_code = 'even'")
+    expected = [(number, month(number - number % 2)) for number in range(2, last + 1)]
+    assert_rows(states.select("after_load", "last_seen_month"), expected)
+
+    longer = merge_of(spark, loads)
+    assert_rows(longer.dimension().select("last_seen_month"), [(month(last),), (month(last + 1),)])
+    with pytest.raises(ValueError, match="at most"):
+        longer.live_versions_by_load()

@@ -33,7 +33,7 @@ from wardledger.operators.calendar import EXPIRY_GAP, LoadCalendar
 from wardledger.operators.gates import Batch
 from wardledger.operators.groups import first_in_group, salt, with_place
 from wardledger.schema import DIM_PROVIDER, OPEN_END, PROVIDER_COLUMNS
-from wardledger.session import checkpointed, local_table
+from wardledger.session import broadcast_if_small, checkpointed, local_table
 
 # Why a version was opened.
 NEW_PROVIDER = "New provider"
@@ -43,6 +43,9 @@ REAPPEARED = "Reappeared"
 # The stored dimension takes part as two loads before the first.
 _CLOSED_BEFORE, _CURRENT_BEFORE = -1, 0
 
+# The most loads whose separate results one merge can give. Each has a bit in a code's ``seen_in``.
+MAX_SEPARATE_LOADS = 62
+
 
 @dataclass(frozen=True)
 class MergeRules:
@@ -128,10 +131,12 @@ class ProviderMerge:
 
     def live_versions_by_load(self, highest_key: int = 0, loaded_at: datetime | None = None) -> DataFrame:
         """For each accepted batch, numbered in ``after_load``, the versions it closes and those it leaves current."""
+        if len(self.accepted) > MAX_SEPARATE_LOADS:
+            raise ValueError(f"One merge gives the separate results of at most {MAX_SEPARATE_LOADS} batches.")
         last_load = F.coalesce("closing_load", F.lit(len(self.accepted)))
         loads = F.explode(F.sequence(F.greatest("load_no", F.lit(1)), last_load, F.lit(1)))
         stays_open = F.expr("after_load IS DISTINCT FROM closing_load")
-        last_sighting = F.expr("array_max(filter(seen_in, load -> load <= after_load))")
+        last_sighting = F.expr("length(bin(nullif(seen_in & (shiftleft(1L, after_load) - 1), 0)))")
         last_seen = F.coalesce(self._calendar.month_of(last_sighting), "first_seen_month")
         at_the_time = {
             "valid_to": F.when(stays_open, F.col("open_until")).otherwise(F.col("valid_to")),
@@ -222,6 +227,11 @@ class ProviderMerge:
             F.struct("provider_key", "valid_from", "valid_to", "reason_status", "load_timestamp").alias("stored"),
         )
         retired = closed_versions(self._dimension).select(code_key, F.lit(_CLOSED_BEFORE).alias("load_no"))
+        if len(self.accepted) == 1:
+            # One month has few codes without a current version, and only these need looking up in the closed history.
+            # For a run of months, reading the rows twice would cost more than it saves.
+            arrivals = loaded.select("code_key").join(current, "code_key", "left_anti")
+            retired = retired.join(broadcast_if_small(arrivals), "code_key", "left_semi")
         stored = current.unionByName(retired.distinct(), allowMissingColumns=True)
         return loaded.unionByName(stored, allowMissingColumns=True)
 
@@ -229,6 +239,7 @@ class ProviderMerge:
         """Each sighting with ``opens_as``, and ``is_resent`` if it only repeats a month already seen."""
         in_order = Window.partitionBy("code_key").orderBy("load_no")
         whole_code = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        load_bit = F.expr(f"IF(load_no BETWEEN 1 AND {MAX_SEPARATE_LOADS}, shiftleft(1L, load_no - 1), 0)")
         compared = self._sightings().select(
             "*",
             F.lag("load_no").over(in_order).alias("previous_load"),
@@ -236,7 +247,7 @@ class ProviderMerge:
             F.lag("org_name").over(in_order).alias("previous_name"),
             F.lag("parent_org").over(in_order).alias("previous_parent"),
             F.last("month_start").over(whole_code).alias("final_month"),
-            F.collect_list(F.expr("IF(load_no > 0, load_no, NULL)")).over(whole_code).alias("seen_in"),
+            F.bit_or(load_bit).over(whole_code).alias("seen_in"),
         )
         has_expired = self._calendar.expiring_load("previous_month") < F.col("load_no")
         reason = first_match(
