@@ -74,6 +74,17 @@ def test_hot_keys_are_thinned_before_the_shuffle_by_key_and_lose_no_step(skewed,
     assert_rows(firsts, rows.groupBy("team", "step").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*"))
 
 
+def test_one_scan_finds_every_step_and_only_the_hot_keys(spark):
+    rows = spark.range(12_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'large' WHEN 1 THEN NULL ELSE string(id) END AS team",
+        "CASE id WHEN 5 THEN NULL WHEN 6 THEN 9 ELSE id % 2 END AS step",
+    )
+    steps, hot = groups.steps_and_hot_keys(rows, "team", "step")
+    assert_rows(steps, [(0,), (1,), (9,), (None,)])
+    assert_rows(hot, [("large",), (None,)])
+    assert "Range" not in plan_of(steps) + plan_of(hot)
+
+
 def test_links_are_followed_to_the_end_of_a_long_chain(spark):
     links = [(node, node + 1) for node in range(70)] + [(100, 69), (101, 102)]
     followed = graph.follow_links(local_table(spark, links, "node INT, target INT"))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.text import differs, first_match, normalized
 from wardledger.operators.files import number_files
-from wardledger.operators.groups import first_in_group, first_per_step, with_group_totals, with_place, with_range_no
+from wardledger.operators.groups import (
+    first_in_group,
+    first_per_step,
+    steps_and_hot_keys,
+    with_group_totals,
+    with_place,
+    with_range_no,
+)
 from wardledger.schema import PROVIDER_COLUMNS
 from wardledger.session import checkpointed
 
@@ -65,13 +72,16 @@ class KeyAudit:
     def __init__(self, rows: DataFrame, files: DataFrame | None = None, since: str = ""):
         self._rows = rows.select(*AUDITED_COLUMNS)
         self._since = since
-        self.files = number_files(rows if files is None else files)
+        self._hot_codes = None
+        if files is None:
+            files, self._hot_codes = steps_and_hot_keys(rows, "org_code", "file_name")
+        self.files = number_files(files)
 
     def timeline(self) -> DataFrame:
         """One row per file and code, beside the code's next sighting (``next_no``, name and parent)."""
         numbered = self._rows.join(self.files.select("file_name", "file_no"), "file_name").drop("file_name")
         sightings = Window.partitionBy("org_code").orderBy("file_no")
-        linked = first_per_step(numbered, "org_code", "file_no", "row_id").select(
+        linked = first_per_step(numbered, "org_code", "file_no", "row_id", hot=self._hot_codes).select(
             "*",
             F.lag("file_no").over(sightings).alias("previous_no"),
             F.lead("file_no").over(sightings).alias("next_no"),

@@ -63,14 +63,31 @@ def lowest_id_in_group(rows: DataFrame, keys: Sequence[str], unique_id: str) ->
     return rows.groupBy(*keys).agg(*(F.min_by(field.name, unique_id).alias(field.name) for field in values))
 
 
-def first_per_step(rows: DataFrame, key: str, step: str, unique_id: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def steps_and_hot_keys(rows: DataFrame, key: str, step: str) -> tuple[DataFrame, DataFrame]:
+    """From one scan, every different ``step`` and the keys that a probe finds hot, as two one-column tables."""
+    tallies = checkpointed(
+        rows.select(key, step, (F.rand(seed=1) < _PROBE_SHARE).alias("is_probed"))
+        .selectExpr("is_probed", f"stack(2, true, `{step}`, NULL, false, NULL, `{key}`) AS (is_step, step, key)")
+        .filter("is_step OR is_probed")
+        .groupBy("is_step", F.col("step").alias(step), F.col("key").alias(key))
+        .count()
+        .filter(F.col("is_step") | (F.col("count") >= _HOT_HITS))
+    )
+    return tallies.filter("is_step").select(step), tallies.filter("NOT is_step").select(key)
+
+
+def first_per_step(
+    rows: DataFrame, key: str, step: str, unique_id: str, max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None
+) -> DataFrame:
     """The row with the lowest id for each ``key`` and ``step``, partitioned by key and sorted by step.
 
     A window along each key then needs no shuffle or sort of its own. Hot keys lose their repeats beforehand, so
-    that no task receives all their rows. The probe that finds them picks only the route, never the result.
+    that no task receives all their rows. The probe that finds them picks only the route, never the result. A caller
+    that has the ``hot`` keys from ``steps_and_hot_keys`` saves that scan.
     """
-    probed = rows.select(key).sample(_PROBE_SHARE, seed=1).groupBy(key).count()
-    hot_keys = [row[key] for row in probed.filter(F.col("count") >= _HOT_HITS).take(max_hot_keys + 1)]
+    if hot is None:
+        hot = rows.select(key).sample(_PROBE_SHARE, seed=1).groupBy(key).count().filter(F.col("count") >= _HOT_HITS)
+    hot_keys = [row[key] for row in hot.take(max_hot_keys + 1)]
     if len(hot_keys) > max_hot_keys:
         rows = first_in_group(rows, [key, step], unique_id)
     elif hot_keys:
