@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.batches import list_array, map_texts, slices_of
+from wardledger.llm.batches import limit_batch_bytes, list_array, map_texts, slices_of
 from wardledger.llm.frames import texts_by_id, whole_text
 from wardledger.llm.ordinal import fit_cumulative_link
 from wardledger.llm.text_features import hashed_features
@@ -120,6 +120,7 @@ def grade_documents(docs: DataFrame, model: GradeModel, min_grade: float, min_pr
     A document is kept if that probability is at least ``min_probability``. A null text is graded as an empty one, and
     repeated rows and null ids like any other.
     """
+    limit_batch_bytes(docs.sparkSession)
     tail = model.tail_probability(F.col("score"), min_grade)
     return docs.select("doc_id", model.score(whole_text()).alias("score")).withColumns(
         {
@@ -134,6 +135,7 @@ def keep_good_documents(
     docs: DataFrame, model: GradeModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with all their columns unchanged."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.filter(model.tail_probability(model.score(whole_text()), min_grade) >= min_probability)
 
 

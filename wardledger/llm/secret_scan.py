@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.llm.batches import limit_batch_bytes
 from wardledger.llm.frames import whole_text
 from wardledger.llm.novelty import WORTH_SCANNING, SecretScanner
 from wardledger.llm.spans import redact_documents
@@ -52,9 +53,11 @@ def find_secrets(docs: DataFrame, min_novelty: float = MIN_NOVELTY) -> DataFrame
 
     A null or empty text has none. Repeated rows and null ids are scanned like any other.
     """
+    limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", secret_spans(whole_text(), common_identifiers(docs), min_novelty).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, min_novelty: float = MIN_NOVELTY) -> DataFrame:
     """The same rows with each secret replaced by its kind in brackets."""
+    limit_batch_bytes(docs.sparkSession)
     return redact_documents(docs, secret_spans(whole_text(), common_identifiers(docs), min_novelty))
