@@ -111,3 +111,8 @@ def test_quoted_line_breaks_stay_in_their_field_across_splits_only_if_asked(spar
 
     audit_folder(store, str(inbox), multiline=True)
     assert_rows(store.read("Added").select("current_month", "org_code"), [("_2.csv", "41")])
+
+
+def test_a_very_long_header_is_found_whole_after_many_empty_lines(spark, inbox):
+    (inbox / "a.csv").write_text("\r\n" * 3_000 + "é" * 50_000 + ",Org Code\nx,A1\n", encoding="utf-8")
+    assert_rows(scanned(spark, inbox, "file_name", "org_code"), [("a.csv", "A1")])

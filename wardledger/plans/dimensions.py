@@ -6,6 +6,7 @@ entries. A refused batch changes no dimension. A job that stops halfway can simp
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import chain
 from operator import attrgetter
 
@@ -22,6 +23,7 @@ from wardledger.plans.refusals import clear_evidence, store_evidence
 from wardledger.plans.staging import Delivery
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
 from wardledger.schema import PROVIDER_COLUMNS
+from wardledger.session import run_together
 from wardledger.sources.csv_files import CSV_SUFFIX
 from wardledger.sources.store import Draft
 
@@ -75,20 +77,21 @@ def load_folder(warehouse: Warehouse, folder: str, multiline: bool = False) -> l
         else:
             fresh[file.source] = file
 
-    written = draft.write_aside(STAGING, delivery.staged_rows(fresh.values()), by="report_month") if fresh else {}
+    def write_fresh() -> dict[str, list[str]]:
+        return draft.write_aside(STAGING, delivery.staged_rows(fresh.values()), by="report_month") if fresh else {}
+
+    explain_refused = partial(store_evidence, draft, delivery.refused, delivery.evidence)
+    written, _ = run_together(warehouse.spark, [write_fresh, explain_refused])
     staged = draft.read(STAGING, chain.from_iterable(written.values()))
     staged = staged.withColumn("file_name", F.concat("report_month", F.lit(CSV_SUFFIX)))
     checked = [
         replace(fresh[batch.source], row_count=batch.row_count, verdict=batch.verdict)
         for batch in list_batches(batch_verdicts(staged, "file_name", compare), "file_name")
     ]
-    files = sorted([*checked, *delivery.refused], key=attrgetter("source"))
-    files = admit(files, progress.latest_month, progress.has_conflicts)
+    checked = admit(checked, progress.latest_month, progress.has_conflicts)
+    store_evidence(draft, checked, lambda refusals, _: batch_evidence(staged, refusals, compare))
 
-    def evidence(refusals: DataFrame, names: list[str]) -> DataFrame:
-        return delivery.evidence(refusals, set(names) - set(fresh)).union(batch_evidence(staged, refusals, compare))
-
-    store_evidence(draft, files, evidence)
+    files = sorted([*checked, *delivery.refused], key=attrgetter("source"))
     for file in prepare_each(warehouse, draft, staged, "file_name", files):
         progress.record_delivery(file)
         if file.ok:

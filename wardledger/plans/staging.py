@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from wardledger.operators.returns import drop_totals
 from wardledger.plans.progress import Progress
 from wardledger.plans.refusals import store_evidence
 from wardledger.plans.warehouse import STAGING, Warehouse
+from wardledger.session import run_together
 from wardledger.sources.csv_files import file_rows
 from wardledger.sources.csv_folder import CsvFolder
 from wardledger.sources.store import Draft
@@ -77,10 +79,13 @@ def stage_folder(
     """
     delivery = Delivery(warehouse.spark, folder, names, multiline)
     draft = warehouse.draft()
-    delivery.record_refusals(draft)
     last_passed = delivery.passed[-1:]
-    if last_passed:
-        draft.replace(STAGING, delivery.staged_rows(last_passed))
+
+    def replace_staging() -> None:
+        if last_passed:
+            draft.replace(STAGING, delivery.staged_rows(last_passed))
+
+    run_together(warehouse.spark, [replace_staging, partial(delivery.record_refusals, draft)])
     warehouse.publish(draft)
 
     result = StagingResult(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_CHUNK_BYTES = 8192
+_CHUNK_BYTES = 1024
 
 
 class Entry(NamedTuple):
@@ -52,7 +52,8 @@ class Folder:
         stream, codec = self._system.open(self._at(name)), self._codecs.getCodec(self._at(name))
         try:
             stream, rest = codec.createInputStream(stream) if codec else stream, b""
-            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
+            # Reads grow with an unfinished line, so that a very long one takes few of them.
+            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES + len(rest))):
                 *whole, rest = (rest + chunk).split(b"\n")
                 yield from whole
             yield rest
