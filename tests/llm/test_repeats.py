@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, prose, words
 from wardledger.llm.queries import read_corpus_table, repeated_passage_report
 from wardledger.llm.repeats import remove_repeats
 from wardledger.llm.suffix_sort import MODULUS, HashedSuffixes, sort_suffixes
@@ -32,6 +32,22 @@ def removal_by_counting(rows, window: int) -> list[tuple]:
     return results
 
 
+def repeats_by_counting(rows, window_bytes: int, window_words: int) -> list[tuple]:
+    passages = {}
+    for doc_id, text in rows:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        windows = (found[at : at + window_words] for at in range(len(found) - window_words + 1))
+        passages[doc_id] = [(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in windows]
+    counts = Counter(passage for windows in passages.values() for passage, _, _ in windows)
+    results = []
+    for doc_id, size, spans, kept in removal_by_counting(rows, window_bytes):
+        marks = bytearray(size)
+        for start, end in spans + [(start, end) for passage, start, end in passages[doc_id] if counts[passage] > 1]:
+            marks[start:end] = b"\x01" * (end - start)
+        results.append((doc_id, size, spans, kept, [run.span() for run in re.finditer(b"\x01+", marks)]))
+    return results
+
+
 def assert_sorted_like_python(text: bytes, modulus: int) -> None:
     starts, half = np.arange(len(text)), len(text) // 2
     order, common = sort_suffixes(np.frombuffer(text, np.uint8), starts, len(text) - starts, starts >= half, modulus)
@@ -62,8 +78,8 @@ def test_hash_collisions_are_caught_on_the_bytes(monkeypatch):
 def test_the_sample_corpus_equals_a_count_of_every_window(spark, data_dirs):
     rows = rows_of(read_corpus_table(spark, data_dirs["small"]), "doc_id", "text")
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in removal_by_counting(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), sum(b - a for a, b in repeats))
+        for doc_id, size, spans, kept, repeats in repeats_by_counting(rows, 400, 51)
     ]
     assert_rows(repeated_passage_report(spark, data_dirs["small"]), expected)
 
@@ -89,3 +105,37 @@ def test_crowded_buckets_are_scattered_without_losing_a_repeat(spark, window):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert rows_of(remove_repeats(documents(spark, []), window_words=51)) == []
+
+
+def test_a_passage_of_over_50_words_that_is_too_short_to_cut_is_reported(spark, tmp_path):
+    over, under = prose(51, 6), prose(50, 7)
+    texts = [f"1 {over} 2", f"3 {over} 4", f"5 {under} 6", f"7 {under} 8", prose(200, 8)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passage_report(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+    assert_rows(report, [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_passages_are_found_however_spaced_and_when_their_other_copies_are_cut(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("wardledger.llm.repeats._BROADCAST_IDS", broadcast_ids)
+    # The odd characters and the spacing are made up for the test.
+    quoted, spaced, long_text = prose(55, 9), [*words(50, 10), "é\u00a0𝒳\x1c"], prose(34_000, 11)
+    copied = f"{prose(150, 12)} {quoted} {prose(150, 13)}"
+    texts = [None, "", " \n", copied, copied, f"1 {quoted}", " ".join(spaced), "\t\r\n\v\f".join(spaced) + " "]
+    texts += ["a " * 51, "b " * 52, "x y " * 5_000, f"{long_text} {' '.join(long_text.split()[32_760:32_815])}"]
+    rows = list(enumerate(texts))
+    result = remove_repeats(documents(spark, rows), window_words=51)
+    assert sorted(rows_of(result)) == repeats_by_counting(rows, 400, 51)
+
+
+def test_crowded_buckets_of_words_are_scattered_without_losing_a_passage(spark):
+    passage, draw = prose(25, 4), random.Random(5)
+    texts = [f"{prose(4, row % 50)} {edited(passage, row % 3, row % 70)} {prose(4, row % 45)}" for row in range(150)]
+    texts += [" ".join(draw.choices("ab", [4, 1], k=draw.randint(0, 80))) for _ in range(60)]
+    rows = list(enumerate(texts))
+    result = remove_repeats(documents(spark, rows), window_bytes=160, bucket_suffixes=8, window_words=9)
+    assert sorted(rows_of(result)) == repeats_by_counting(rows, 160, 9)

@@ -30,10 +30,10 @@ class Runs(NamedTuple):
 class AnchorPicker:
     """Cuts texts into runs. With fewer ``choices`` the anchors are denser and their hashes cover more bytes."""
 
-    def __init__(self, window_bytes: int, choices: int, seed: int):
-        self.window_bytes, self.choices = window_bytes, choices
+    def __init__(self, window: int, choices: int, seed: int):
+        self.window, self.choices = window, choices
         base = int(np.random.default_rng(seed).integers(2**63)) | 1
-        size = _STRIDE + window_bytes
+        size = _STRIDE + window
         self._powers = np.cumprod(np.full(size, base, np.uint64))
         self._inverse_powers = np.cumprod(np.full(size + 1, pow(base, -1, 2**64), np.uint64))[1:]
         self._positions = np.arange(size, dtype=np.uint64)
@@ -41,17 +41,19 @@ class AnchorPicker:
 
     def runs(self, text: bytes) -> Iterator[Runs]:
         """Every window of the text lies in exactly one of the runs."""
-        data = np.frombuffer(text, np.uint8)
-        for offset in range(0, len(data) - self.window_bytes + 1, _STRIDE):
-            hashes = self._substring_hashes(data[offset : offset + _STRIDE + self.window_bytes - 1])
+        return self._symbol_runs(np.frombuffer(text, np.uint8))
+
+    def _symbol_runs(self, data: np.ndarray) -> Iterator[Runs]:
+        for offset in range(0, len(data) - self.window + 1, _STRIDE):
+            hashes = self._substring_hashes(data[offset : offset + _STRIDE + self.window - 1])
             lowest = _sliding_minimum(hashes & ~self._position_mask | self._positions[: len(hashes)], self.choices)
             starts = np.flatnonzero(run_starts(lowest))
             anchors = (lowest[starts] & self._position_mask).view(np.int64)
-            ends = np.append(starts[1:], len(lowest)) + self.window_bytes - 1
+            ends = np.append(starts[1:], len(lowest)) + self.window - 1
             yield Runs(hashes[anchors].view(np.int64), anchors + offset, starts + offset, ends + offset)
 
     def _substring_hashes(self, data: np.ndarray) -> np.ndarray:
-        width = self.window_bytes - self.choices + 1
+        width = self.window - self.choices + 1
         prefixes = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self._powers[: len(data)], out=prefixes[1:])
         return (prefixes[width:] - prefixes[:-width]) * self._inverse_powers[: len(data) - width + 1]
@@ -88,12 +90,13 @@ class Extent(NamedTuple):
 
 
 def match_windows(
-    texts: pa.Array, anchors: np.ndarray, buckets: np.ndarray, window_bytes: int
+    texts: pa.Array, anchors: np.ndarray, buckets: np.ndarray, window_bytes: int, step: int = 1
 ) -> tuple[Extent, Extent]:
     """Among runs sorted by bucket, the extent of the windows that repeat, and of those that occur for the first time.
 
     The suffixes at the anchors are sorted, and so are the reversed texts before them. Two windows with ``lead`` bytes
     before their anchors are equal if they agree on that many bytes in one order, and on the rest in the other.
+    A window starts every ``step`` bytes, counted from its anchor.
     """
     data, offsets = flat_bytes(texts)
     positions = offsets[:-1] + anchors
@@ -102,7 +105,7 @@ def match_windows(
     backward = sort_suffixes(data[::-1].copy(), len(data) - positions, anchors, buckets)
 
     repeated, first_seen = (Extent(*np.zeros((2, len(anchors)), np.int64)) for _ in range(2))
-    for lead in range(int(anchors.max()) + 1):
+    for lead in range(0, int(anchors.max()) + 1, step):
         rows = np.flatnonzero((lead <= anchors) & (window_bytes - lead <= tails))
         classes = _classes(forward, window_bytes - lead)[rows] << 32 | _classes(backward, lead)[rows]
         _, firsts, members, sizes = np.unique(classes, return_index=True, return_inverse=True, return_counts=True)

@@ -15,7 +15,7 @@ from wardledger.llm.packing import cut_into_pieces, number_sequences
 from wardledger.llm.personal_data import SpanModel, find_personal_data, fit_span_model
 from wardledger.llm.personal_examples import synthetic_examples
 from wardledger.llm.quality import GradeModel, fit_grade_model, grade_documents
-from wardledger.llm.repeats import remove_repeats
+from wardledger.llm.repeats import WINDOW_WORDS, remove_repeats
 from wardledger.llm.secret_scan import find_secrets
 from wardledger.llm.spans import listed
 from wardledger.llm.url_filter import Rule, judge_urls, rule_table
@@ -84,14 +84,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of what is left."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+    """How much of each document lies in repeated passages, and a digest of what is left.
+
+    ``n_repeated`` counts the removed bytes, and also those of repeated passages of over 50 words that were not cut.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+    return remove_repeats(read_corpus_table(spark, data_dir), window_words=WINDOW_WORDS).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("repeats").alias("n_repeated"),
     )
 
 

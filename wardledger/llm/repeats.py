@@ -6,10 +6,14 @@ buckets, drops those of one suffix, and sends the others' bytes to the tasks tha
 A crowded bucket, such as that of a licence text, is scattered over many tasks. Each marks the repeats that it sees
 and passes on one copy of every different window. What is passed on is searched in the same way, with anchor hashes
 that cover more of a window and so tell more of them apart, until no bucket is crowded.
+
+A passage of many short words can repeat and yet be too short in bytes to be cut. The same search over windows of words
+finds those (see ``word_windows``).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +21,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.llm.anchors import AnchorPicker, match_windows, without_echoes
+from wardledger.llm.anchors import AnchorPicker, Extent, match_windows, without_echoes
 from wardledger.llm.batches import limit_batch_bytes, slices_of, whole_groups
 from wardledger.llm.frames import texts_by_id
+from wardledger.llm.word_windows import WordAnchorPicker, match_word_windows
 from wardledger.session import broadcast_if_small, scratch_table
 
 WINDOW_BYTES = 400
+WINDOW_WORDS = 51
 BUCKET_SUFFIXES = 2048
 
 _MAX_PASSES = 32
+# Up to this many ids go to every executor, so that texts without a shared anchor stay out of the shuffle.
+_BROADCAST_IDS = 1 << 20
 _RUNS = "doc_id LONG, offset LONG, key LONG, anchor LONG, start LONG, end LONG, echo_end LONG"
 _MATCHES = "doc_id LONG, start LONG, end LONG, passed_on BINARY"
 
 
+class _Windows(NamedTuple):
+    """What to search for: windows of ``size`` bytes or words, and the ways to anchor and to match them."""
+
+    size: int
+    picker: type[AnchorPicker]
+    match: Callable[[pa.Array, np.ndarray, np.ndarray, int], tuple[Extent, Extent]]
+
+
 def remove_repeats(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
+    docs: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    bucket_suffixes: int = BUCKET_SUFFIXES,
+    window_words: int | None = None,
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``window_bytes`` bytes which also starts somewhere else.
 
@@ -41,12 +60,22 @@ def remove_repeats(
     All occurrences go, also those that overlap or lie in one document, and no match crosses documents. A null text is
     empty. Rows without an id are left out, and rows that share an id count once. ``bucket_suffixes`` sizes tasks and
     changes no result.
+
+    With ``window_words``, a second search adds ``repeats``: the maximal runs of bytes that are removed or lie in a
+    passage of that many words which also starts somewhere else, however it is spaced. It cuts nothing more.
     """
     if window_bytes < 1 or bucket_suffixes < 8:
         raise ValueError("A window needs at least 1 byte, and a bucket at least 8 suffixes.")
+    if window_words is not None and window_words < 1:
+        raise ValueError("A passage needs at least 1 word.")
     limit_batch_bytes(docs.sparkSession)
     texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
-    spans = broadcast_if_small(_merge_spans(_repeated_spans(texts, window_bytes, bucket_suffixes)))
+    strings = _Windows(window_bytes, AnchorPicker, match_windows)
+    spans = broadcast_if_small(_merge_spans(_repeated_spans(texts, strings, bucket_suffixes)))
+    extra = []
+    if window_words is not None:
+        spans = broadcast_if_small(_with_passages(texts, spans, window_words, bucket_suffixes))
+        extra = [F.coalesce("repeats", F.array()).alias("repeats")]
 
     @F.arrow_udf("binary")
     def without(text: pa.Array, spans: pa.Array) -> pa.Array:
@@ -54,18 +83,29 @@ def remove_repeats(
 
     marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
     n_bytes = F.octet_length("text").cast("long")
-    return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", without("text", "spans").alias("kept"))
+    return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", without("text", "spans").alias("kept"), *extra)
 
 
-def _repeated_spans(texts: DataFrame, window_bytes: int, bucket_suffixes: int) -> DataFrame:
-    """Overlapping spans that together cover exactly the repeated windows."""
+def _with_passages(texts: DataFrame, removed: DataFrame, window_words: int, bucket_suffixes: int) -> DataFrame:
+    """Beside each document's removed ``spans``, their union with its repeated windows of words, as ``repeats``."""
+    passages = _Windows(window_words, WordAnchorPicker, match_word_windows)
+    found = _repeated_spans(texts, passages, bucket_suffixes, known=removed)
+    repeats = _merge_spans(found.union(removed.select("doc_id", F.inline("spans"))))
+    return repeats.withColumnRenamed("spans", "repeats").join(removed, "doc_id", "left")
+
+
+def _repeated_spans(
+    texts: DataFrame, windows: _Windows, bucket_suffixes: int, known: DataFrame | None = None
+) -> DataFrame:
+    """Overlapping spans that together cover exactly the repeated windows, but for some inside the ``known`` spans."""
     pieces = texts.withColumn("offset", F.lit(0).cast("long"))
     spans = None
     for number in range(_MAX_PASSES):
-        choices = max(1, 2 * window_bytes // 3 >> 2 * number)
-        runs = scratch_table(pieces.mapInArrow(partial(_cut_runs, window_bytes, choices, number), _RUNS))
-        suffixes = _shared_runs(pieces, runs, bucket_suffixes).repartition("bucket").sortWithinPartitions("bucket")
-        matches = scratch_table(suffixes.mapInArrow(partial(_match_buckets, window_bytes), _MATCHES))
+        choices = max(1, 2 * windows.size // 3 >> 2 * number)
+        runs = scratch_table(pieces.mapInArrow(partial(_cut_runs, windows, choices, number), _RUNS))
+        shared = _shared_runs(pieces, runs, _shared_keys(runs, known), bucket_suffixes)
+        suffixes = shared.repartition("bucket").sortWithinPartitions("bucket")
+        matches = scratch_table(suffixes.mapInArrow(partial(_match_buckets, windows), _MATCHES))
 
         periodic = runs.filter("echo_end > 0").selectExpr("doc_id", "offset + start", "offset + echo_end")
         found = matches.filter("passed_on IS NULL").drop("passed_on").union(periodic)
@@ -77,9 +117,9 @@ def _repeated_spans(texts: DataFrame, window_bytes: int, bucket_suffixes: int) -
 
 
 def _cut_runs(
-    window_bytes: int, choices: int, seed: int, batches: Iterable[pa.RecordBatch]
+    windows: _Windows, choices: int, seed: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    picker = AnchorPicker(window_bytes, choices, seed)
+    picker = windows.picker(windows.size, choices, seed)
     for pieces in (batch[part] for batch in batches for part in slices_of(batch["text"])):
         found = []
         for row, text in enumerate(pieces["text"].to_pylist()):
@@ -94,16 +134,26 @@ def _cut_runs(
             )
 
 
-def _shared_runs(pieces: DataFrame, runs: DataFrame, bucket_suffixes: int) -> DataFrame:
-    """The runs whose anchor hash occurs more than once, with their bytes and a ``bucket`` of bounded size."""
-    shared = runs.groupBy("key").count().filter("count > 1")
+def _shared_keys(runs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The anchor hashes with a ``count`` above one, less those whose runs all lie inside the ``known`` spans."""
+    if known is None:
+        return runs.groupBy("key").count().filter("count > 1")
+    inside = F.expr("exists(spans, span -> span.start <= offset + start AND offset + end <= span.end) IS TRUE")
+    counts = runs.join(known, "doc_id", "left").groupBy("key")
+    return counts.agg(F.count("*").alias("count"), F.every(inside).alias("inside")).filter("count > 1 AND NOT inside")
+
+
+def _shared_runs(pieces: DataFrame, runs: DataFrame, shared: DataFrame, bucket_suffixes: int) -> DataFrame:
+    """The runs of the ``shared`` anchor hashes, with their bytes and a ``bucket`` of bounded size."""
     # Stored, so that Spark can split the join on a hot key.
     shared = scratch_table(shared.select("key", F.ceil(F.col("count") / bucket_suffixes).alias("parts")))
-    wanted = (
+    wanted = scratch_table(
         runs.join(shared, "key")
         .groupBy("doc_id", "offset")
         .agg(F.collect_list(F.struct("key", "parts", "anchor", "start", "end")).alias("runs"))
     )
+    if wanted.count() <= _BROADCAST_IDS:
+        pieces = pieces.join(F.broadcast(wanted.select("doc_id")), "doc_id", "semi")
     part = F.pmod(F.xxhash64("doc_id", "offset", "start"), F.col("parts"))
     return (
         pieces.join(wanted.hint("shuffle_hash"), ["doc_id", "offset"])
@@ -119,12 +169,12 @@ def _shared_runs(pieces: DataFrame, runs: DataFrame, bucket_suffixes: int) -> Da
     )
 
 
-def _match_buckets(window_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_buckets(windows: _Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans of each bucket, and for a scattered bucket the bytes that it passes on."""
     for runs in whole_groups(batches, "bucket"):
         offsets = runs["offset"].to_numpy()
-        repeated, first_seen = match_windows(
-            runs["text"], runs["anchor"].to_numpy(), runs["bucket"].to_numpy(), window_bytes
+        repeated, first_seen = windows.match(
+            runs["text"], runs["anchor"].to_numpy(), runs["bucket"].to_numpy(), windows.size
         )
         marked = np.flatnonzero(repeated.end)
         passed = np.flatnonzero(pc.and_(runs["is_scattered"], first_seen.end > 0))
