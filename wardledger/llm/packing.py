@@ -22,6 +22,8 @@ BATCH_TOKENS = 65_536
 
 _CELL = ["length", "cell"]
 _CELL_BITS_BEYOND_PARTITIONS = 3
+# Encoding takes many times a text's size in working arrays, beside the tokenizer and the words it remembers.
+_SLICE_BYTES = 1 << 20
 
 
 def cut_into_pieces(
@@ -40,10 +42,12 @@ def cut_into_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_json)
         for batch in batches:
-            for part in slices_of(batch["text"]):
+            for part in slices_of(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder.encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, max_length)
+        # The Python worker outlives the task, and would keep the freed buffers from the rest of the executor.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id LONG, start LONG, length LONG, doc_tokens LONG, ids BINARY")

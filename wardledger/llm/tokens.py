@@ -2,20 +2,23 @@
 
 import os
 import string
+from array import array
 from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wardledger.llm.batches import flat_bytes, offsets_of, ranges
+from wardledger.llm.batches import flat_bytes, hash_texts, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task forgets the fragments that it has encoded once they hold this many ids.
-_REMEMBERED_IDS = 3_000_000
-_ENCODED_AT_ONCE = 4096
+# A task forgets the fragments that it has encoded once they take this much memory, with their ids and their index.
+REMEMBERED_BYTES = 40 << 20
+
+_ENCODED_AT_ONCE = 256
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # The bytes with which a white-space character may begin in UTF-8.
@@ -36,13 +39,17 @@ class TextEncoder:
     given whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered_bytes: int = REMEMBERED_BYTES):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A BPE model's own word cache is not freed with the model, so a reused worker would keep one for every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._splits_at_words = _is_plain_byte_level(self._tokenizer)
+        self._remembered_bytes = remembered_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,35 +60,65 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         encoded = fragments.dictionary_encode()
-        slots = self._slots_of(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
-        starts = self._offsets[slots]
-        sizes = self._offsets[slots + 1] - starts
-        return self._ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        slots = self._slots_of(encoded.dictionary)[encoded.indices.to_numpy()]
+        found = self._ids.as_lists().take(slots)
+        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # Flat arrays, because a dictionary of Python strings takes several times the memory of the ids it leads to.
+        self._fragments, self._ids = _Runs(np.uint8), _Runs(np.uint32)
+        self._sorted_hashes, self._slots = np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
-    def _slots_of(self, fragments: np.ndarray) -> np.ndarray:
+    def _slots_of(self, fragments: pa.Array) -> np.ndarray:
         """Where the ids of each of these different fragments are kept, after encoding those that are new."""
-        if len(self._ids) > _REMEMBERED_IDS:
+        held = self._fragments, self._ids, self._sorted_hashes, self._slots
+        if sum(part.nbytes for part in held) > self._remembered_bytes:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, fragments, repeat(-1)), np.int64, len(fragments))
-        is_new = slots < 0
-        new = fragments[is_new].tolist()
-        slots[is_new] = np.arange(len(new)) + len(self._slots)
-        self._slots.update(zip(new, slots[is_new].tolist(), strict=True))
-
-        ids, sizes = [self._ids], []
+        hashes = hash_texts(fragments).astype(np.uint32)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        slots, is_new = np.zeros(len(fragments), np.int32), np.ones(len(fragments), bool)
+        if len(self._slots):
+            # A hash only proposes a slot; the bytes decide.
+            slots[order] = self._slots.take(places, mode="clip")
+            is_new = pc.not_equal(self._fragments.as_texts().take(slots), fragments).to_numpy(zero_copy_only=False)
+
+        new, places = order[is_new[order]], places[is_new[order]]
+        slots[new] = np.arange(len(new)) + len(self._slots)
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[new])
+        self._slots = np.insert(self._slots, places, slots[new])
         for first in range(0, len(new), _ENCODED_AT_ONCE):
-            batch = self._tokenizer.encode_batch_fast(new[first : first + _ENCODED_AT_ONCE], add_special_tokens=False)
-            encoded = [encoding.ids for encoding in batch]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            sizes += map(len, encoded)
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(sizes)])
-        self._ids = np.concatenate(ids)
+            self._remember(fragments.take(new[first : first + _ENCODED_AT_ONCE]))
         return slots
 
+    def _remember(self, fragments: pa.Array) -> None:
+        texts = fragments.to_numpy(zero_copy_only=False).tolist()
+        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._fragments.extend(*flat_bytes(fragments))
+        self._ids.extend(np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([*map(len, encoded)]))
+
+
+class _Runs:
+    """Runs of numbers, end to end in one buffer that grows in place. It cannot grow while an Arrow view of it lives."""
+
+    def __init__(self, dtype: type):
+        self._values, self._offsets = array(np.dtype(dtype).char), array("q", [0])
+
+    @property
+    def nbytes(self) -> int:
+        return sum(len(part) * part.itemsize for part in (self._values, self._offsets))
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets.frombytes((len(self._values) + offsets[1:]).tobytes())
+        self._values.frombytes(values.tobytes())
+
+    def as_lists(self) -> pa.Array:
+        return pa.LargeListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._values))
+
+    def as_texts(self) -> pa.Array:
+        buffers = map(pa.py_buffer, (self._offsets, self._values))
+        return pa.LargeStringArray.from_buffers(len(self._offsets) - 1, *buffers)
+
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
