@@ -19,6 +19,7 @@ from wardledger.plans.dimensions import prepare_rebuild, prepare_staged_merge
 from wardledger.plans.progress import Progress
 from wardledger.plans.upsert import clustered, upsert
 from wardledger.plans.warehouse import DIM_DATE, DIM_PROVIDER, FACTS, STAGING, Warehouse
+from wardledger.session import local_table
 from wardledger.sources.csv_files import CSV_SUFFIX
 from wardledger.sources.store import Draft, Store
 
@@ -109,17 +110,18 @@ def backfill_late_months(warehouse: Warehouse, rows: DataFrame) -> FactLoad:
 def _put_in_place(
     warehouse: Warehouse, draft: Draft, rows: DataFrame, files: Sequence[Batch], late: Sequence[Batch]
 ) -> FactLoad:
-    compare, late_rows = warehouse.rules.compare, _dated_rows(rows, late)
+    compare, late_months = warehouse.rules.compare, [file.month for file in late if file.ok]
     spans = ProviderMerge(drop_totals(rows), "file_name", files, rules=warehouse.rules).spans()
     history = with_published_keys(spans, draft.read(DIM_PROVIDER), Progress(draft).highest_key, compare)
     draft.replace(DIM_PROVIDER, history)
-    draft.append(DIM_DATE, absent_months(draft.read(DIM_DATE), late_rows))
+    months = local_table(draft.spark, zip(late_months), "month_start DATE")
+    draft.append(DIM_DATE, absent_months(draft.read(DIM_DATE), months))
     warehouse.inspect_dimensions(draft)
 
     draft.create(FACTS, schema.FACTS, "month_start")
-    first_late, versions = min(file.month for file in late if file.ok), draft.read(DIM_PROVIDER)
+    first_late, versions = min(late_months), draft.read(DIM_PROVIDER)
     stored = draft.read(FACTS).filter(F.col("month_start") > F.lit(first_late))
-    facts = fact_rows(late_rows, versions, by_span=True, compare=compare)
+    facts = fact_rows(_dated_rows(rows, late), versions, by_span=True, compare=compare)
     facts = facts.unionByName(tie_to_versions(stored, versions, by_span=True, compare=compare))
     rewritten = [file for file in files if file.ok and file.month >= first_late]
     return replace(_write_facts(draft, clustered(facts, "month_start"), rewritten), batches=late)

@@ -3,6 +3,7 @@
 import os
 import uuid
 from contextlib import nullcontext
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,10 +165,15 @@ def late_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.read(FACTS).join(versions, "provider_key").select("month_start", "org_code", *versions.columns)
 
     before = tied_facts().drop("valid_to").toDF("month_start", "org_code", "old_provider_key", "old_version_from")
-    facts.backfill_late_months(warehouse, rows)
+    late = facts.backfill_late_months(warehouse, rows).batches
     after = tied_facts().withColumnsRenamed({"valid_from": "version_from", "valid_to": "version_to"})
     action = first_match({"inserted": "old_provider_key IS NULL", "kept": "provider_key = old_provider_key"}, "rekeyed")
-    compared = after.join(before, ["month_start", "org_code"], "left")
+
+    # Facts before the first late month stay in the same files, and a kept key keeps its start, so they are read once.
+    is_rewritten = F.col("month_start") >= min((file.month for file in late if file.ok), default=date.max)
+    compared = after.join(before.filter(is_rewritten), ["month_start", "org_code"], "left")
+    for old, new in (("old_provider_key", "provider_key"), ("old_version_from", "version_from")):
+        compared = compared.withColumn(old, F.when(is_rewritten, F.col(old)).otherwise(F.col(new)))
     return compared.select("month_start", "org_code", action.alias("action"), *compared.columns[2:])
 
 
