@@ -51,6 +51,27 @@ def test_places_and_ranks_equal_a_window(skewed):
     assert_rows(ranked.select("id", "place"), skewed.select("id", F.rank().over(team.orderBy("score"))))
 
 
+@pytest.mark.parametrize("score", ["NULLIF(pmod(hash(id), 3), 0)", "pmod(hash(id), 500) / 7", "IF(id % 9 > 0, 5, id)"])
+def test_ranks_equal_a_window_when_ranges_cut_through_large_groups_and_their_ties(spark, score):
+    rows = spark.range(-6000, 6000).selectExpr(
+        "id",
+        "CASE pmod(id, 4) WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 101) END AS team",
+        f"{score} AS score",
+    )
+    team = Window.partitionBy("team")
+    assert_rows(groups.large_groups(groups.probe(rows), ["team"]), [("hot",), (None,)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(
+            groups.with_rank(rows, ["team"], "score", "id"),
+            rows.select("*", F.rank().over(team.orderBy(F.desc("score"))), F.count("*").over(team)),
+        )
+
+
+def test_a_group_is_large_by_its_share_so_more_rows_make_no_more_large_groups(spark):
+    rows = spark.range(1_000_000).selectExpr("IF(id % 5 = 0, -1, id % 199) AS team")
+    assert_rows(groups.large_groups(groups.probe(rows), ["team"]), [(-1,)])
+
+
 def test_previous_rows_equal_a_window(skewed):
     in_order = Window.partitionBy("team").orderBy("id")
     assert_rows(

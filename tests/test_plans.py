@@ -10,6 +10,7 @@ from wardledger.operators.scd2 import current_versions
 from wardledger.plans import dimensions
 from wardledger.plans.warehouse import DIM_PROVIDER
 from wardledger.queries.index import all_queries
+from wardledger.reports.activity import league_table
 
 
 @pytest.fixture
@@ -49,6 +50,18 @@ def test_repeats_of_a_code_are_dropped_before_the_first_shuffle(plan, name):
     assert found[found.index("Exchange") - 1] in ("HashAggregate", "WindowGroupLimit")
 
 
+def executed(result):
+    """The tree of operators that Spark ran in the end."""
+    result.collect()
+    return plan_of(result, "simple").partition("== Initial Plan ==")[0]
+
+
+def test_returns_of_ordinary_parents_are_shuffled_once_for_the_rank_and_once_for_the_month_before(spark):
+    figures = {"att_type1": "10", "over4h_type1": "1"}
+    rows = monthly_rows(spark, {number: [(*row, figures) for row in file] for number, file in HALF_YEAR.items()})
+    assert re.findall(r" Exchange \w+\((\w+)", executed(league_table(rows))) == ["org_code", "month_start"]
+
+
 def test_the_monthly_top_ten_is_cut_inside_each_task(plan):
     assert "row_number(), 10, Partial" in plan("long_wait_top_providers")
 

@@ -34,6 +34,22 @@ def test_huge_ties_share_their_rank_also_below_zero(spark):
     )
 
 
+def test_the_league_takes_a_code_once_and_null_as_one_parent(spark):
+    january = [returned("A", 4, 1, None), returned("A", 4, 0, None), returned("", 4, 2, None), returned(None, 4)]
+    idle_at_first = [returned("B", 0), returned("B", 4), returned("C", "1,234")]
+    later = {2: [returned("A", 4, 3, "N "), returned("B", 4, "x", "n")], 3: [], 4: [returned("A", 4, parent="")]}
+    assert_rows(
+        activity.league_table(monthly_rows(spark, {1: january + idle_at_first} | later)),
+        [
+            (month(1), "A", None, 0.75, 1, 2, None),
+            (month(1), "", None, 0.5, 2, 2, None),
+            (month(2), "A", "n", 0.25, 2, 2, 1),
+            (month(2), "B", "n", 1.0, 1, 2, None),
+            (month(4), "A", "", 1.0, 1, 1, None),
+        ],
+    )
+
+
 def test_a_year_is_twelve_calendar_months_and_growth_pairs_only_the_same_codes(spark):
     rows = monthly_rows(
         spark,

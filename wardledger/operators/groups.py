Rank ordinary parents in one shuffle in provider_league_table

Symptom: provider_league_table wrote 396 MB of shuffle and read 442 MB for 0.06 GB of input.
Evidence: Every parent took the route meant for huge groups. Counting per score left 1,615,969 of 1,616,116 rows, and ranking them and joining back took six shuffles of 30 to 57 MB.
Fix: with_rank ranks ordinary groups with one window. Only groups with a large share of all rows are cut into ranges, ties included, and their rows are ranked in place without the join back.
Effect: at 1 GB of input CPU 504 -> 413 s, shuffle 4.32 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 336 MB; at 6 GB of input CPU 2025 -> 1452 s, shuffle 26.49 -> 11.69 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 474 -> 503 MB; with hot keys, at 1 GB of input CPU 494 -> 376 s, shuffle 4.16 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -63,6 +63,21 @@ def lowest_id_in_group(rows: DataFrame, keys: Sequence[str], unique_id: str) ->
     return rows.groupBy(*keys).agg(*(F.min_by(field.name, unique_id).alias(field.name) for field in values))
 
 
+def probe(rows: DataFrame) -> DataFrame:
+    """A small share of the rows, enough to tell which groups are large. It picks only a route, never a result."""
+    return rows.sample(_PROBE_SHARE, seed=1)
+
+
+def large_groups(probed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that fill more than one salt's share of a ``probe``, computed once.
+
+    There are fewer of them than salts, however many rows and groups the table has, so they are marked for broadcast.
+    """
+    hits = probed.groupBy(*keys).count()
+    share = hits.agg(F.sum("count") / (_SALTS_PER_PARTITION * shuffle_partitions(probed))).scalar()
+    return F.broadcast(checkpointed(hits.filter(F.col("count") > F.greatest(share, F.lit(_HOT_HITS))).select(*keys)))
+
+
 def steps_and_hot_keys(rows: DataFrame, key: str, step: str) -> tuple[DataFrame, DataFrame]:
     """From one scan, every different ``step`` and the keys that a probe finds hot, as two one-column tables."""
     tallies = checkpointed(
@@ -143,26 +158,48 @@ def with_place(
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, spread_by: ColumnOrName) -> DataFrame:
     """Add ``rank``, 1 plus the number of the group's rows with a higher ``value``, and ``group_size``.
 
-    Rows are counted per value and salt, and only the counts are ranked, so no task holds the rows of a large tie.
+    Ordinary groups are ranked by a window, in one shuffle. Large ones are cut into ranges, through their ties too,
+    so that no task holds them. ``rows`` is read several times and should be a kept result.
     """
-    salted, cell = rows.withColumn("_salt", salt(rows, spread_by)), [*keys, value, "_salt"]
-    counts = with_range_no(salted.groupBy(*cell).count(), *keys, value)
+    large, group = large_groups(probe(rows), keys), Window.partitionBy(*keys)
+    ranked = join_null_safe(rows, large, keys, "left_anti").withColumns(
+        {"rank": F.rank().over(group.orderBy(F.desc(value))).cast("long"), "group_size": F.count("*").over(group)}
+    )
+    return ranked.unionByName(_rank_in_ranges(join_null_safe(rows, large, keys, "left_semi"), keys, value, spread_by))
+
+
+def _rank_in_ranges(rows: DataFrame, keys: Sequence[str], value: str, spread_by: ColumnOrName) -> DataFrame:
+    """Rank a few large groups: each row within its range, plus the rows of higher ranges that do not tie with it."""
+    ranged = with_range_no(rows.withColumn("_salt", salt(rows, spread_by)), *keys, value, "_salt")
+    cell = [*keys, "range_no"]
+    placed = ranged.withColumn("_place", F.rank().over(Window.partitionBy(*cell).orderBy(F.desc(value))))
+    rank = F.expr(f"_place + _above - IF(`{value}` <=> _next_value, _next_ties, 0) AS rank")
+    # There is one cell per group, and at most one more per shuffle partition.
+    offsets = F.broadcast(_range_offsets(ranged, keys, value))
+    return join_null_safe(placed, offsets, cell).select(*rows.columns, rank, "group_size")
+
+
+def _range_offsets(ranged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and range, the number of rows in its higher ranges, their lowest value, and how many have that."""
+    cell = [*keys, "range_no"]
+    # Null ranks lowest, but ``min`` passes over it.
+    lowest = F.when(F.every(F.isnotnull(value)), F.min(value))
+    sizes = ranged.groupBy(*cell).agg(lowest.alias(value), F.count("*").alias("_size"))
+    cells = (
+        join_null_safe(ranged, F.broadcast(sizes), [*cell, value])
+        .groupBy(*sizes.columns)
+        .count()
+        .withColumn("_ties", F.sum("count").over(Window.partitionBy(*keys, value).orderBy(F.desc("range_no"))))
+    )
     group = Window.partitionBy(*keys)
-    ranges = (
-        counts.groupBy(*keys, "range_no")
-        .agg(F.sum("count").alias("size"))
-        .withColumns(
-            {
-                "above": F.sum("size").over(group.orderBy(F.desc("range_no"))) - F.col("size"),
-                "group_size": F.sum("size").over(group),
-            }
-        )
+    downwards = group.orderBy(F.desc("range_no"))
+    return cells.select(
+        *cell,
+        (F.sum("_size").over(downwards) - F.col("_size")).alias("_above"),
+        F.lag(value).over(downwards).alias("_next_value"),
+        F.lag("_ties", default=0).over(downwards).alias("_next_ties"),
+        F.sum("_size").over(group).alias("group_size"),
     )
-    in_range = Window.partitionBy(*keys, "range_no").orderBy(F.desc(value))
-    higher = F.sum("count").over(in_range) - F.sum("count").over(in_range.rangeBetween(0, 0))
-    ranks = join_null_safe(counts.withColumn("higher", higher), ranges, [*keys, "range_no"])
-    ranks = ranks.select(*cell, F.expr("above + higher + 1 AS rank"), "group_size")
-    return join_null_safe(salted, ranks, cell).drop("_salt")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], unique_id: str, *columns: str) -> DataFrame:

@@ -99,7 +99,7 @@ def admission_waits(rows: DataFrame) -> DataFrame:
 def league_table(rows: DataFrame) -> DataFrame:
     """Each active provider's rank on performance within its parent and month, and its rank a month before."""
     returns = provider_returns(rows, parent_key=folded("parent_org"), attendances=attendances(), breaches=breaches())
-    scored = returns.filter("attendances > 0").withColumn("performance", performance())
+    scored = returns.filter("attendances > 0").withColumn("performance", performance()).drop("attendances", "breaches")
     ranked = with_rank(checkpointed(scored), ["month_start", "parent_key"], "performance", spread_by="org_code")
     return ranked.select(
         "month_start",
