@@ -10,7 +10,9 @@ from wardledger.operators.scd2 import current_versions
 from wardledger.plans import dimensions
 from wardledger.plans.warehouse import DIM_PROVIDER
 from wardledger.queries.index import all_queries
+from wardledger.reports import keys
 from wardledger.reports.activity import league_table
+from wardledger.session import checkpointed
 
 
 @pytest.fixture
@@ -62,6 +64,15 @@ def test_returns_of_ordinary_parents_are_shuffled_once_for_the_rank_and_once_for
     assert re.findall(r" Exchange \w+\((\w+)", executed(league_table(rows))) == ["org_code", "month_start"]
 
 
+def test_key_values_are_shuffled_once_before_they_are_counted_per_file(spark, monkeypatch):
+    kept_plans = []
+    monkeypatch.setattr(keys, "checkpointed", lambda rows: kept_plans.append(plan_of(rows)) or checkpointed(rows))
+    report = keys.key_stability(monthly_rows(spark, HALF_YEAR))
+    found = operators("\n".join([*kept_plans, plan_of(report)]))
+    steps = [name for name in found if name in ("Exchange", "Window", "HashAggregate")]
+    assert steps[:4] == ["Exchange", "Window", "Window", "HashAggregate"]
+
+
 def test_the_monthly_top_ten_is_cut_inside_each_task(plan):
     assert "row_number(), 10, Partial" in plan("long_wait_top_providers")
 

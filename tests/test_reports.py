@@ -8,7 +8,7 @@ from wardledger import schema
 from wardledger.operators.audit import KeyAudit
 from wardledger.operators.entities import successor_parents
 from wardledger.operators.recodes import recodes_after_a_break
-from wardledger.reports import activity, history, quality
+from wardledger.reports import activity, history, keys, quality
 
 
 def returned(code, attendances, breaches=0, parent="N"):
@@ -78,6 +78,47 @@ def test_a_recode_after_a_break_is_found_but_a_return_under_the_same_code_is_non
     assert_rows(recodes_after_a_break(KeyAudit(rows)), [("A2", file_name(4), "A1", file_name(2), 2)])
 
 
+def test_key_stability_counts_repeats_and_nulls_and_keeps_codes_apart_from_names(spark):
+    files = {
+        1: [("ash", "N", "Ash"), ("ash", "N", "Ash"), (None, None, None), ("", "S", " ASH")],
+        2: [],
+        3: [(None, "", ""), (None, "n", "ash")],
+        4: [("ash", "S", "Ash")],
+    }
+    unfiled = table(spark, schema.FILE_ROWS, [{"org_code": "ash", "org_name": "Ash"}] * 2)
+    assert_rows(
+        keys.key_stability(monthly_rows(spark, files).unionByName(unfiled)),
+        [
+            (file_name(1), "code", 4, 3, 1, None, None),
+            (file_name(1), "name", 4, 2, 1, None, None),
+            (file_name(1), "identity", 4, 3, 1, None, None),
+            (file_name(3), "code", 2, 1, 1, 2, 0),
+            (file_name(3), "name", 2, 2, 0, 0, 0),
+            (file_name(3), "identity", 2, 2, 0, 1, 0),
+            (file_name(4), "code", 1, 1, 0, 1, 1),
+            (file_name(4), "name", 1, 1, 0, 1, 0),
+            (file_name(4), "identity", 1, 1, 0, 2, 1),
+        ],
+    )
+
+
+def test_a_much_used_name_or_code_counts_once_though_its_rows_are_scattered(spark):
+    crowd = [(None, f"P{number % 2000}", "Clinic") for number in range(3000)]
+    files = {1: crowd, 2: [(None, "P0", "Clinic")], 3: [("clinic", "P0", "Ash")], 4: crowd}
+    assert_rows(
+        keys.key_stability(monthly_rows(spark, files)),
+        [
+            *((file_name(1), key, 3000, 1, 1, None, None) for key in ("code", "name")),
+            *((file_name(2), key, 1, 1, 0, 0, 0) for key in ("code", "name")),
+            *((file_name(3), key, 1, 1, 0, 1, 1) for key in ("code", "name", "identity")),
+            *((file_name(4), key, 3000, 1, 1, 1, 1) for key in ("code", "name")),
+            (file_name(1), "identity", 3000, 2000, 1000, None, None),
+            (file_name(2), "identity", 1, 1, 0, 1999, 0),
+            (file_name(4), "identity", 3000, 2000, 1000, 1, 2000),
+        ],
+    )
+
+
 def test_a_dissolved_parent_is_followed_to_where_most_of_its_providers_went(spark):
     parents = {1: "PPP", 2: "QQR", 3: "RRR"}
     months = {number: list(zip("ABC", own, "ABC", strict=True)) for number, own in parents.items()}

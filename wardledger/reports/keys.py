Follow all three candidate keys in one shuffle in business_key_stability

Symptom: business_key_stability wrote and read 360 MB of shuffle for 0.06 GB of input.
Evidence: Each row became three, two of them holding the name. Counting per file left 4,827,260 of these, so they were shuffled twice at 180 MB: once to count and once to find the file before.
Fix: Shuffle one code row and one name row once, and follow name and identity in the same task. Much-used codes and names are salted and put together from their counts per file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 284 s, shuffle 3.70 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 1809 -> 959 s, shuffle 18.97 -> 4.82 GB, spill 4.78 -> 0.00 GB, read 1.63 -> 3.43 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 350 -> 292 s, shuffle 3.68 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -7,7 +7,7 @@ from wardledger.functions.months import month_label
 from wardledger.functions.text import first_match, folded, normalized
 from wardledger.operators.audit import KeyAudit, with_identity
 from wardledger.operators.files import number_files
-from wardledger.operators.groups import with_group_totals
+from wardledger.operators.groups import join_null_safe, large_groups, probe, salt, shuffle_partitions, with_group_totals
 from wardledger.operators.returns import drop_totals
 from wardledger.operators.scd2 import ATTRIBUTE_CHANGE, NEW_PROVIDER, REAPPEARED, ProviderMerge
 from wardledger.session import checkpointed
@@ -86,29 +86,80 @@ def code_spellings(rows: DataFrame) -> DataFrame:
     return sized.filter("spelling_count > 1")
 
 
-def key_stability(rows: DataFrame) -> DataFrame:
-    """Per file, how unique and how lasting the code, the name, and the name with the parent are as keys."""
-    providers = drop_totals(rows)
-    candidates = with_identity(providers).selectExpr(
-        "file_name",
-        "stack(3, 'code', org_code, '', 'name', name_key, '', 'identity', name_key, parent_key)"
-        " AS (candidate, value, qualifier)",
+def _key_values(providers: DataFrame) -> DataFrame:
+    """Two rows per provider row: the code as ``value``, and the name as ``value`` with its non-null ``parent_key``."""
+    return with_identity(providers).selectExpr(
+        "file_name", "row_id", "stack(2, org_code, NULL, name_key, parent_key) AS (value, parent_key)"
+    )
+
+
+def _with_neighbours(values: DataFrame, prefix: str, apart_by: str) -> DataFrame:
+    """Add the file of the value's row before, and whether its next row is in the same file."""
+    in_order = Window.partitionBy("value", "salt", apart_by).orderBy("file_name")
+    repeats = F.lead("file_name").over(in_order) == F.col("file_name")
+    return values.withColumns({f"{prefix}_last": F.lag("file_name").over(in_order), f"{prefix}_repeats": repeats})
+
+
+def _key_sightings(providers: DataFrame) -> DataFrame:
+    """Each row once per candidate, with the ``last_file`` that had its value and whether its own file ``repeats`` it.
+
+    One shuffle serves all three, as the rows of a name hold those of its identities. The rows of a much-used code
+    or name are scattered by a salt, and only these have a ``common_value``.
+    """
+    common = large_groups(_key_values(probe(providers)), ["value"]).withColumn("is_common", F.lit(True))
+    values = (
+        join_null_safe(_key_values(providers), common, ["value"], "left")
+        .select("file_name", "value", "parent_key", F.when(F.col("is_common"), salt(providers, "row_id")).alias("salt"))
+        # It gets the tasks of three shuffles, which keeps each task's two sorts small.
+        .repartition(3 * shuffle_partitions(providers), "value", "salt")
+    )
+    # Only common names take their parent through the second sort.
+    linked = _with_neighbours(values, "identity", apart_by="parent_key").withColumns(
+        {"is_name": F.isnotnull("parent_key"), "parent_key": F.when(F.isnotnull("salt"), F.col("parent_key"))}
     )
-    key = ["value", "qualifier", "candidate"]
-    sightings = (
-        candidates.groupBy(*key, "file_name")
-        .count()
-        .withColumn("last_file", F.lag("file_name").over(Window.partitionBy(key).orderBy("file_name")))
+    sightings = _with_neighbours(linked, "value", apart_by="is_name").selectExpr(
+        "*",
+        "stack(2, IF(is_name, 'name', 'code'), NULL, value_last, value_repeats,"
+        " IF(is_name, 'identity', NULL), parent_key, identity_last, identity_repeats)"
+        " AS (candidate, qualifier, last_file, repeats)",
     )
-    files = number_files(providers).select("file_name", "previous_file")
+    common_value = F.expr("IF(salt IS NULL, NULL, struct(value, qualifier)) AS common_value")
+    return sightings.dropna(subset="candidate").select("file_name", "candidate", common_value, "last_file", "repeats")
+
+
+def _key_tallies(providers: DataFrame) -> DataFrame:
+    """Counts of rows and values that add up per file and candidate, apart by the ``last_file`` that had the values."""
+    is_first = "last_file IS DISTINCT FROM file_name"
+    tallies = checkpointed(
+        _key_sightings(providers)
+        .groupBy("file_name", "candidate", "common_value", F.expr("nvl2(common_value, NULL, last_file) AS last_file"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"count_if({is_first}) AS distinct_values"),
+            F.expr(f"count_if({is_first} AND repeats) AS shared_values"),
+        )
+    )
+    # No task saw all rows of a common value, so it is followed here, where it has one row per file.
+    common = tallies.filter("common_value IS NOT NULL").withColumns(
+        {
+            "last_file": F.lag("file_name").over(Window.partitionBy("candidate", "common_value").orderBy("file_name")),
+            "distinct_values": F.lit(1),
+            "shared_values": F.expr("int(row_count > 1)"),
+        }
+    )
+    return tallies.filter("common_value IS NULL").unionByName(common)
+
+
+def key_stability(rows: DataFrame) -> DataFrame:
+    """Per file, how unique and how lasting the code, the name, and the name with the parent are as keys."""
+    tallies = _key_tallies(drop_totals(rows))
+    files = number_files(tallies).select("file_name", "previous_file")
     per_file = (
-        sightings.join(files, "file_name")
+        tallies.join(files, "file_name")
         .groupBy("file_name", "candidate")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("count(*) AS distinct_values"),
-            F.expr("count_if(count > 1) AS shared_values"),
-            F.expr("count_if(last_file = previous_file) AS kept_values"),
+            *(F.sum(name).alias(name) for name in ("row_count", "distinct_values", "shared_values")),
+            F.expr("sum(IF(last_file = previous_file, distinct_values, 0)) AS kept_values"),
         )
     )
     values_before = F.lag("distinct_values").over(Window.partitionBy("candidate").orderBy("file_name"))
